@@ -53,6 +53,13 @@ def author_problems(authors: DataFrame) -> F.Column:
     return reason
 
 
+def valid_authors(incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid incoming rows, rejected rows with a reason)``."""
+    checked = incoming.withColumn("reason", author_problems(incoming))
+    return (checked.filter(F.col("reason").isNull()).select("author_id", *PROFILE),
+            checked.filter(F.col("reason").isNotNull()))
+
+
 def upsert_authors(current: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Next author table and the rejected incoming rows.
 
@@ -60,9 +67,7 @@ def upsert_authors(current: DataFrame, incoming: DataFrame) -> tuple[DataFrame,
     id, or is added; invalid rows change nothing.  Running twice with the
     same input gives the same table.
     """
-    checked = incoming.withColumn("reason", author_problems(incoming))
-    valid = checked.filter(F.col("reason").isNull()).select("author_id", *PROFILE)
-    rejected = checked.filter(F.col("reason").isNotNull())
+    valid, rejected = valid_authors(incoming)
     kept = current.join(valid.select("author_id"), "author_id", "left_anti")
     return kept.select("author_id", *PROFILE).unionByName(valid), rejected
 

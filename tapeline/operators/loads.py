@@ -16,9 +16,9 @@ from tapeline.schemas import MEDIA_URL_MAX_LEN, POST_MAX_LEN
 POST_COLUMNS = ("status_id", "author_id", "created_at", "text", "quote_author_id", "quote_text")
 
 
-def insert_new_statuses(stored: DataFrame, parsed: DataFrame,
-                        author_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(next post table, rows not added with the reason)``.
+def new_statuses(stored: DataFrame, parsed: DataFrame,
+                 author_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows to append to the post table, rows not added with the reason)``.
 
     ``parsed`` holds ``batch_id, pos`` (load order) and the post columns;
     texts are cut to their column limits first.  A row is added when its
@@ -55,7 +55,6 @@ def insert_new_statuses(stored: DataFrame, parsed: DataFrame,
     losers = ranked.filter(F.col("_r") > 1).select("status_id")
 
     added = winners.select(*POST_COLUMNS)
-    nxt = stored.select(*POST_COLUMNS).unionByName(added)
 
     def label(df: DataFrame, reason: str) -> DataFrame:
         return df.select("batch_id", "pos", "status_id", F.lit(reason).alias("reason"))
@@ -65,7 +64,14 @@ def insert_new_statuses(stored: DataFrame, parsed: DataFrame,
                .unionByName(label(fresh.join(losers, "status_id", "left_semi"), "key_collision"))
                .unionByName(label(fresh.join(per_post.filter(F.col("pairs") > 1).select("status_id"),
                                              "status_id", "left_semi"), "inconsistent_post")))
-    return nxt, rejects
+    return added, rejects
+
+
+def insert_new_statuses(stored: DataFrame, parsed: DataFrame,
+                        author_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(next post table, rows not added with the reason)``; see ``new_statuses``."""
+    added, rejects = new_statuses(stored, parsed, author_ids)
+    return stored.select(*POST_COLUMNS).unionByName(added), rejects
 
 
 def media_rows(parsed: DataFrame) -> DataFrame:
@@ -85,8 +91,8 @@ def media_key(col: str = "media_url") -> F.Column:
     return F.lower(F.rtrim(F.col(col)))
 
 
-def insert_new_media(stored: DataFrame, items: DataFrame, posts: DataFrame) -> DataFrame:
-    """Next media table: new ``(status_id, URL)`` pairs of stored posts appended.
+def new_media(stored: DataFrame, items: DataFrame, posts: DataFrame) -> DataFrame:
+    """New ``(status_id, media_url)`` pairs to append for stored posts.
 
     ``items`` come from ``media_rows``; ``posts`` is the next post table, so
     a post seen again can gain URLs while media of posts that were not
@@ -98,4 +104,9 @@ def insert_new_media(stored: DataFrame, items: DataFrame, posts: DataFrame) -> D
     fresh = cand.join(have, ["status_id", "k"], "left_anti")
     first = fresh.groupBy("status_id", "k").agg(
         F.min_by("media_url", F.struct("batch_id", "pos", "item")).alias("media_url"))
-    return stored.select("status_id", "media_url").unionByName(first.select("status_id", "media_url"))
+    return first.select("status_id", "media_url")
+
+
+def insert_new_media(stored: DataFrame, items: DataFrame, posts: DataFrame) -> DataFrame:
+    """Next media table: ``new_media`` appended to the stored rows."""
+    return stored.select("status_id", "media_url").unionByName(new_media(stored, items, posts))

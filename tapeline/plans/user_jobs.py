@@ -103,3 +103,26 @@ SELECT a.author_id, count(DISTINCT f.user_guid) AS followers
 FROM author a LEFT JOIN user_favorite f ON f.author_id = a.author_id AND f.active = 1
 GROUP BY a.author_id
 """
+
+
+def request_log_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    """Write the JSON log line of every request and read the lines back."""
+    from tapeline.operators import request_log
+    from tapeline.plans.feed_jobs import batch_pages, feed_requests
+    from tapeline.session import scratch_folder
+
+    req = read_table(spark, root, "api_request")
+    post, author, fav, profile = (read_table(spark, root, n)
+                                  for n in ("post", "author", "user_favorite", "user_profile"))
+    counts = (batch_pages(req, post, author, fav).groupBy("seq")
+              .agg(F.count(F.lit(1)).cast("int").alias("count")))
+    changes, _ = user_ops.parse_user_requests(req)
+    _, actions, _ = user_ops.upsert_user_profiles(profile, changes)
+    items, fav_rejects = user_ops.parse_favorite_requests(req)
+    _, not_applied = user_ops.applicable_favorites(items, profile, user_ops.registrations(actions),
+                                                   author)
+    lines = request_log.log_records(req, counts, changes, actions,
+                                    fav_rejects.unionByName(not_applied), author)
+    out = scratch_folder(spark, "request-log")
+    request_log.write_log(lines, out)
+    return request_log.read_log(spark, out)

@@ -1,0 +1,60 @@
+"""Stored tables kept as a base plus one folder of rows per micro-batch.
+
+Each micro-batch writes the rows it adds or changes under
+``<root>/<table>/batch=<id>`` and then a marker under
+``<root>/_commits/batch=<id>``.  A batch reads only the parts of committed
+batches before it, so replaying a batch after a failure reads the same state
+and overwrites its own parts with the same rows: nothing is lost or applied
+twice.  Keyed tables resolve to the row of the latest batch per key; nothing
+is rewritten whole.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BASE_BATCH = -1
+
+
+class PartedState:
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+
+    def create(self) -> None:
+        """Make the empty layout (an empty part per table and no commits)."""
+        for name, schema in self.schemas.items():
+            empty = self.spark.createDataFrame([], schema)
+            empty.write.mode("ignore").parquet(f"{self.root}/{name}/batch={BASE_BATCH}")
+        (self.spark.createDataFrame([], "done boolean")
+         .write.mode("ignore").parquet(f"{self.root}/_commits/batch={BASE_BATCH}"))
+
+    def committed(self) -> list[int]:
+        """Ids of committed batches: one small row per batch."""
+        rows = self.spark.read.parquet(f"{self.root}/_commits").select("batch").distinct().collect()
+        return sorted(int(r.batch) for r in rows if r.batch != BASE_BATCH)
+
+    def parts(self, name: str, before: int | None = None) -> DataFrame:
+        ids = [b for b in self.committed() if before is None or b < before]
+        df = self.spark.read.parquet(f"{self.root}/{name}")
+        return df.filter(F.col("batch").isin(*ids))
+
+    def table(self, name: str, base: DataFrame, keys: list[str] | None = None,
+              before: int | None = None) -> DataFrame:
+        """Base rows plus committed parts; with ``keys``, the latest row per key."""
+        cols = base.columns
+        rows = (base.select(*cols, F.lit(BASE_BATCH).alias("batch"))
+                .unionByName(self.parts(name, before).select(*cols, "batch")))
+        if not keys:
+            return rows.select(*cols)
+        others = [c for c in cols if c not in keys]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_r"))
+        return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in others]).select(*cols)
+
+    def write(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+        (self.spark.createDataFrame([(True,)], "done boolean")
+         .write.mode("overwrite").parquet(f"{self.root}/_commits/batch={batch_id}"))
