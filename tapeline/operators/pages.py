@@ -26,7 +26,7 @@ from tapeline.operators.feed import PAGE_SIZE, page_order
 from tapeline.session import shared_dir
 
 # Bucket widths in seconds, coarse to fine; each divides the one before it.
-LEVELS = (604800, 86400, 3600, 60, 1)
+LEVELS = (604800, 3600, 60, 1)
 
 
 def _seconds(col: str) -> F.Column:
@@ -41,24 +41,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _counts(scoped: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Posts per (scope, bucket): the top level, and all finer levels in one table.
+def _buckets(created_at: str) -> F.Column:
+    """Every level's ``(width, b, pwidth, parent)`` for one time, as an array."""
+    out = []
+    for i, width in enumerate(LEVELS):
+        pwidth = LEVELS[i - 1] if i > 0 else 0
+        b = _bucket(created_at, width)
+        parent = F.floor(b / F.lit(pwidth // width)).cast("long") if i > 0 else F.lit(0).cast("long")
+        out.append(F.struct(F.lit(width).alias("width"), b.alias("b"),
+                            F.lit(pwidth).alias("pwidth"), parent.alias("parent")))
+    return F.array(*out)
 
-    Rows of the finer table carry their width, and the width and bucket of
-    the enclosing bucket one level up (``pwidth``, ``parent``).
+
+def _counts(scoped: DataFrame) -> DataFrame:
+    """Posts per (scope, bucket) at every level, in one aggregation.
+
+    Rows carry their width, and the width and bucket of the enclosing bucket
+    one level up (``pwidth``, ``parent``; 0 at the top level).
     """
-    top = (scoped.groupBy("scope", _bucket("created_at", LEVELS[0]).alias("b"))
-           .agg(F.count(F.lit(1)).alias("n")))
-    finer = []
-    for i in range(1, len(LEVELS)):
-        width, pwidth = LEVELS[i], LEVELS[i - 1]
-        finer.append(
-            scoped.groupBy("scope", _bucket("created_at", width).alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select("scope", F.lit(pwidth).alias("pwidth"),
-                    F.floor(F.col("b") / F.lit(pwidth // width)).cast("long").alias("parent"),
-                    F.lit(width).alias("width"), "b", "n"))
-    return top, _union(finer)
+    return (scoped.select("kind", "scope", F.explode(_buckets("created_at")).alias("x"))
+            .select("kind", "scope", "x.*")
+            .groupBy("kind", "scope", "width", "b", "pwidth", "parent")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def _split(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,9 +89,10 @@ def _per_request(detail: DataFrame) -> DataFrame:
 def pages_for_requests(pairs: DataFrame, scoped: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     """Top ``limit`` posts per request.
 
-    ``pairs``: ``(seq, scope, cursor)``, one row per request and scope it
-    reads (an author id, or a constant for the whole feed).  ``scoped``:
-    ``(scope, status_id, author_id, created_at)``, the posts each scope holds.
+    ``pairs``: ``(seq, kind, scope, cursor)``, one row per request and scope
+    it reads (kind 1: an author id; kind 0: the whole feed).  ``scoped``:
+    ``(kind, scope, status_id, author_id, created_at)``, the posts each scope
+    holds.
     Returns ``(seq, rank, status_id, created_at, author_id)``.
     """
     # The small inputs of the search (request pairs, bucket counts) and each
@@ -95,63 +100,63 @@ def pages_for_requests(pairs: DataFrame, scoped: DataFrame, limit: int = PAGE_SI
     # plan of every round starts from stored tables instead of repeating the
     # scans and joins that produced them.
     shared_dir(pairs.sparkSession)
-    pairs = pairs.select("seq", "scope", "cursor",
+    pairs = pairs.select("seq", "kind", "scope", "cursor",
                          _seconds("cursor").alias("cursor_sec")).checkpoint()
-    top, finer = (c.checkpoint() for c in _counts(scoped))
+    counts = _counts(scoped).checkpoint()
+    top = counts.filter(F.col("width") == LEVELS[0]).select("kind", "scope", "b", "n")
+    finer = counts.filter(F.col("width") != LEVELS[0])
     need = F.lit(limit).cast("long").alias("need")
 
     # Segments before the cursor's second: at the top level every earlier
     # non-empty bucket; at each finer level the non-empty buckets inside the
     # cursor's enclosing bucket one level up and before the cursor's own.
-    top_seg = (pairs.join(top, "scope")
+    top_seg = (pairs.join(top, ["kind", "scope"])
                .filter(F.col("b") < F.floor(F.col("cursor_sec") / F.lit(LEVELS[0])))
-               .select("seq", "scope", F.lit(LEVELS[0]).alias("width"), "b", "n", need))
+               .select("seq", "kind", "scope", F.lit(LEVELS[0]).alias("width"), "b", "n", need))
     per_level = F.explode(F.array(*[
         F.struct(F.lit(LEVELS[i - 1]).alias("pwidth"),
                  F.floor(F.col("cursor_sec") / F.lit(LEVELS[i - 1])).cast("long").alias("parent"),
                  F.floor(F.col("cursor_sec") / F.lit(LEVELS[i])).cast("long").alias("cursor_b"))
         for i in range(1, len(LEVELS))]))
-    fine_seg = (pairs.select("seq", "scope", per_level.alias("lv"))
-                .select("seq", "scope", "lv.*")
-                .join(finer, ["scope", "pwidth", "parent"])
+    fine_seg = (pairs.select("seq", "kind", "scope", per_level.alias("lv"))
+                .select("seq", "kind", "scope", "lv.*")
+                .join(finer, ["kind", "scope", "pwidth", "parent"])
                 .filter(F.col("b") < F.col("cursor_b"))
-                .select("seq", "scope", "width", "b", "n", need))
+                .select("seq", "kind", "scope", "width", "b", "n", need))
     detail = top_seg.unionByName(fine_seg)
 
     whole, edge = _split(_per_request(detail))
     edge = edge.checkpoint()
     taken = [detail.join(whole, ["seq", "width", "b"], "left_semi")
-             .select("seq", "scope", "width", "b")]
-    scopes = pairs.select("seq", "scope")
+             .select("seq", "kind", "scope", "width", "b")]
+    scopes = pairs.select("seq", "kind", "scope")
     # Refine every crossing bucket one level per round down to single seconds;
     # a crossing second is taken whole.
     for _ in range(len(LEVELS) - 1):
         taken.append(scopes.join(edge.filter(F.col("width") == 1).select("seq", "width", "b"), "seq")
-                     .select("seq", "scope", "width", "b"))
+                     .select("seq", "kind", "scope", "width", "b"))
         sub = (scopes.join(edge.filter(F.col("width") > 1)
                            .select("seq", F.col("width").alias("pwidth"),
                                    F.col("b").alias("parent"), "need"), "seq")
-               .join(finer, ["scope", "pwidth", "parent"])
-               .select("seq", "scope", "width", "b", "n", "need"))
+               .join(finer, ["kind", "scope", "pwidth", "parent"])
+               .select("seq", "kind", "scope", "width", "b", "n", "need"))
         whole, edge = _split(_per_request(sub))
         edge = edge.checkpoint()
         taken.append(sub.join(whole, ["seq", "width", "b"], "left_semi")
-                     .select("seq", "scope", "width", "b"))
+                     .select("seq", "kind", "scope", "width", "b"))
     taken.append(scopes.join(edge.select("seq", "width", "b"), "seq")
-                 .select("seq", "scope", "width", "b"))
+                 .select("seq", "kind", "scope", "width", "b"))
     taken = _union(taken)
 
-    posts = scoped.select("scope", "status_id", "author_id", "created_at")
-    fetched = []
-    for width in LEVELS:
-        chosen = taken.filter(F.col("width") == width).select("seq", "scope", "b")
-        fetched.append(chosen.join(posts.withColumn("b", _bucket("created_at", width)),
-                                   ["scope", "b"])
-                       .select("seq", "status_id", "author_id", "created_at"))
+    posts = scoped.select("kind", "scope", "status_id", "author_id", "created_at")
+    at_levels = (posts.select("*", F.explode(_buckets("created_at")).alias("x"))
+                 .select("kind", "scope", "status_id", "author_id", "created_at", "x.width", "x.b"))
+    fetched = [taken.join(at_levels, ["kind", "scope", "width", "b"])
+               .select("seq", "status_id", "author_id", "created_at")]
     # The cursor's own second: its posts count only when strictly earlier.
     fetched.append(
-        pairs.select("seq", "scope", "cursor", F.col("cursor_sec").alias("b"))
-        .join(posts.withColumn("b", _bucket("created_at", 1)), ["scope", "b"])
+        pairs.select("seq", "kind", "scope", "cursor", F.col("cursor_sec").alias("b"))
+        .join(at_levels.filter(F.col("width") == 1).drop("width"), ["kind", "scope", "b"])
         .filter(F.col("created_at") < F.col("cursor"))
         .select("seq", "status_id", "author_id", "created_at"))
     candidates = _union(fetched)
@@ -162,8 +167,8 @@ def pages_for_requests(pairs: DataFrame, scoped: DataFrame, limit: int = PAGE_SI
             .select("seq", "rank", "status_id", "created_at", "author_id"))
 
 
-def request_scopes(requests: DataFrame, favorites: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split feed requests into author-scoped pairs and whole-feed requests.
+def request_scopes(requests: DataFrame, favorites: DataFrame) -> DataFrame:
+    """``(seq, kind, scope, cursor)``: the scopes each feed request reads.
 
     ``requests``: ``(seq, cursor, author_id, guid_key)``.  ``favorites``:
     ``(guid_key, author_id)`` of active follows.  A user request reads the
@@ -173,13 +178,13 @@ def request_scopes(requests: DataFrame, favorites: DataFrame) -> tuple[DataFrame
     by_user = (requests.filter(F.col("guid_key").isNotNull())
                .join(favorites.select("guid_key", F.col("author_id").alias("scope")), "guid_key")
                .filter(F.col("author_id").isNull() | (F.col("author_id") == F.col("scope")))
-               .select("seq", "scope", "cursor")
+               .select("seq", F.lit(1).alias("kind"), "scope", "cursor")
                .dropDuplicates(["seq", "scope"]))
     by_author = (requests.filter(F.col("guid_key").isNull() & F.col("author_id").isNotNull())
-                 .select("seq", F.col("author_id").alias("scope"), "cursor"))
+                 .select("seq", F.lit(1).alias("kind"), F.col("author_id").alias("scope"), "cursor"))
     whole = (requests.filter(F.col("guid_key").isNull() & F.col("author_id").isNull())
-             .select("seq", F.lit(0).cast("long").alias("scope"), "cursor"))
-    return by_user.unionByName(by_author), whole
+             .select("seq", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("scope"), "cursor"))
+    return by_user.unionByName(by_author).unionByName(whole)
 
 
 def feed_pages_batch(requests: DataFrame, feed: DataFrame, favorites: DataFrame,
@@ -188,11 +193,12 @@ def feed_pages_batch(requests: DataFrame, feed: DataFrame, favorites: DataFrame,
 
     ``feed`` holds the candidate posts ``(status_id, author_id, created_at)``.
     """
-    scoped_pairs, whole_pairs = request_scopes(requests, favorites)
-    by_author = feed.select(F.col("author_id").alias("scope"), "status_id", "author_id", "created_at")
-    everyone = feed.select(F.lit(0).cast("long").alias("scope"), "status_id", "author_id", "created_at")
-    return (pages_for_requests(scoped_pairs, by_author, limit)
-            .unionByName(pages_for_requests(whole_pairs, everyone, limit)))
+    by_author = feed.select(F.lit(1).alias("kind"), F.col("author_id").alias("scope"),
+                            "status_id", "author_id", "created_at")
+    everyone = feed.select(F.lit(0).alias("kind"), F.lit(0).cast("long").alias("scope"),
+                           "status_id", "author_id", "created_at")
+    return pages_for_requests(request_scopes(requests, favorites),
+                              by_author.unionByName(everyone), limit)
 
 
 def first_pages_for_followers(followers: DataFrame, feed: DataFrame, cursor: F.Column,
