@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tapeline.functions.shipping import ship_by_value
+
 
 def percent_decode(col: Column) -> Column:
     """Decode ``%XX`` escapes to UTF-8 text, as a browser-style unquote does.
@@ -35,6 +37,7 @@ def _unescape_series(text: pd.Series) -> pd.Series:
 
 @lru_cache(maxsize=1)
 def _unescape_udf():
+    ship_by_value(__name__)
     return pandas_udf(_unescape_series, "string")
 
 

@@ -34,8 +34,14 @@ def ingest_polls(polls: DataFrame, previews: DataFrame, author: DataFrame, post:
     incoming = author_ops.dedupe_authors(author_ops.extract_authors(polls))
     next_author, author_rejects = author_ops.upsert_authors(author, incoming)
     cleaned = post_ops.clean_polls(polls, rules)
-    parsed = post_ops.normalize_statuses(cleaned, previews)
+    # The cleaned batch feeds the post load, the media load and the reports;
+    # it is checkpointed once so the Python steps run once per row.
+    parsed = post_ops.normalize_statuses(cleaned, previews).checkpoint()
     next_post, post_rejects = loads.insert_new_statuses(post, parsed, next_author.select("author_id"))
     next_media = loads.insert_new_media(post_media, loads.media_rows(parsed), next_post)
     return IngestResult(next_author, next_post, next_media, author_rejects, post_rejects,
                         post_ops.rejected_polls(cleaned))
+
+
+def ingest_tables(result: IngestResult) -> dict[str, DataFrame]:
+    return {"author": result.author, "post": result.post, "post_media": result.post_media}

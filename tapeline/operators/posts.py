@@ -167,13 +167,21 @@ def resolve_media(cleaned: DataFrame) -> DataFrame:
         return F.coalesce(F.size(c) > 0, F.lit(False))
 
     quote_media = F.when(~F.col("quote_rejected"), F.col("quote_media"))
+    own = nonempty(F.col("own_media"))
+    link = F.col("preview_1").isNotNull()
+    quoted = nonempty(quote_media)
+    quote_link = F.col("preview_2").isNotNull()
     return cleaned.withColumn(
         "media_urls",
-        F.when(nonempty(F.col("own_media")), F.col("own_media"))
-        .when(F.col("preview_1").isNotNull(), F.array(F.col("preview_1")))
-        .when(nonempty(quote_media), quote_media)
-        .when(F.col("preview_2").isNotNull(), F.array(F.col("preview_2")))
-        .otherwise(F.array().cast("array<string>")))
+        F.when(own, F.col("own_media"))
+        .when(link, F.array(F.col("preview_1")))
+        .when(quoted, quote_media)
+        .when(quote_link, F.array(F.col("preview_2")))
+        .otherwise(F.array().cast("array<string>"))
+    ).withColumn(
+        "media_source",
+        F.when(own, "own").when(link, "link_preview").when(quoted, "quote")
+        .when(quote_link, "quote_link_preview").otherwise("none"))
 
 
 def normalize_statuses(cleaned: DataFrame, previews: DataFrame) -> DataFrame:

@@ -184,3 +184,18 @@ def normalized(spark: SparkSession, root: str) -> DataFrame:
 def normalize_statuses(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, filtered, media-resolved parsed posts, one per kept poll row."""
     return normalized(spark, root)
+
+
+def media_source_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and media source, how many distinct kept posts got their media there.
+
+    Sources in priority order: own media, the post's link preview, the quoted
+    post's media, the quote's link preview, none.  Shows how much the page
+    previews add and which accounts rely on them.
+    """
+    from tapeline.operators.previews import join_link_previews as with_previews
+    c = cleaned_polls(spark, root, include_reposts=False)
+    kept = c.filter(~F.col("time_rejected") & ~F.col("own_rejected") & F.col("drop_rule").isNull())
+    resolved = post_ops.resolve_media(with_previews(kept, page_previews(spark, root)))
+    return (resolved.groupBy("handle", "media_source")
+            .agg(F.countDistinct("status_id").alias("posts")))

@@ -105,6 +105,29 @@ def check_column_constraints(spark: SparkSession, root: str) -> DataFrame:
     return integrity.column_violations(keyed, ["batch_id", "pos", "status_id"], not_null, max_len)
 
 
+_VIOLATIONS = [
+    ("created_at", "null", "TRY_STRPTIME(created_at, '%a %b %d %H:%M:%S +0000 %Y') IS NULL"),
+    ("text", "null", "full_text IS NULL"),
+    ("screen_name", "null", '"user".screen_name IS NULL'),
+    ("name", "null", '"user".name IS NULL'),
+    ("location", "null", '"user".location IS NULL'),
+    ("description", "null", '"user".description IS NULL'),
+    ("text", "too_long", "length(full_text) > 1000"),
+    ("quote_text", "too_long", "length(quoted_status.full_text) > 1000"),
+    ("screen_name", "too_long", "length('@' || \"user\".screen_name) > 100"),
+    ("name", "too_long", 'length("user".name) > 255'),
+    ("location", "too_long", 'length("user".location) > 255'),
+    ("description", "too_long", 'length("user".description) > 500'),
+    ("profile_img_url", "too_long",
+     "length(replace(\"user\".profile_image_url_https, '_normal', '_400x400')) > 500"),
+]
+
+CHECK_COLUMN_CONSTRAINTS_SQL = " UNION ALL ".join(
+    f"SELECT batch_id, pos, id AS status_id, '{col}' AS \"column\", '{reason}' AS reason "
+    f"FROM raw_status WHERE retweeted_status IS NULL AND coalesce({cond}, false)"
+    for col, reason, cond in _VIOLATIONS)
+
+
 def stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in STORED_TABLES}
 

@@ -64,3 +64,40 @@ def test_rules(spark, mid_root, model_rows):
              [_key(r) + (m["drop_rule"],) for r, m in originals if not m["own_rejected"]])
     fired = {m["drop_rule"] for r, m in originals} - {None}
     assert fired >= {1, 2, 3, 4, 5, 6, 7, 9}
+
+
+def _previews_model(root):
+    from tapeline.functions.html_meta import page_preview
+    latest = {}
+    for p in model.load_rows(f"{root}/fetched_page.parquet"):
+        if p["url"] not in latest or p["fetched_at"] > latest[p["url"]]["fetched_at"]:
+            latest[p["url"]] = p
+    out = {}
+    for url, p in latest.items():
+        found = page_preview(p["html"]) if p["status_code"] == 200 else None
+        out[url] = found[0] if found else None
+    return out
+
+
+def test_previews_and_media(spark, mid_root, model_rows):
+    previews = _previews_model(mid_root)
+
+    def preview(link):
+        if link is None or ".mp4" in link or ".mov" in link:
+            return None
+        return previews.get(link)
+
+    joined, resolved = [], []
+    for r, m in model_rows:
+        p1, p2 = preview(m["link_1"]), preview(m["link_2"])
+        joined.append(_key(r) + (m["link_1"], p1, m["link_2"], p2))
+        if m["own_rejected"]:
+            continue
+        quote_media = None if m["quote_rejected"] else m["quote_media"]
+        media = (m["own_media"] if m["own_media"] else [p1] if p1 is not None
+                 else quote_media if quote_media else [p2] if p2 is not None else [])
+        resolved.append(_key(r) + (media,))
+    _compare(jobs.join_link_previews(spark, mid_root), joined)
+    _compare(jobs.resolve_media(spark, mid_root), resolved)
+    kinds = {r.preview_kind for r in jobs.extract_page_previews(spark, mid_root).collect()}
+    assert kinds >= {"player", "card", "og", None}
