@@ -39,8 +39,15 @@ def new_statuses(stored: DataFrame, parsed: DataFrame,
 
     known = rows.join(author_ids.select("author_id").distinct(), "author_id", "left_semi")
     unknown = rows.join(author_ids.select("author_id"), "author_id", "left_anti")
-    fresh = (known.join(stored.select("status_id"), "status_id", "left_anti")
-             .join(stored.select("created_at", "author_id"), ["created_at", "author_id"], "left_anti"))
+    # The stored table is first cut to the keys this batch mentions (a semi
+    # join whose small side can be broadcast), so a small batch never
+    # shuffles the whole stored table.
+    stored_ids = stored.select("status_id").join(
+        rows.select("status_id").distinct(), "status_id", "left_semi")
+    stored_pairs = stored.select("created_at", "author_id").join(
+        rows.select("created_at", "author_id").distinct(), ["created_at", "author_id"], "left_semi")
+    fresh = (known.join(stored_ids, "status_id", "left_anti")
+             .join(stored_pairs, ["created_at", "author_id"], "left_anti"))
     seen = known.join(fresh.select("status_id").distinct(), "status_id", "left_anti")
 
     per_post = fresh.groupBy("status_id").agg(
@@ -100,7 +107,8 @@ def new_media(stored: DataFrame, items: DataFrame, posts: DataFrame) -> DataFram
     """
     cand = (items.join(posts.select("status_id"), "status_id", "left_semi")
             .withColumn("k", media_key()))
-    have = stored.select("status_id", media_key().alias("k"))
+    have = (stored.join(items.select("status_id").distinct(), "status_id", "left_semi")
+            .select("status_id", media_key().alias("k")))
     fresh = cand.join(have, ["status_id", "k"], "left_anti")
     first = fresh.groupBy("status_id", "k").agg(
         F.min_by("media_url", F.struct("batch_id", "pos", "item")).alias("media_url"))

@@ -42,11 +42,17 @@ class PartedState:
         return df.filter(F.col("batch").isin(*ids))
 
     def table(self, name: str, base: DataFrame, keys: list[str] | None = None,
-              before: int | None = None) -> DataFrame:
-        """Base rows plus committed parts; with ``keys``, the latest row per key."""
+              before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Base rows plus committed parts; with ``keys``, the latest row per key.
+
+        ``only`` (a DataFrame of key columns) limits the read to the keys a
+        micro-batch touches, so a small batch does not aggregate whole tables.
+        """
         cols = base.columns
         rows = (base.select(*cols, F.lit(BASE_BATCH).alias("batch"))
                 .unionByName(self.parts(name, before).select(*cols, "batch")))
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "left_semi")
         if not keys:
             return rows.select(*cols)
         others = [c for c in cols if c not in keys]

@@ -49,18 +49,22 @@ def user_batch(state: PartedState, base: dict[str, DataFrame], author: DataFrame
                default_ids: list[int]):
     """The ``foreachBatch`` function: one micro-batch of requests into the state."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        req = batch.drop("chunk")
-        profiles = state.table("user_profile", base["user_profile"], ["k"], before=batch_id)
-        favorites = state.table("user_favorite", base["user_favorite"], ["k", "author_id"],
-                                before=batch_id)
+        req = batch.drop("chunk").checkpoint()
         changes, _ = user_ops.parse_user_requests(req)
+        items, _ = user_ops.parse_favorite_requests(req)
+        # Stored rows are read only for the users this batch touches.
+        users = (changes.select(F.col("guid").alias("k"))
+                 .unionByName(items.select(F.col("guid").alias("k"))).filter(F.col("k").isNotNull()))
+        profiles = state.table("user_profile", base["user_profile"], ["k"], before=batch_id,
+                               only=users)
+        favorites = state.table("user_favorite", base["user_favorite"], ["k", "author_id"],
+                                before=batch_id, only=users)
         next_profiles, actions, _ = user_ops.upsert_user_profiles(profiles.drop("k"), changes)
         regs = user_ops.registrations(actions)
         changed_users = changes.filter(F.col("valid")).select(F.col("guid").alias("k")).distinct()
         profile_part = (keyed_profiles(next_profiles)
                         .join(changed_users, "k", "left_semi").checkpoint())
         seeds, _ = user_ops.seed_default_favorites(regs, author, default_ids)
-        items, _ = user_ops.parse_favorite_requests(req)
         applied, _ = user_ops.applicable_favorites(items, profiles.drop("k"), regs, author)
         fav_changes = (applied.select("guid", "author_id", "active", "seq", "item")
                        .unionByName(seeds.select("guid", "author_id", "active", "seq",
