@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.html_meta import page_preview
 from tapeline.functions.shipping import ship_by_value
+from tapeline.session import spread_for_cpu
 
 _PREVIEW_SCHEMA = "url string, fetched_at timestamp, preview_url string, preview_kind string"
 
@@ -33,7 +34,7 @@ def extract_page_previews(pages: DataFrame) -> DataFrame:
     the small parsed result is grouped by url.
     """
     ship_by_value("tapeline.functions.html_meta", __name__)
-    parsed = (pages.filter((F.col("status_code") == 200) & F.col("html").isNotNull())
+    parsed = (spread_for_cpu(pages.filter((F.col("status_code") == 200) & F.col("html").isNotNull()))
               .select("url", "fetched_at", "html")
               .mapInPandas(_previews, _PREVIEW_SCHEMA)
               .dropDuplicates(["url", "fetched_at"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution (runtime
 # broadcast decisions from measured sizes, partition coalescing, skew-join
@@ -54,3 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def spread_for_cpu(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    Only when the input arrives in fewer partitions than the cluster has
+    cores (a small file with one row group, say); large inputs already come
+    in many partitions and are left as they are, with no shuffle added.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
