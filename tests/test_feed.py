@@ -32,3 +32,20 @@ def test_feed_pages_all_users(spark, mid_root):
 
 def test_feed_all_pages(spark, mid_root):
     assert_same(jobs.feed_all_pages(spark, mid_root), mid_root, jobs.FEED_ALL_PAGES_SQL)
+
+
+def test_feed_to_json(spark, mid_root):
+    import json
+    from datetime import timezone
+
+    from tests.conftest import duck
+    cols, view = duck(mid_root, jobs.STATUS_AUTHOR_VIEW_SQL)
+    _, media = duck(mid_root, jobs.ATTACH_MEDIA_SQL)
+    media = dict(media)
+    want = {}
+    for row in view:
+        rec = dict(zip(cols, row))
+        rec["created_at"] = int(rec["created_at"].replace(tzinfo=timezone.utc).timestamp() * 1000)
+        want[rec["status_id"]] = {"status": rec, "media_urls": list(media.get(rec["status_id"], []))}
+    got = {r.status_id: json.loads(r.json) for r in jobs.feed_to_json(spark, mid_root).collect()}
+    assert got == want

@@ -32,3 +32,36 @@ def test_parse_requests(spark, mid_root):
     assert_same(jobs.parse_user_requests(spark, mid_root), mid_root, jobs.PARSE_USER_REQUESTS_SQL)
     assert_same(jobs.author_follower_counts(spark, mid_root), mid_root,
                 jobs.AUTHOR_FOLLOWER_COUNTS_SQL)
+
+
+def test_parse_favorite_requests(spark, mid_root):
+    import json
+
+    import pyarrow.parquet as pq
+    want = []
+    for r in pq.read_table(f"{mid_root}/api_request.parquet").to_pylist():
+        if r["path"] != "/api/v1/favorite" or r["method"] != "POST":
+            continue
+        try:
+            body = json.loads(r["body"]) if r["body"] else None
+        except ValueError:
+            body = None
+        ok = (isinstance(body, dict) and isinstance(body.get("user_profile"), dict)
+              and isinstance(body["user_profile"].get("guid"), str)
+              and isinstance(body.get("favorite_list"), list))
+        items = []
+        if ok:
+            for i, it in enumerate(body["favorite_list"]):
+                a = it.get("author_id") if isinstance(it, dict) else None
+                act = user_model._active(it.get("active")) if isinstance(it, dict) else None
+                if not isinstance(a, int) or isinstance(a, bool) or act is None:
+                    ok = False
+                items.append((i, a, act))
+        if not ok:
+            want.append((r["seq"], False, None, None, None, None))
+        elif not items:
+            want.append((r["seq"], True, user_model._key(body["user_profile"]["guid"]), None, None, None))
+        else:
+            g = user_model._key(body["user_profile"]["guid"])
+            want += [(r["seq"], True, g, i, a, act) for i, a, act in items]
+    _same(jobs.parse_favorite_requests(spark, mid_root), want)
