@@ -7,7 +7,7 @@ ranking each author's posts in one window puts a hot account in one task.
 
 ``pages_for_requests`` instead finds, per request, the smallest stretch of
 time before the cursor that holds ``limit`` candidate posts, by walking a
-hierarchy of time buckets (a week, a day, an hour, a minute, a second).  Counts per (scope, bucket) are pre-aggregated; each request looks
+hierarchy of time buckets (a week, an hour, a minute, a second).  Counts per (scope, bucket) are pre-aggregated; each request looks
 at a bounded number of non-empty buckets per level, refines only the one
 bucket where its running count crosses ``limit``, and finally fetches posts
 from the chosen buckets alone: at most ``limit`` posts plus those of one

@@ -47,3 +47,21 @@ def scan_timeline(spark: SparkSession, path: str, roster: DataFrame | None = Non
 def scan_timeline_rows(raw: DataFrame) -> DataFrame:
     """The identifying columns of each kept poll row."""
     return raw.select("batch_id", "pos", "id", F.col("user.id").alias("author_id"))
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """A stored table read from elsewhere (JDBC, CSV, another engine's files),
+    cast to its declared schema: declared columns in order, missing ones NULL,
+    extra ones dropped.  Integers are cast directly, never through a double.
+    """
+    schema = schemas.TABLES[name]
+    have = set(df.columns)
+    return df.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType))
+        .alias(f.name) for f in schema.fields])
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """A stored table from a live database, conformed to its declared schema."""
+    return conform(spark.read.jdbc(url, name, properties=properties or {}), name)

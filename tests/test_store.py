@@ -29,3 +29,14 @@ def test_limit_modes(spark):
     ok, bad = apply_limits(df, ["name"], {"text": 3}, "ignore")
     assert sorted((r.id, r.text) for r in ok.collect()) == [(1, "abc"), (3, "abc")]
     assert [r.id for r in bad.collect()] == [2]
+
+
+def test_conform(spark):
+    from tapeline.sources.tables import conform
+    raw = spark.createDataFrame([("2094591839418974208", "7", "x", "extra")],
+                                "status_id string, author_id string, text string, junk string")
+    got = conform(raw, "post")
+    assert got.columns == ["status_id", "author_id", "created_at", "text", "quote_author_id",
+                           "quote_text"]
+    row = got.first()
+    assert row.status_id == 2094591839418974208 and row.author_id == 7 and row.created_at is None
