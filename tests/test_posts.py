@@ -8,10 +8,11 @@ from tests.conftest import assert_same, data_root
 from tests import post_model as model
 
 
-@pytest.fixture(scope="module")
-def model_rows(mid_root):
-    rows = model.load_rows(f"{mid_root}/raw_status.parquet")
-    return [(r, model.clean(r)) for r in rows]
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def case(request):
+    root = data_root(request.param)
+    rows = model.load_rows(f"{root}/raw_status.parquet")
+    return root, [(r, model.clean(r)) for r in rows]
 
 
 def _compare(df, expected):
@@ -32,7 +33,8 @@ def test_project_and_scan(spark, mid_root):
     assert_same(jobs.pick_video_variant(spark, mid_root), mid_root, jobs.PICK_VIDEO_VARIANT_SQL)
 
 
-def test_parse_post_times(spark, mid_root, model_rows):
+def test_parse_post_times(spark, case):
+    mid_root, model_rows = case
     exp = []
     for r, m in model_rows:
         t = m["created"]
@@ -42,7 +44,8 @@ def test_parse_post_times(spark, mid_root, model_rows):
     _compare(jobs.parse_post_times(spark, mid_root), exp)
 
 
-def test_text_steps(spark, mid_root, model_rows):
+def test_text_steps(spark, case):
+    mid_root, model_rows = case
     _compare(jobs.unescape_post_text(spark, mid_root),
              [_key(r) + (m["text_unescaped"], m["quote_unescaped"]) for r, m in model_rows])
     _compare(jobs.expand_post_links(spark, mid_root),
@@ -53,12 +56,14 @@ def test_text_steps(spark, mid_root, model_rows):
              [_key(r) + (m["link_1"], m["link_2"]) for r, m in model_rows])
 
 
-def test_native_media(spark, mid_root, model_rows):
+def test_native_media(spark, case):
+    mid_root, model_rows = case
     _compare(jobs.extract_native_media(spark, mid_root),
              [_key(r) + (m["own_media"], m["own_rejected"]) for r, m in model_rows])
 
 
-def test_rules(spark, mid_root, model_rows):
+def test_rules(spark, case):
+    mid_root, model_rows = case
     originals = [(r, m) for r, m in model_rows if r["retweeted_status"] is None]
     _compare(jobs.filter_author_rules(spark, mid_root),
              [_key(r) + (m["drop_rule"],) for r, m in originals if not m["own_rejected"]])
@@ -79,7 +84,8 @@ def _previews_model(root):
     return out
 
 
-def test_previews_and_media(spark, mid_root, model_rows):
+def test_previews_and_media(spark, case):
+    mid_root, model_rows = case
     previews = _previews_model(mid_root)
 
     def preview(link):
