@@ -107,3 +107,25 @@ def test_previews_and_media(spark, case):
     _compare(jobs.resolve_media(spark, mid_root), resolved)
     kinds = {r.preview_kind for r in jobs.extract_page_previews(spark, mid_root).collect()}
     assert kinds >= {"player", "card", "og", None}
+
+
+def test_batch_report_and_rule_summary(spark, case):
+    mid_root, model_rows = case
+    per_batch, drops = {}, {}
+    for r, m in model_rows:
+        b = per_batch.setdefault(r["batch_id"], {"rows": 0, "reposts": 0, "ids": set(),
+                                                 "bad": 0, "dropped": 0})
+        b["rows"] += 1
+        if r["retweeted_status"] is not None:
+            b["reposts"] += 1
+            continue
+        b["ids"].add(r["id"])
+        b["bad"] += m["created"] is None
+        if not m["own_rejected"] and m["drop_rule"] is not None:
+            b["dropped"] += 1
+            drops.setdefault((r["user"]["screen_name"], m["drop_rule"]), set()).add(r["id"])
+    _compare(jobs.ingest_batch_report(spark, mid_root),
+             [(k, v["rows"], v["reposts"], len(v["ids"]), v["bad"], v["dropped"])
+              for k, v in per_batch.items()])
+    _compare(jobs.rule_drop_summary(spark, mid_root),
+             [(h, rule, len(ids)) for (h, rule), ids in drops.items()])
