@@ -7,12 +7,13 @@ ranking each author's posts in one window puts a hot account in one task.
 
 ``pages_for_requests`` instead finds, per request, the smallest stretch of
 time before the cursor that holds ``limit`` candidate posts, by walking a
-hierarchy of time buckets (a week, an hour, a minute, a second).  Counts per (scope, bucket) are pre-aggregated; each request looks
-at a bounded number of non-empty buckets per level, refines only the one
-bucket where its running count crosses ``limit``, and finally fetches posts
-from the chosen buckets alone: at most ``limit`` posts plus those of one
-second.  The result is exact, and every join is an equi-join on
-``(scope, bucket)``.
+hierarchy of time buckets (a week, a day, an hour, a minute, a second).
+Counts per (scope, bucket) are pre-aggregated; each request looks at a
+bounded number of non-empty buckets per level, refines only the one bucket
+where its running count crosses ``limit`` (into at most 7, 24, 60 and 60
+children per scope), and finally fetches posts from the chosen buckets
+alone: at most ``limit`` posts plus those of one second.  The result is
+exact, and every join is an equi-join on ``(scope, bucket)``.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tapeline.operators.feed import PAGE_SIZE, page_order
 from tapeline.session import shared_dir
 
 # Bucket widths in seconds, coarse to fine; each divides the one before it.
-LEVELS = (604800, 3600, 60, 1)
+LEVELS = (604800, 86400, 3600, 60, 1)
 
 
 def _seconds(col: str) -> F.Column:
@@ -96,8 +97,8 @@ def pages_for_requests(pairs: DataFrame, scoped: DataFrame, limit: int = PAGE_SI
     Returns ``(seq, rank, status_id, created_at, author_id)``.
     """
     # The small inputs of the search (request pairs, bucket counts) and each
-    # round's crossing buckets are checkpointed to the shared folder, so the
-    # plan of every round starts from stored tables instead of repeating the
+    # round's segments are checkpointed to the shared folder, so every round
+    # and the final fetch start from stored tables instead of repeating the
     # scans and joins that produced them.
     shared_dir(pairs.sparkSession)
     pairs = pairs.select("seq", "kind", "scope", "cursor",
@@ -123,10 +124,9 @@ def pages_for_requests(pairs: DataFrame, scoped: DataFrame, limit: int = PAGE_SI
                 .join(finer, ["kind", "scope", "pwidth", "parent"])
                 .filter(F.col("b") < F.col("cursor_b"))
                 .select("seq", "kind", "scope", "width", "b", "n", need))
-    detail = top_seg.unionByName(fine_seg)
+    detail = top_seg.unionByName(fine_seg).checkpoint()
 
     whole, edge = _split(_per_request(detail))
-    edge = edge.checkpoint()
     taken = [detail.join(whole, ["seq", "width", "b"], "left_semi")
              .select("seq", "kind", "scope", "width", "b")]
     scopes = pairs.select("seq", "kind", "scope")
@@ -139,9 +139,9 @@ def pages_for_requests(pairs: DataFrame, scoped: DataFrame, limit: int = PAGE_SI
                            .select("seq", F.col("width").alias("pwidth"),
                                    F.col("b").alias("parent"), "need"), "seq")
                .join(finer, ["kind", "scope", "pwidth", "parent"])
-               .select("seq", "kind", "scope", "width", "b", "n", "need"))
+               .select("seq", "kind", "scope", "width", "b", "n", "need")
+               .checkpoint())
         whole, edge = _split(_per_request(sub))
-        edge = edge.checkpoint()
         taken.append(sub.join(whole, ["seq", "width", "b"], "left_semi")
                      .select("seq", "kind", "scope", "width", "b"))
     taken.append(scopes.join(edge.select("seq", "width", "b"), "seq")
