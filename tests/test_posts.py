@@ -129,3 +129,31 @@ def test_batch_report_and_rule_summary(spark, case):
               for k, v in per_batch.items()])
     _compare(jobs.rule_drop_summary(spark, mid_root),
              [(h, rule, len(ids)) for (h, rule), ids in drops.items()])
+
+
+def test_normalize_statuses(spark, case):
+    from datetime import timezone
+    mid_root, model_rows = case
+    previews = _previews_model(mid_root)
+
+    def preview(link):
+        if link is None or ".mp4" in link or ".mov" in link:
+            return None
+        return previews.get(link)
+
+    want = []
+    for r, m in model_rows:
+        if r["retweeted_status"] is not None or m["created"] is None or m["own_rejected"] \
+                or m["drop_rule"] is not None:
+            continue
+        p1, p2 = preview(m["link_1"]), preview(m["link_2"])
+        qm = None if m["quote_rejected"] else m["quote_media"]
+        media = (m["own_media"] if m["own_media"] else [p1] if p1 is not None
+                 else qm if qm else [p2] if p2 is not None else [])
+        q = r["quoted_status"]
+        t = m["created"]
+        want.append((r["batch_id"], r["pos"], r["id"], r["user"]["id"],
+                     q["user"]["id"] if q else None, t,
+                     int(t.replace(tzinfo=timezone.utc).timestamp()),
+                     m["text_clean"], m["quote_clean"], media, m["url"]))
+    _compare(jobs.normalize_statuses(spark, mid_root), want)

@@ -65,3 +65,23 @@ def test_parse_favorite_requests(spark, mid_root):
             g = user_model._key(body["user_profile"]["guid"])
             want += [(r["seq"], True, g, i, a, act) for i, a, act in items]
     _same(jobs.parse_favorite_requests(spark, mid_root), want)
+
+
+def test_request_log_round_trip(spark, mid_root):
+    from pyspark.sql import functions as F
+
+    from tapeline.plans import feed_jobs
+    from tapeline.sources.tables import read_table
+    log = jobs.request_log_jsonl(spark, mid_root).cache()
+    requests = read_table(spark, mid_root, "api_request")
+    assert log.count() == requests.count()
+    assert {r.level for r in log.select("level").distinct().collect()} == {"INFO"}
+    # Feed lines carry the number of posts the request returned.
+    counts = {r.seq: r["count"] for r in feed_jobs.feed_result_counts(spark, mid_root).collect()}
+    feed = log.filter(F.col("url") == "/api/v1/status").select("count").collect()
+    assert sorted(r["count"] for r in feed) == sorted(counts.values())
+    # Profile writes are labelled by the replay; invalid bodies are client errors.
+    users = {(r.action, r.status) for r in log.filter(F.col("url") == "/api/v1/user").collect()}
+    assert ("register", "200 OK") in users and ("login", "200 OK") in users
+    assert (None, "400 BAD REQUEST") in users
+    log.unpersist()
