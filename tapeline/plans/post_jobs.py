@@ -193,9 +193,8 @@ def media_source_summary(spark: SparkSession, root: str) -> DataFrame:
     post's media, the quote's link preview, none.  Shows how much the page
     previews add and which accounts rely on them.
     """
-    from tapeline.operators.previews import join_link_previews as with_previews
     c = cleaned_polls(spark, root, include_reposts=False)
     kept = c.filter(~F.col("time_rejected") & ~F.col("own_rejected") & F.col("drop_rule").isNull())
-    resolved = post_ops.resolve_media(with_previews(kept, page_previews(spark, root)))
+    resolved = post_ops.resolve_media(preview_ops.join_link_previews(kept, page_previews(spark, root)))
     return (resolved.groupBy("handle", "media_source")
             .agg(F.countDistinct("status_id").alias("posts")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import parse_post_time
 from tapeline.operators import authors as author_ops
 from tapeline.operators import integrity
+from tapeline.operators import users as user_ops
 from tapeline.schemas import AUTHOR_MAX_LEN, POST_MAX_LEN, STORED_TABLES
 from tapeline.sources.tables import read_table, scan_stored_table, scan_timeline, table_path
 
@@ -180,8 +181,7 @@ SCAN_STORED_TABLES_SQL = "SELECT * FROM post"
 
 def author_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The author route without an id: every author."""
-    from tapeline.operators.users import author_lookup as lookup
-    return lookup(read_table(spark, root, "author"))
+    return user_ops.author_lookup(read_table(spark, root, "author"))
 
 
 AUTHOR_LOOKUP_SQL = "SELECT * FROM author"
@@ -189,8 +189,7 @@ AUTHOR_LOOKUP_SQL = "SELECT * FROM author"
 
 def user_public_view(spark: SparkSession, root: str) -> DataFrame:
     """User profiles as the API returns them."""
-    from tapeline.operators.users import user_public_view as public
-    return public(read_table(spark, root, "user_profile"))
+    return user_ops.user_public_view(read_table(spark, root, "user_profile"))
 
 
 USER_PUBLIC_VIEW_SQL = "SELECT guid, push_setting, device_token FROM user_profile"

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.operators import request_log
 from tapeline.operators import users as user_ops
+from tapeline.plans.feed_jobs import batch_pages
+from tapeline.session import scratch_folder
 from tapeline.sources.tables import read_table
 
 # Authors every new user follows, as configured for this deployment.
@@ -107,10 +110,6 @@ GROUP BY a.author_id
 
 def request_log_jsonl(spark: SparkSession, root: str) -> DataFrame:
     """Write the JSON log line of every request and read the lines back."""
-    from tapeline.operators import request_log
-    from tapeline.plans.feed_jobs import batch_pages, feed_requests
-    from tapeline.session import scratch_folder
-
     req = read_table(spark, root, "api_request")
     post, author, fav, profile = (read_table(spark, root, n)
                                   for n in ("post", "author", "user_favorite", "user_profile"))

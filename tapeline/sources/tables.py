@@ -15,9 +15,10 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema, no inference.
 
-    Zone-free timestamps in the files are read as UTC instants (the session
-    zone is UTC).
+    Zone-free timestamps in the files are UTC instants; the jobs compute in
+    UTC, so reading pins the session zone to UTC.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
@@ -35,6 +36,7 @@ def scan_timeline(spark: SparkSession, path: str, roster: DataFrame | None = Non
     Reposts are left out unless ``include_reposts``.  ``roster``, a DataFrame
     with a ``screen_name`` column, keeps only the listed accounts.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     raw = spark.read.schema(schemas.RAW_STATUS).parquet(path)
     if not include_reposts:
         raw = raw.filter(F.col("retweeted_status").isNull())

@@ -1,6 +1,5 @@
 """Properties: batch pages equal single pages, replays change nothing, streams equal batch."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tapeline.operators import feed as feed_ops

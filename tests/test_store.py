@@ -1,7 +1,6 @@
 """Stored-table jobs against SQL, and the two modes of column limits."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapeline.operators.integrity import apply_limits
 from tapeline.plans import store_jobs as jobs
