@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.operators import request_log
 from tapeline.operators import users as user_ops
 from tapeline.plans.feed_jobs import batch_pages
-from tapeline.session import scratch_folder
+from tapeline.session import scratch_folder, shared_dir
 from tapeline.sources.tables import read_table
 
 # Authors every new user follows, as configured for this deployment.
@@ -46,14 +46,18 @@ def parse_favorite_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, root: str):
+    shared_dir(spark)
     req = read_table(spark, root, "api_request")
     profile = read_table(spark, root, "user_profile")
     author = read_table(spark, root, "author")
+    # The parsed requests and the registrations feed several joins; they are
+    # checkpointed once so the log is scanned and its JSON parsed once.
     changes, _ = user_ops.parse_user_requests(req)
+    changes = changes.checkpoint()
     next_profile, actions, _ = user_ops.upsert_user_profiles(profile, changes)
-    regs = user_ops.registrations(actions)
+    regs = user_ops.registrations(actions).checkpoint()
     items, _ = user_ops.parse_favorite_requests(req)
-    applied, _ = user_ops.applicable_favorites(items, profile, regs, author)
+    applied, _ = user_ops.applicable_favorites(items.checkpoint(), profile, regs, author)
     return profile, author, next_profile, regs, applied
 
 
