@@ -28,7 +28,7 @@ def stream_ingest_polls(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "raw_status")
     base = {n: read_table(spark, root, n) for n in ("author", "post", "post_media")}
     previews = extract_page_previews(read_table(spark, root, "fetched_page")).checkpoint()
-    chunks = ranges(raw, "batch_id", 6)
+    chunks = ranges(raw, "batch_id", 4)
     half = len(chunks) // 2
     for offset, part in ((0, chunks[:half]), (half, chunks[half:])):
         ingest_stream.land_polls(raw, f"{work}/landing", part, offset)
@@ -43,7 +43,7 @@ def stream_user_changes(spark: SparkSession, root: str) -> DataFrame:
     req = read_table(spark, root, "api_request")
     base = {n: read_table(spark, root, n) for n in ("user_profile", "user_favorite")}
     author = read_table(spark, root, "author")
-    chunks = ranges(req, "seq", 6)
+    chunks = ranges(req, "seq", 4)
     half = len(chunks) // 2
     for offset, part in ((0, chunks[:half]), (half, chunks[half:])):
         user_stream.land_requests(req, f"{work}/landing", part, offset)
