@@ -32,3 +32,31 @@ def approx_daily_active_users(api_request: DataFrame, rsd: float = 0.01) -> Data
     return (feed.groupBy(F.to_date("ts").alias("day"))
             .agg(F.approx_count_distinct(guid_key("userguid"), rsd).cast("double")
                  .alias("active_users")))
+
+
+def author_fanout(author: DataFrame, post: DataFrame, user_favorite: DataFrame) -> DataFrame:
+    """Per author: active followers, active days, mean and peak posts per active
+    day, and the feed rows a day of posting fans out to (followers x mean posts).
+
+    Large fan-out authors are the ones whose posts are better pulled at read
+    time than pushed into every follower's precomputed page.  Both inputs are
+    aggregated per author before the join, so hot authors cost one partial
+    aggregate per task.
+    """
+    followers = (user_favorite.filter(F.col("active") == 1).groupBy("author_id")
+                 .agg(F.countDistinct("user_guid").alias("followers")))
+    daily = author_daily_post_counts(post)
+    activity = daily.groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.avg("posts").alias("mean_daily_posts"),
+        F.max("posts").alias("peak_daily_posts"))
+    joined = (author.select("author_id").join(followers, "author_id", "left")
+              .join(activity, "author_id", "left"))
+    followers_col = F.coalesce("followers", F.lit(0))
+    mean = F.coalesce("mean_daily_posts", F.lit(0.0))
+    return joined.select(
+        "author_id", followers_col.alias("followers"),
+        F.coalesce("active_days", F.lit(0)).alias("active_days"),
+        mean.alias("mean_daily_posts"),
+        F.coalesce("peak_daily_posts", F.lit(0)).alias("peak_daily_posts"),
+        (followers_col * mean).alias("daily_fanout_rows"))

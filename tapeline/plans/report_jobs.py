@@ -83,3 +83,25 @@ SELECT CAST(ts AS DATE) AS day, CAST(count(DISTINCT lower(rtrim(userguid))) AS D
 FROM api_request WHERE path = '/api/v1/status' AND userguid IS NOT NULL
 GROUP BY CAST(ts AS DATE)
 """
+
+
+def author_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Per author: followers, posting activity and the feed rows it fans out to per day."""
+    return report_ops.author_fanout(read_table(spark, root, "author"),
+                                    read_table(spark, root, "post"),
+                                    read_table(spark, root, "user_favorite"))
+
+
+AUTHOR_FANOUT_SQL = """
+WITH f AS (SELECT author_id, count(DISTINCT user_guid) AS followers FROM user_favorite
+           WHERE active = 1 GROUP BY author_id),
+d AS (SELECT author_id, CAST(created_at AS DATE) AS day, count(*) AS posts FROM post
+      GROUP BY author_id, CAST(created_at AS DATE)),
+a AS (SELECT author_id, count(*) AS active_days, avg(posts) AS mean_daily_posts,
+             max(posts) AS peak_daily_posts FROM d GROUP BY author_id)
+SELECT au.author_id, coalesce(f.followers, 0) AS followers, coalesce(a.active_days, 0) AS active_days,
+       coalesce(a.mean_daily_posts, 0.0) AS mean_daily_posts,
+       coalesce(a.peak_daily_posts, 0) AS peak_daily_posts,
+       coalesce(f.followers, 0) * coalesce(a.mean_daily_posts, 0.0) AS daily_fanout_rows
+FROM author au LEFT JOIN f USING (author_id) LEFT JOIN a USING (author_id)
+"""

@@ -8,7 +8,8 @@ from tests.conftest import assert_same, duck
 
 
 @pytest.mark.parametrize("name", ["join_status_tags", "tag_daily_counts",
-                                  "author_daily_post_counts", "request_route_summary"])
+                                  "author_daily_post_counts", "request_route_summary",
+                                  "author_fanout"])
 def test_against_sql(spark, mid_root, name):
     assert_same(getattr(jobs, name)(spark, mid_root), mid_root,
                 getattr(jobs, name.upper() + "_SQL"))
