@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.feed import PAGE_SIZE, page_order
+from tapeline.operators.skew import salted_join
 from tapeline.session import shared_dir
 
 # Bucket widths in seconds, coarse to fine; each divides the one before it.
@@ -214,7 +215,9 @@ def first_pages_for_followers(followers: DataFrame, feed: DataFrame, cursor: F.C
     newest = (feed.filter(F.col("created_at") < cursor)
               .withColumn("_r", F.row_number().over(w_author))
               .filter(F.col("_r") <= limit).drop("_r"))
-    cands = followers.join(newest, "author_id")
+    # Most users follow the same few authors: their follows are spread over
+    # salt values, and only their (at most ``limit``) newest posts repeat.
+    cands = salted_join(followers, newest, "author_id", spread="guid")
     w_user = Window.partitionBy("guid").orderBy(*page_order())
     return (cands.withColumn("rank", F.row_number().over(w_user))
             .filter(F.col("rank") <= limit)
