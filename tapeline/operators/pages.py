@@ -112,7 +112,9 @@ def pages_for_requests(pairs: DataFrame, scoped: DataFrame, limit: int = PAGE_SI
     # Segments before the cursor's second: at the top level every earlier
     # non-empty bucket; at each finer level the non-empty buckets inside the
     # cursor's enclosing bucket one level up and before the cursor's own.
-    top_seg = (pairs.join(top, ["kind", "scope"])
+    # The whole-feed scope is one key shared by every whole-feed request, and
+    # the default authors are shared by most users: hot scopes are salted.
+    top_seg = (salted_join(pairs, top, ["kind", "scope"], spread="seq")
                .filter(F.col("b") < F.floor(F.col("cursor_sec") / F.lit(LEVELS[0])))
                .select("seq", "kind", "scope", F.lit(LEVELS[0]).alias("width"), "b", "n", need))
     per_level = F.explode(F.array(*[

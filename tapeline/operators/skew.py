@@ -13,36 +13,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(big: DataFrame, key: str, max_hot_keys: int = 1000,
+def hot_keys(big: DataFrame, key: str | list[str], max_hot_keys: int = 1000,
              max_salts: int = 64) -> DataFrame:
-    """``(key, salts)`` for keys holding more than 1/``max_hot_keys`` of the rows.
+    """``(key..., _salts)`` for keys holding more than 1/``max_hot_keys`` of the rows.
 
     At most ``max_hot_keys`` rows by construction.  ``salts`` grows with the
     key's share, up to ``max_salts``.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = big.count()
     threshold = max(1, total // max_hot_keys)
     return (counts.filter(F.col("_n") > threshold)
-            .select(key, F.least(F.lit(max_salts),
+            .select(*keys, F.least(F.lit(max_salts),
                                  F.ceil(F.col("_n") / F.lit(threshold))).cast("int").alias("_salts")))
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, spread: str,
+def salted_join(big: DataFrame, small: DataFrame, key: str | list[str], spread: str,
                 max_hot_keys: int = 1000, max_salts: int = 64) -> DataFrame:
-    """Inner join of ``big`` and ``small`` on ``key`` with hot keys split.
+    """Inner join of ``big`` and ``small`` on ``key`` (one or more columns) with hot keys split.
 
     ``spread`` is a column of ``big`` whose hash picks the salt (a column
     with many values per key, such as a user id).
     """
-    hot = F.broadcast(hot_keys(big, key, max_hot_keys, max_salts))
-    big_s = (big.join(hot, key, "left")
+    keys = [key] if isinstance(key, str) else list(key)
+    hot = F.broadcast(hot_keys(big, keys, max_hot_keys, max_salts))
+    big_s = (big.join(hot, keys, "left")
              .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                          .otherwise(F.pmod(F.hash(F.col(spread)), F.col("_salts"))))
              .drop("_salts"))
-    small_s = (small.join(hot, key, "left")
+    small_s = (small.join(hot, keys, "left")
                .withColumn("_salt", F.explode(
                    F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
                    .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
                .drop("_salts"))
-    return big_s.join(small_s, [key, "_salt"]).drop("_salt")
+    return big_s.join(small_s, keys + ["_salt"]).drop("_salt")
