@@ -44,9 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
     from the session; when it is unset the caller must set it first.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if not path and context_dir:
+        # Set on the context instead of the session; checkpoints go to a new
+        # folder below the given one, so use its parent.
+        return context_dir.rstrip("/").rsplit("/", 1)[0]
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    if spark.sparkContext.getCheckpointDir() is None:
+    if context_dir is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
