@@ -22,6 +22,9 @@ class IngestResult:
     author: DataFrame
     post: DataFrame
     post_media: DataFrame
+    author_changes: DataFrame
+    post_added: DataFrame
+    media_added: DataFrame
     author_rejects: DataFrame
     post_rejects: DataFrame
     unreadable: DataFrame
@@ -30,17 +33,25 @@ class IngestResult:
 def ingest_polls(polls: DataFrame, previews: DataFrame, author: DataFrame, post: DataFrame,
                  post_media: DataFrame,
                  rules: post_ops.ContentRules = post_ops.DEFAULT_RULES) -> IngestResult:
-    """Apply one set of landed polls (reposts already left out) to the stored tables."""
+    """Apply one set of landed polls (reposts already left out) to the stored tables.
+
+    Returns the next tables and, for writers that append, just the rows that
+    change: upserted authors, new posts and new media.
+    """
     incoming = author_ops.dedupe_authors(author_ops.extract_authors(polls))
     next_author, author_rejects = author_ops.upsert_authors(author, incoming)
+    changed_authors, _ = author_ops.valid_authors(incoming)
     cleaned = post_ops.clean_polls(polls, rules)
     # The cleaned batch feeds the post load, the media load and the reports;
     # it is checkpointed once so the Python steps run once per row.
     parsed = post_ops.normalize_statuses(cleaned, previews).checkpoint()
-    next_post, post_rejects = loads.insert_new_statuses(post, parsed, next_author.select("author_id"))
-    next_media = loads.insert_new_media(post_media, loads.media_rows(parsed), next_post)
-    return IngestResult(next_author, next_post, next_media, author_rejects, post_rejects,
-                        post_ops.rejected_polls(cleaned))
+    added, post_rejects = loads.new_statuses(post, parsed, next_author.select("author_id"))
+    added = added.checkpoint()
+    next_post = post.select(*loads.POST_COLUMNS).unionByName(added)
+    media_added = loads.new_media(post_media, loads.media_rows(parsed), next_post)
+    next_media = post_media.select("status_id", "media_url").unionByName(media_added)
+    return IngestResult(next_author, next_post, next_media, changed_authors, added, media_added,
+                        author_rejects, post_rejects, post_ops.rejected_polls(cleaned))
 
 
 def ingest_tables(result: IngestResult) -> dict[str, DataFrame]:

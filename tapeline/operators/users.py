@@ -166,15 +166,18 @@ def seed_default_favorites(regs: DataFrame, author: DataFrame,
                            default_ids: list[int]) -> tuple[DataFrame, DataFrame]:
     """``(seeds, missing)``: each registration follows every default author that exists.
 
-    The default list is a fixed handful of ids, so it is broadcast; seeds
+    The default list is a fixed handful of ids: each registration lists them
+    all and keeps those present (a broadcast semi join on the handful); seeds
     carry the registering request's ``seq``.
     """
     spark = author.sparkSession
     defaults = spark.createDataFrame([(int(i),) for i in default_ids], "author_id bigint")
     present = defaults.join(author.select("author_id"), "author_id", "left_semi")
     missing = defaults.join(author.select("author_id"), "author_id", "left_anti")
-    seeds = regs.crossJoin(F.broadcast(present)).select(
-        "guid", "author_id", F.lit(1).alias("active"), "seq")
+    ids = F.array(*[F.lit(int(i)).cast("long") for i in default_ids])
+    seeds = (regs.withColumn("author_id", F.explode(ids))
+             .join(F.broadcast(present), "author_id", "left_semi")
+             .select("guid", "author_id", F.lit(1).alias("active"), "seq"))
     return seeds, missing
 
 

@@ -26,19 +26,29 @@ def write_tables(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
 
 
 def ingest_timeline_polls(spark: SparkSession, root: str) -> DataFrame:
-    """Load the landed polls into the stored tables; report rows before and after.
+    """Load the landed polls into the stored tables; rows before, added and after.
 
-    The next tables are written to a new folder under the shared folder.
+    Only the changes are written, to a new folder under the shared folder:
+    upserted author rows, and the posts and media appended to the stored
+    tables (which are never rewritten whole).
     """
     polls = scan_timeline(spark, table_path(root, "raw_status"))
     previews = extract_page_previews(read_table(spark, root, "fetched_page"))
     before = {name: read_table(spark, root, name) for name in INGESTED_TABLES}
     result = ingest_polls(polls, previews, before["author"], before["post"], before["post_media"])
     out = scratch_folder(spark, "ingest")
-    paths = write_tables({"author": result.author, "post": result.post,
-                          "post_media": result.post_media}, out)
-    rows = [spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows_after"))
-            .crossJoin(before[name].agg(F.count(F.lit(1)).alias("rows_before")))
-            .select(F.lit(name).alias("table_name"), "rows_before", "rows_after")
-            for name in INGESTED_TABLES]
-    return reduce(DataFrame.unionByName, rows)
+    paths = write_tables({"author": result.author_changes, "post": result.post_added,
+                          "post_media": result.media_added}, out)
+    after = {"author": result.author, "post": result.post, "post_media": result.post_media}
+    def counted(df: DataFrame, name: str, stage: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("table_name"), F.lit(stage).alias("stage"), "n")
+
+    counts = reduce(DataFrame.unionByName, [
+        counted(df, name, stage) for name in INGESTED_TABLES
+        for stage, df in (("before", before[name]), ("written", spark.read.parquet(paths[name])),
+                          ("after", after[name]))])
+    rows = counts.groupBy("table_name").agg(*[
+        F.sum(F.when(F.col("stage") == stage, F.col("n"))).alias(f"rows_{stage}")
+        for stage in ("before", "written", "after")])
+    return rows
