@@ -123,3 +123,25 @@ def test_rules(spark, text, handle, link, media, rule):
                                "t string, h string, l string, m array<string>")
     got = df.select(drop_rule(F.col("t"), F.col("h"), F.col("l"), F.col("m"))).first()[0]
     assert got == rule
+
+
+def test_percent_decode_property(spark):
+    from urllib.parse import quote
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.one_of(
+        st.text(alphabet="abcXYZ09+%/-_.:é ", max_size=12),
+        st.text(max_size=8).map(lambda t: quote(t, safe="")),
+        st.sampled_from(["%", "%4", "%zz", "%%41", "+", "%2B"]))
+    links = st.lists(pieces, min_size=1, max_size=6).map("".join)
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(links, min_size=1, max_size=40))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "u string")
+        got = [r[0] for r in df.select(percent_decode(F.col("u"))).collect()]
+        assert got == [unquote(v) for v in values]
+
+    check()
