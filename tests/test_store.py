@@ -39,3 +39,24 @@ def test_conform(spark):
                            "quote_text"]
     row = got.first()
     assert row.status_id == 2094591839418974208 and row.author_id == 7 and row.created_at is None
+
+
+def test_scan_parameters(spark, mid_root):
+    from pyspark.sql import functions as F
+
+    from tapeline.operators.prices import scan_price_bars
+    from tapeline.sources.tables import read_table, scan_timeline, table_path
+    roster = spark.createDataFrame([("CNBC",), ("markets",)], "screen_name string")
+    polls = scan_timeline(spark, table_path(mid_root, "raw_status"), roster=roster)
+    assert {r.h for r in polls.select("user.screen_name").withColumnRenamed("screen_name", "h")
+            .distinct().collect()} == {"CNBC", "markets"}
+    with_reposts = scan_timeline(spark, table_path(mid_root, "raw_status"), include_reposts=True)
+    assert with_reposts.count() == read_table(spark, mid_root, "raw_status").count()
+    bars = read_table(spark, mid_root, "price_bar")
+    symbol = (bars.groupBy("symbol").count()
+              .orderBy(F.col("count").desc(), F.col("symbol")).first().symbol)
+    good, _ = scan_price_bars(bars, symbols=[symbol], start="2026-12-08T00:00:00",
+                              end="2026-12-09T00:00:00")
+    rows = good.collect()
+    assert rows and {r.symbol for r in rows} == {symbol}
+    assert all(r.begins_at.day == 8 for r in rows)
