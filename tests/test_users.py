@@ -85,3 +85,13 @@ def test_request_log_round_trip(spark, mid_root):
     assert ("register", "200 OK") in users and ("login", "200 OK") in users
     assert (None, "400 BAD REQUEST") in users
     log.unpersist()
+
+
+def test_seeds_report_missing_defaults(spark):
+    from tapeline.operators.users import seed_default_favorites
+    author = spark.createDataFrame([(1,), (2,)], "author_id bigint")
+    regs = spark.createDataFrame([("u-a", 10), ("u-b", 20)], "guid string, seq bigint")
+    seeds, missing = seed_default_favorites(regs, author, [1, 2, 3])
+    assert sorted(tuple(r) for r in seeds.collect()) == [
+        ("u-a", 1, 1, 10), ("u-a", 2, 1, 10), ("u-b", 1, 1, 20), ("u-b", 2, 1, 20)]
+    assert [r.author_id for r in missing.collect()] == [3]
