@@ -49,3 +49,24 @@ def test_feed_to_json(spark, mid_root):
         want[rec["status_id"]] = {"status": rec, "media_urls": list(media.get(rec["status_id"], []))}
     got = {r.status_id: json.loads(r.json) for r in jobs.feed_to_json(spark, mid_root).collect()}
     assert got == want
+
+
+def test_feed_page_for_a_user_and_cursor(spark, mid_root):
+    from tapeline.operators import feed as feed_ops
+    from tapeline.plans.common import SAMPLE_CURSOR_MS, busiest_follower
+    from tapeline.sources.tables import read_table
+    post, author, media, fav = (read_table(spark, mid_root, n)
+                                for n in ("post", "author", "post_media", "user_favorite"))
+    guid = busiest_follower(fav)
+    page = feed_ops.feed_page(post, author, media, fav, now_ms=0,
+                              max_created_at=SAMPLE_CURSOR_MS, userguid=guid.upper() + " ")
+    sql = f"""
+    SELECT CAST(row_number() OVER (ORDER BY created_at DESC, author_id, status_id) AS INTEGER) AS rank,
+           status_id
+    FROM post WHERE author_id IN (SELECT author_id FROM author)
+      AND created_at < TIMESTAMP '2026-12-15 00:00:00'
+      AND author_id IN (SELECT author_id FROM user_favorite WHERE active = 1
+                        AND lower(rtrim(user_guid)) = '{guid}')
+    QUALIFY rank <= 100
+    """
+    assert_same(page.select("rank", "status_id"), mid_root, sql)
