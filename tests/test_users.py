@@ -95,3 +95,14 @@ def test_seeds_report_missing_defaults(spark):
     assert sorted(tuple(r) for r in seeds.collect()) == [
         ("u-a", 1, 1, 10), ("u-a", 2, 1, 10), ("u-b", 1, 1, 20), ("u-b", 2, 1, 20)]
     assert [r.author_id for r in missing.collect()] == [3]
+
+
+def test_author_lookup_by_id(spark, mid_root):
+    from tapeline.operators.users import author_lookup
+    from tapeline.sources.tables import read_table
+    author = read_table(spark, mid_root, "author")
+    some = author.orderBy("author_id").first()
+    rows = author_lookup(author, some.author_id).collect()
+    assert [r.author_id for r in rows] == [some.author_id]
+    assert author_lookup(author, -12345).count() == 0
+    assert author_lookup(author).count() == author.count()
