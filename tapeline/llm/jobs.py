@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import packing, quality, repeated_windows, simhash, token_files, tokens
+from tapeline.llm import (
+    decontamination, licences, packing, quality, repeated_lines, repeated_windows, secrets, simhash, token_files, tokens,
+    toxicity,
+)
 from tapeline.session import scratch_folder
 
 SEQUENCE_TOKENS = 2048
@@ -22,11 +25,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Place documents' tokens in training sequences of ``SEQUENCE_TOKENS``; see ``packing.pack``."""
+    pieces = tokens.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place every document's tokens in training sequences of 2048 tokens."""
-    pieces = tokens.token_pieces(table(spark, root, "documents"),
-                                 tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_documents(table(spark, root, "documents"))
 
 
 def write_token_files(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +62,37 @@ def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return done.select("doc_id", "n_bytes", removed.alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier one already has."""
+    return repeated_lines.remove_repeated_units(table(spark, root, "documents"))
+
+
+def find_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and lines that are known licence texts or notices."""
+    return licences.find_licences(table(spark, root, "documents"), licences.known_licences(spark))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, root, "labels").filter(~held_out).select("doc_id", "toxic")
+    share = toxicity.MAX_LABELLED / max(1, labels.count())
+    if share < 1:  # so few are left that the texts can be joined without moving them
+        labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * share))
+    model = toxicity.train(docs.join(F.broadcast(labels), "doc_id"))
+    scores = toxicity.score(docs, *model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, and where."""
+    return decontamination.find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every credential in the documents; the token itself is left out of the report."""
+    return secrets.find_secrets(table(spark, root, "documents")).filter("secret").drop("candidate", "secret")

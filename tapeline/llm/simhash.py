@@ -144,4 +144,4 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4) -> DataFrame:
     """
     groups = simhash_groups(docs, words)
     dropped = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
