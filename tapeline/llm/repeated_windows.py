@@ -81,8 +81,28 @@ def window_runs(text: bytes, rolling: RollingHash) -> Iterator[tuple[np.ndarray,
         yield first + at, last + at, anchor[first] + at, hashes[anchor[first]].view(np.int64)
 
 
-_RUN = T.StructType([T.StructField(n, T.LongType()) for n in ("row", "first", "last", "anchor", "half", "whole")])
-_WINDOW = T.StructType([T.StructField(n, T.LongType()) for n in ("half", "whole", "before", "window", "n")])
+def _longs(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, T.LongType()) for n in names])
+
+
+_RUN = _longs("row", "first", "last", "anchor", "half", "whole")
+# ``place`` names the text around an anchor and, in its last byte, a window's distance to it.
+_WINDOW = _longs("window", "place", "n")
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they travel: compressed, they take half the space in a shuffle."""
+    for batch in batches:
+        texts = [t.as_py() for t in batch.column("bytes")]
+        yield pa.record_batch([*(batch.column(n) for n in batch.schema.names if n != "bytes"),
+                               pa.array([len(t) for t in texts], pa.int64()),
+                               pa.array([pa.compress(t, "zstd", asbytes=True) if t else t for t in texts], pa.binary())],
+                              names=[*(n for n in batch.schema.names if n != "bytes"), "n_bytes", "packed"])
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    for size, packed in zip(batch.column("n_bytes").to_pylist(), batch.column("packed")):
+        yield pa.decompress(packed.as_py(), size, "zstd", asbytes=True) if size else b""
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,75 +125,69 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import xxhash
 
     for batch in batches:
-        for text, runs in zip(batch.column("bytes"), batch.column("runs")):
-            text = text.as_py()
+        for text, runs in zip(_texts(batch), batch.column("runs")):
             for run in runs.as_py():
-                starts = range(run["first"], run["last"] + 1)
-                n = len(starts)
+                starts = np.arange(run["first"], run["last"] + 1)
+                window = [xxhash.xxh3_64_intdigest(text[s:s + WINDOW]) for s in starts.tolist()]
                 yield pa.record_batch([
-                    pa.array(np.full(n, run["half"])), pa.array(np.full(n, run["whole"])),
-                    pa.array(run["anchor"] - np.arange(starts.start, starts.stop)),
-                    pa.array(np.array([xxhash.xxh3_64_intdigest(text[s:s + WINDOW]) for s in starts],
-                                      dtype=np.uint64).view(np.int64)),
-                    pa.array(np.full(n, run["n"]))], names=_WINDOW.names)
+                    pa.array(np.array(window, dtype=np.uint64).view(np.int64)),
+                    pa.array(run["text"] + run["anchor"] - starts),
+                    pa.array(np.full(len(starts), run["n"]))], names=_WINDOW.names)
 
 
 def cut_spans(text: bytes, runs: list[dict]) -> tuple[bytes, list[tuple[int, int]]]:
     """The text without its repeated windows, and the byte ranges that were cut.
 
-    A run without ``before`` repeats as a whole; otherwise ``before`` lists the distances
-    to the anchor at which its repeated windows start.
+    All windows of the ``runs`` repeat but those that start at the distances ``single``
+    before the anchor.
     """
-    starts = []
-    for run in runs:
-        if run["before"] is None:
-            starts.append((run["first"], run["last"]))
-        else:
-            starts += [(run["anchor"] - b, run["anchor"] - b) for b in run["before"]]
-    kept, spans, at = [], [], 0
-    for first, last in sorted(starts):
-        if spans and first <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(spans[-1][1], last + WINDOW))
-        else:
-            spans.append((first, last + WINDOW))
+    spans: list[tuple[int, int]] = []
+    for run in sorted(runs, key=lambda r: r["first"]):
+        single = set(run["single"] or ())
+        starts = [(run["first"], run["last"])] if not single else [
+            (s, s) for s in range(run["first"], run["last"] + 1) if run["anchor"] - s not in single]
+        for first, last in starts:
+            if spans and first <= spans[-1][1]:
+                spans[-1] = (spans[-1][0], max(spans[-1][1], last + WINDOW))
+            else:
+                spans.append((first, last + WINDOW))
+    kept, at = [], 0
     for start, end in spans:
         kept.append(text[at:start])
         at = end
     return b"".join([*kept, text[at:]]), spans
 
 
-def repeated_runs(texts: DataFrame) -> DataFrame:
-    """Runs with repeated windows: ``row, first, last, anchor, before`` (see ``cut_spans``).
+def repeated_runs(texts: DataFrame, packed: DataFrame) -> DataFrame:
+    """Runs with repeated windows: ``row, first, last, anchor, single`` (see ``cut_spans``).
 
-    ``texts`` has ``row`` and ``bytes``.
+    ``texts`` has ``row`` and ``bytes``; ``packed`` has the same texts compressed.
     """
     spark = texts.sparkSession
     folder = scratch_folder(spark, "repeated-windows")
-    texts.filter(F.length("bytes") >= WINDOW).mapInArrow(_runs, _RUN).write.parquet(f"{folder}/runs")
-    runs = spark.read.schema(_RUN).parquet(f"{folder}/runs")
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    runs = saved(texts.filter(F.length("bytes") >= WINDOW).mapInArrow(_runs, _RUN), "runs")
+    again = runs.groupBy("half").count().filter("count > 1").select("half")
+    runs = saved(runs.join(again, "half", "left_semi"), "repeated-anchors")
 
     # Different texts around an anchor, each with its number of runs and one of them.
-    texts_at = runs.groupBy("half", "whole").agg(
+    around = runs.groupBy("half", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last", "anchor")).alias("one"))
-    anchors = texts_at.groupBy("half").agg(
-        F.sum("n").alias("runs"), (F.min("whole") != F.max("whole")).alias("differ")).filter("runs > 1")
-    anchors.select("half", "differ").write.parquet(f"{folder}/anchors")
-    anchors = spark.read.schema("half bigint, differ boolean").parquet(f"{folder}/anchors")
-    live = runs.join(anchors, "half")
-
-    unclear = (texts_at.join(anchors.filter("differ").select("half"), "half")
-               .select("one.row", F.struct("one.first", "one.last", "one.anchor", "half", "whole", "n").alias("run"))
+    differ = runs.groupBy("half").agg((F.min("whole") != F.max("whole")).alias("differ")).filter("differ").select("half")
+    text = F.shiftleft(F.xxhash64("half", "whole"), 8)
+    unclear = (around.join(differ, "half", "left_semi")
+               .select("one.row", F.struct("one.first", "one.last", "one.anchor", text.alias("text"), "n").alias("run"))
                .groupBy("row").agg(F.collect_list("run").alias("runs")))
-    (texts.join(unclear, "row").select("bytes", "runs").mapInArrow(_windows, _WINDOW)
-     .write.parquet(f"{folder}/windows"))
-    windows = spark.read.schema(_WINDOW).parquet(f"{folder}/windows")
-    repeated = windows.groupBy("window").agg(F.sum("n").alias("n")).filter("n > 1").select("window")
-    found = (windows.join(repeated, "window", "left_semi")
-             .groupBy("half", "whole").agg(F.collect_set("before").alias("before")))
-
-    keep = ["row", "first", "last", "anchor", "before"]
-    return (live.filter("not differ").withColumn("before", F.lit(None).cast("array<bigint>")).select(keep)
-            .union(live.filter("differ").join(found, ["half", "whole"]).select(keep)))
+    # A window that occurs once names its own place, so no group has to be looked up again.
+    single = (packed.join(unclear, "row").select("n_bytes", "packed", "runs").mapInArrow(_windows, _WINDOW)
+              .groupBy("window").agg(F.sum("n").alias("n"), F.min("place").alias("place")).filter("n = 1")
+              .groupBy(F.shiftleft(F.shiftright("place", 8), 8).alias("text"))
+              .agg(F.collect_list(F.col("place").bitwiseAND(255)).alias("single")))
+    return runs.withColumn("text", text).join(single, "text", "left").select("row", "first", "last", "anchor", "single")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -187,20 +201,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id",
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"))
-    found = repeated_runs(texts.select("row", "bytes")).groupBy("row").agg(
-        F.collect_list(F.struct("first", "last", "anchor", "before")).alias("runs"))
+    packed = texts.mapInArrow(_compressed, T.StructType([
+        texts.schema["row"], texts.schema["doc_id"], T.StructField("n_bytes", T.LongType()),
+        T.StructField("packed", T.BinaryType())]))
+    found = repeated_runs(texts.select("row", "bytes"), packed).groupBy("row").agg(
+        F.collect_list(F.struct("first", "last", "anchor", "single")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [cut_spans(text.as_py(), runs.as_py() or [])
-                    for text, runs in zip(batch.column("bytes"), batch.column("runs"))]
+            done = [cut_spans(text, runs.as_py() or []) for text, runs in zip(_texts(batch), batch.column("runs"))]
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "kept": pa.array([k for k, _ in done], pa.binary()),
-                "n_bytes": pa.array([len(t.as_py()) for t in batch.column("bytes")], pa.int64()),
+                "n_bytes": batch.column("n_bytes"),
                 "spans": pa.array([[{"start": a, "end": b} for a, b in s] for _, s in done],
                                   pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("kept", T.BinaryType()), T.StructField("n_bytes", T.LongType()),
-                           T.StructField("spans", T.ArrayType(T.StructType([
-                               T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))])
-    return texts.join(found, "row", "left").select("doc_id", "bytes", "runs").mapInArrow(cut, schema)
+                           T.StructField("spans", T.ArrayType(_longs("start", "end")))])
+    return packed.join(found, "row", "left").select("doc_id", "n_bytes", "packed", "runs").mapInArrow(cut, schema)
