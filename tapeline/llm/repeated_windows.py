@@ -92,11 +92,12 @@ _WINDOW = _longs("window", "place", "n")
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as they travel: compressed, they take half the space in a shuffle."""
+    codec = pa.Codec("zstd", compression_level=9)
     for batch in batches:
         texts = [t.as_py() for t in batch.column("bytes")]
         yield pa.record_batch([*(batch.column(n) for n in batch.schema.names if n != "bytes"),
                                pa.array([len(t) for t in texts], pa.int64()),
-                               pa.array([pa.compress(t, "zstd", asbytes=True) if t else t for t in texts], pa.binary())],
+                               pa.array([codec.compress(t, asbytes=True) if t else t for t in texts], pa.binary())],
                               names=[*(n for n in batch.schema.names if n != "bytes"), "n_bytes", "packed"])
 
 
@@ -171,7 +172,8 @@ def repeated_runs(texts: DataFrame, packed: DataFrame) -> DataFrame:
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     runs = saved(texts.filter(F.length("bytes") >= WINDOW).mapInArrow(_runs, _RUN), "runs")
-    again = runs.groupBy("half").count().filter("count > 1").select("half")
+    # Saved, so that the join reads plain shuffles, of which Spark can split a hot one.
+    again = saved(runs.groupBy("half").count().filter("count > 1").select("half"), "halves")
     runs = saved(runs.join(again, "half", "left_semi"), "repeated-anchors")
 
     # Different texts around an anchor, each with its number of runs and one of them.
