@@ -2,8 +2,8 @@
 
 The tokens of all documents, in ``doc_id`` order, are cut into sequences of one length.
 Each file is an Arrow IPC stream whose record batches have two fixed-size-list columns:
-``ids`` (unsigned 32-bit) and ``mask`` (1 for a token, 0 for the padding that fills a
-file's last sequence).  Every batch but the last holds the same number of sequences, so a
+``ids`` (unsigned, 16 bits wide if the vocabulary allows it, else 32) and ``mask`` (true for
+a token, false for the padding that fills a file's last sequence).  Every batch but the last holds the same number of sequences, so a
 memory-mapped file gives any sequence as a view, without copying.  A second, small stream
 beside it lists the file's documents with their place.
 """
@@ -42,10 +42,12 @@ def as_uri(folder: str) -> str:
 class TokenFileWriter:
     """Writes one file and its document list as documents arrive."""
 
-    def __init__(self, path: str, length: int = SEQUENCE_LENGTH, per_batch: int = SEQUENCES_PER_BATCH):
+    def __init__(self, path: str, n_ids: int, length: int = SEQUENCE_LENGTH, per_batch: int = SEQUENCES_PER_BATCH):
         store, where = fs.FileSystem.from_uri(path)
         self.length, self.room = length, length * per_batch
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.dtype = np.uint16 if n_ids <= 1 << 16 else np.uint32
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(self.dtype), length)),
+                                 ("mask", pa.list_(pa.bool_(), length))])
         self.sinks = [store.open_output_stream(where), store.open_output_stream(where + ".documents")]
         self.tokens = pa.ipc.new_stream(self.sinks[0], self.schema)
         self.documents = pa.ipc.new_stream(self.sinks[1], DOCUMENT_SCHEMA)
@@ -64,10 +66,9 @@ class TokenFileWriter:
 
     def _write(self, ids: bytes) -> None:
         values = np.frombuffer(ids, dtype="<u4")
-        padded = np.zeros(-(-len(values) // self.length) * self.length, dtype=np.uint32)
+        padded = np.zeros(-(-len(values) // self.length) * self.length, dtype=self.dtype)
         padded[:len(values)] = values
-        mask = np.zeros(len(padded), dtype=np.uint8)
-        mask[:len(values)] = 1
+        mask = np.arange(len(padded)) < len(values)
         self.tokens.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)],
             schema=self.schema))
@@ -97,13 +98,14 @@ class TokenFile:
         with pa.ipc.open_stream(self.sources[0]) as reader:
             self.length = reader.schema.field("ids").type.list_size
             batches = list(reader)
-        self.ids, self.mask = ([b.column(k).flatten().to_numpy() for b in batches] for k in (0, 1))
+        self.ids = [b.column(0).flatten().to_numpy() for b in batches]
+        self.mask = [b.column(1).flatten() for b in batches]
         self.room = len(self.ids[0]) if batches else 1
 
-    def sequence(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, k: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of the ``k``-th sequence, as views."""
         batch, at = divmod(k * self.length, self.room)
-        return self.ids[batch][at:at + self.length], self.mask[batch][at:at + self.length]
+        return self.ids[batch][at:at + self.length], self.mask[batch].slice(at, self.length)
 
     def span(self, start: int, count: int) -> Iterator[np.ndarray]:
         """Views that together hold ``count`` ids from the ``start``-th on."""
@@ -146,7 +148,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                     store, where = fs.FileSystem.from_uri(folder)
                     store.create_dir(where, recursive=True)
                     name, first = f"{uuid.uuid4().hex}.arrows", doc_id
-                    writer, encoder = TokenFileWriter(f"{folder}/{name}", length), Encoder(vocabulary.value)
+                    encoder = Encoder(vocabulary.value)
+                    n_ids = max(end_id + 1, encoder.tokenizer.get_vocab_size())
+                    writer = TokenFileWriter(f"{folder}/{name}", n_ids, length)
                 writer.add(doc_id, encoder.ids(text.as_py() or "") + end)
         if writer:
             writer.close()
@@ -163,7 +167,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Read the documents back: ``doc_id, start, n_tokens, ids_crc32``.
 
     ``start`` counts the tokens of all documents before it in all files; ``ids_crc32`` is
-    the unsigned checksum of the document's ids as stored.
+    the unsigned checksum of the document's ids as little-endian unsigned 32-bit integers.
     """
     folder = as_uri(folder)
     # One row per file: small enough to add up in one place.
@@ -180,7 +184,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     for start, count in zip(docs.column("start").to_pylist(), docs.column("n_tokens").to_pylist()):
                         crc = 0
                         for part in file.span(start, count):
-                            crc = zlib.crc32(part, crc)
+                            crc = zlib.crc32(part.astype("<u4"), crc)
                         sums.append(crc)
                     yield pa.record_batch({
                         "doc_id": docs.column("doc_id"),

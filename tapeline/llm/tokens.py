@@ -1,9 +1,9 @@
 """Token ids of whole documents, computed with a ``tokenizers`` vocabulary inside Spark tasks.
 
 Most running text repeats its words, so each worker keeps the ids of the pieces it has
-already encoded.  A piece is a run of white space with the word after it.  Neither the
-byte-level nor the word-end vocabularies join tokens across such a boundary, so the ids
-of a text are the ids of its pieces, one after the other.
+already encoded.  A piece is a word with the white space before it.  Neither the byte-level
+nor the word-end vocabularies join tokens across such a boundary, so the ids of a text are
+the ids of its pieces, one after the other.
 """
 
 from __future__ import annotations
@@ -21,11 +21,23 @@ from tapeline.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 # Pieces a worker remembers before it starts over; bounds its memory.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 # Token bytes gathered before a batch of rows goes back to Spark.
 BATCH_BYTES = 4_000_000
 
-PIECE = re.compile(r"\s*\S+|\s+")
+# A word up to a space, full stop or comma; otherwise everything up to the next white space.
+# Python counts four control characters as white space that Unicode, and vocabularies, don't.
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+PIECE = re.compile(rf"{_SPACE}?[^\W\d_]+(?={_SPACE}|[.,])|{_SPACE}*{_OTHER}+|{_SPACE}+")
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def byte_letters() -> list[str]:
+    """The letter that byte-level vocabularies write for each byte: printable Latin-1
+    characters stand for themselves, the others for the letters from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
 class Encoder:
@@ -40,17 +52,37 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        self.letters = dict(enumerate(byte_letters()))
+        # What the vocabulary's own rules make of a word shows how to look up plain words.
+        probe = " Ab"
+        if self.tokenizer.normalizer:
+            probe = self.tokenizer.normalizer.normalize_str(probe)
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(probe) if self.tokenizer.pre_tokenizer else []
+        self.plain = {"\u0120Ab": str, "ab": lambda word: word.strip().lower()}.get(parts[0][0] if len(parts) == 1 else "")
+
+    def _encode(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces."""
+        others = pieces
+        if self.plain:
+            others = []
+            for piece in pieces:
+                if PLAIN_WORD.fullmatch(piece):
+                    word = self.plain(piece).encode().decode("latin-1").translate(self.letters)
+                    self.known[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
+                else:
+                    others.append(piece)
+        for i in range(0, len(others), 10_000):
+            part = others[i:i + 10_000]
+            for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[piece] = np.array(code.ids, dtype="<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         pieces = PIECE.findall(text)
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        new = set(pieces).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
-            new = list(dict.fromkeys(pieces))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(code.ids, dtype="<u4").tobytes()
+            new = set(pieces)
+        self._encode(list(new))
         return b"".join(map(self.known.__getitem__, pieces))
 
 
