@@ -77,7 +77,7 @@ def base_failed() -> Column:
 
 def transformed() -> dict[str, Column]:
     """The statistic vector, brought near a normal shape."""
-    per_word = lambda name: F.col(name) / F.col("n_words")
+    per_word = lambda name: F.col(name) / F.greatest(F.col("n_words"), F.lit(1))
     return {"word_length": F.log(per_word("word_chars")), "symbols": F.log1p(per_word("n_symbols")),
             "repeated_lines": F.log1p(100 * per_word("n_dup_lines")),
             "repeated_words": per_word("n_repeat_words")}
