@@ -22,5 +22,5 @@ def half_step(x: Column) -> Column:
 
 
 def float_text(x: Column) -> Column:
-    """Shortest round-trip text of a double, as ``20.0`` or ``12.5``."""
-    return x.cast("string")
+    """Text of a number with at most two places, as ``20.0`` or ``12.55``, never in powers of ten."""
+    return F.regexp_replace(F.format_string("%.2f", x), r"0\z", "")

@@ -12,7 +12,7 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 # 'Www Mmm dd HH:mm:ss +0000 yyyy'; names in any case, the offset literal.
 POST_TIME_PATTERN = (
     r"^(?i:" + "|".join(WEEKDAYS) + r") (?i:(" + "|".join(MONTHS) + r")) ([0-9]{1,2}) "
-    r"([0-9]{2}):([0-9]{2}):([0-9]{2}) \+0000 ([0-9]{4})$"
+    r"([0-9]{2}):([0-9]{2}):([0-9]{2}) \+0000 ([0-9]{4})\z"
 )
 
 

@@ -40,8 +40,11 @@ def _with_profiles(posts: DataFrame, author: DataFrame) -> DataFrame:
         F.col("screen_name").alias("quote_screen_name"),
         F.col("name").alias("quote_name"),
     )
-    joined = (posts.join(poster, "author_id", "inner")
-              .join(quoted, F.col("quote_author_id") == F.col("_quoted_id"), "left"))
+    # Most posts quote nobody; they go around the join instead of meeting in one task.
+    quoting = posts.filter(F.col("quote_author_id").isNotNull()).join(
+        quoted, F.col("quote_author_id") == F.col("_quoted_id"), "left")
+    plain = posts.filter(F.col("quote_author_id").isNull())
+    joined = quoting.unionByName(plain, allowMissingColumns=True).join(poster, "author_id", "inner")
     return joined.withColumn("quote_author_id", F.col("_quoted_id")).drop("_quoted_id")
 
 

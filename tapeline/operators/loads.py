@@ -8,10 +8,11 @@ adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.schemas import MEDIA_URL_MAX_LEN, POST_MAX_LEN
+from tapeline.session import shared_dir
 
 POST_COLUMNS = ("status_id", "author_id", "created_at", "text", "quote_author_id", "quote_text")
 
@@ -24,18 +25,20 @@ def new_statuses(stored: DataFrame, parsed: DataFrame,
     texts are cut to their column limits first.  A row is added when its
     author is known and neither key is stored or taken by an earlier row.
 
-    Rows of one post carry the same (created_at, author_id), so the ordered
-    "first wins on both keys" reduces to anti joins against the table, the
-    first row per post id, and the first post per (created_at, author_id).
-    A post id seen with two different pairs in one batch breaks that and is
-    rejected as ``inconsistent_post``.
+    Almost every row settles at once: it is the first on both its keys.  The
+    few posts that share a key with another one, or were seen with two times,
+    settle in rounds: rows that come first on both keys are added, those that
+    clash with them leave, until none is left.
+
+    Reasons are ``unknown_author``, ``already_stored`` (the post id is) and
+    ``key_collision`` (another post has the author and second).  Later
+    sightings of a post that was added are neither added nor reported.
     """
     rows = parsed.select(
         "batch_id", "pos", "status_id", "author_id", "created_at",
         F.substring("text", 1, POST_MAX_LEN["text"]).alias("text"),
         "quote_author_id",
         F.substring("quote_text", 1, POST_MAX_LEN["quote_text"]).alias("quote_text"))
-    order = F.struct("batch_id", "pos")
 
     known = rows.join(author_ids.select("author_id").distinct(), "author_id", "left_semi")
     unknown = rows.join(author_ids.select("author_id"), "author_id", "left_anti")
@@ -46,34 +49,46 @@ def new_statuses(stored: DataFrame, parsed: DataFrame,
         rows.select("status_id").distinct(), "status_id", "left_semi")
     stored_pairs = stored.select("created_at", "author_id").join(
         rows.select("created_at", "author_id").distinct(), ["created_at", "author_id"], "left_semi")
-    fresh = (known.join(stored_ids, "status_id", "left_anti")
-             .join(stored_pairs, ["created_at", "author_id"], "left_anti"))
-    seen = known.join(fresh.select("status_id").distinct(), "status_id", "left_anti")
-
-    per_post = fresh.groupBy("status_id").agg(
-        F.min(order).alias("first"),
-        F.count_distinct("created_at", "author_id").alias("pairs"),
-        F.min_by(F.struct(*[c for c in POST_COLUMNS if c != "status_id"]), order).alias("row"))
-    consistent = per_post.filter(F.col("pairs") == 1)
-    w = Window.partitionBy("row.created_at", "row.author_id").orderBy("first")
-    ranked = consistent.withColumn("_r", F.row_number().over(w))
-    winners = ranked.filter(F.col("_r") == 1).select(
-        "status_id", *[F.col("row")[c].alias(c) for c in POST_COLUMNS if c != "status_id"])
-    losers = ranked.filter(F.col("_r") > 1).select("status_id")
-
-    added = winners.select(*POST_COLUMNS)
+    unstored = known.join(stored_ids, "status_id", "left_anti")
+    fresh = unstored.join(stored_pairs, ["created_at", "author_id"], "left_anti")
+    added = first_on_both_keys(fresh).select(*POST_COLUMNS)
 
     def label(df: DataFrame, reason: str) -> DataFrame:
         return df.select("batch_id", "pos", "status_id", F.lit(reason).alias("reason"))
 
     rejects = (label(unknown, "unknown_author")
-               .unionByName(label(seen, "already_stored"))
-               .unionByName(label(fresh.join(losers, "status_id", "left_semi"), "key_collision"))
-               .unionByName(label(fresh.join(per_post.filter(F.col("pairs") > 1).select("status_id"),
-                                             "status_id", "left_semi"), "inconsistent_post")))
+               .unionByName(label(known.join(stored_ids, "status_id", "left_semi"), "already_stored"))
+               .unionByName(label(unstored.join(added.select("status_id"), "status_id", "left_anti"), "key_collision")))
     return added, rejects
 
 
+def first_on_both_keys(rows: DataFrame) -> DataFrame:
+    """The rows that are kept when they are added in ``(batch_id, pos)`` order and each
+    post id and each (created_at, author_id) may be taken once."""
+    shared_dir(rows.sparkSession)
+    pair = ["created_at", "author_id"]
+    order = F.struct("batch_id", "pos", "status_id", *pair)
+    rest = [c for c in rows.columns if c not in ("status_id", *pair)]
+    # One row per post and pair; later sightings can't win.
+    posts = (rows.groupBy("status_id", *pair).agg(F.min_by(F.struct(*rest), F.struct("batch_id", "pos")).alias("_row"))
+             .select("status_id", *pair, "_row.*"))
+    ids = posts.groupBy("status_id").agg(F.count(F.lit(1)).alias("_pairs"))
+    pairs = posts.groupBy(*pair).agg(F.count(F.lit(1)).alias("_ids"))
+    counted = posts.join(ids, "status_id").join(pairs, pair).checkpoint()
+    alone = (F.col("_pairs") == 1) & (F.col("_ids") == 1)
+    added = counted.filter(alone).select(*posts.columns)
+    left = counted.filter(~alone).select(*posts.columns).checkpoint()
+    while not left.isEmpty():
+        by_id = left.groupBy("status_id").agg(F.min(order).alias("_by_id"))
+        by_pair = left.groupBy(*pair).agg(F.min(order).alias("_by_pair"))
+        won = (left.join(by_id, "status_id").join(by_pair, pair)
+               .filter((order == F.col("_by_id")) & (order == F.col("_by_pair"))).select(*posts.columns).checkpoint())
+        added = added.unionByName(won)
+        left = (left.join(won.select("status_id"), "status_id", "left_anti")
+                .join(won.select(*pair), pair, "left_anti").select(*posts.columns).checkpoint())
+    return added
+
+
 def insert_new_statuses(stored: DataFrame, parsed: DataFrame,
                         author_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(next post table, rows not added with the reason)``; see ``new_statuses``."""
@@ -105,7 +120,9 @@ def new_media(stored: DataFrame, items: DataFrame, posts: DataFrame) -> DataFram
     a post seen again can gain URLs while media of posts that were not
     stored are skipped.  The first spelling of a URL stays.
     """
-    cand = (items.join(posts.select("status_id"), "status_id", "left_semi")
+    # Cut the stored posts to the batch's ids first, so they aren't all shuffled.
+    named = posts.select("status_id").join(items.select("status_id").distinct(), "status_id", "left_semi")
+    cand = (items.join(named, "status_id", "left_semi")
             .withColumn("k", media_key()))
     have = (stored.join(items.select("status_id").distinct(), "status_id", "left_semi")
             .select("status_id", media_key().alias("k")))

@@ -19,7 +19,6 @@ from tapeline.functions.text import html_unescape, percent_decode
 from tapeline.functions.times import parse_post_time
 from tapeline.operators.previews import join_link_previews
 from tapeline.schemas import LINK
-from tapeline.session import spread_for_cpu
 
 
 @dataclass(frozen=True)
@@ -113,7 +112,7 @@ def clean_polls(raw: DataFrame, rules: ContentRules = DEFAULT_RULES) -> DataFram
     ``own_media, own_rejected, quote_media, quote_rejected, drop_rule``.
     """
     quote = F.col("quoted_status")
-    df = spread_for_cpu(raw).select(
+    df = raw.select(
         "*",
         F.col("id").alias("status_id"),
         F.col("user.id").alias("author_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.html_meta import page_preview
 from tapeline.functions.shipping import ship_by_value
-from tapeline.session import spread_for_cpu
+from tapeline.operators.skew import spread_nulls
 
 _PREVIEW_SCHEMA = "url string, fetched_at timestamp, preview_url string, preview_kind string"
 
@@ -34,7 +34,7 @@ def extract_page_previews(pages: DataFrame) -> DataFrame:
     the small parsed result is grouped by url.
     """
     ship_by_value("tapeline.functions.html_meta", __name__)
-    parsed = (spread_for_cpu(pages.filter((F.col("status_code") == 200) & F.col("html").isNotNull()))
+    parsed = (pages.filter((F.col("status_code") == 200) & F.col("html").isNotNull())
               .select("url", "fetched_at", "html")
               .mapInPandas(_previews, _PREVIEW_SCHEMA)
               .dropDuplicates(["url", "fetched_at"]))
@@ -53,8 +53,9 @@ def join_link_previews(links: DataFrame, previews: DataFrame) -> DataFrame:
     p = previews.filter(F.col("preview_url").isNotNull()).select("url", "preview_url")
     p1 = p.select(F.col("url").alias("_u1"), F.col("preview_url").alias("preview_1"))
     p2 = p.select(F.col("url").alias("_u2"), F.col("preview_url").alias("preview_2"))
-    out = (links.withColumn("_k1", F.when(link_can_preview(F.col("link_1")), F.col("link_1")))
-           .withColumn("_k2", F.when(link_can_preview(F.col("link_2")), F.col("link_2")))
+    row = ("batch_id", "pos")  # most posts lack a link or two; don't gather them in one task
+    out = (links.withColumn("_k1", spread_nulls(F.when(link_can_preview(F.col("link_1")), F.col("link_1")), *row))
+           .withColumn("_k2", spread_nulls(F.when(link_can_preview(F.col("link_2")), F.col("link_2")), *row))
            .join(p1, F.col("_k1") == F.col("_u1"), "left")
            .join(p2, F.col("_k2") == F.col("_u2"), "left"))
     return out.drop("_k1", "_k2", "_u1", "_u2")

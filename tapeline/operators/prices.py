@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import float_text, half_step, round2
 
-BAR_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+BAR_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def scan_price_bars(bars: DataFrame, symbols: list[str] | None = None,
@@ -32,14 +32,15 @@ def scan_price_bars(bars: DataFrame, symbols: list[str] | None = None,
                F.col("close_price").try_cast("double")).alias("value"))
     if symbols is not None:
         parsed = parsed.filter(F.col("symbol").isin(*symbols))
-    if start is not None:
-        parsed = parsed.filter(F.col("ts") >= F.to_timestamp(F.lit(start)))
-    if end is not None:
-        parsed = parsed.filter(F.col("ts") < F.to_timestamp(F.lit(end)))
     reason = (F.when(F.col("ts").isNull(), F.lit("bad_time"))
               .when(F.col("value").isNull(), F.lit("bad_close")))
     checked = parsed.withColumn("reason", reason)
-    good = (checked.filter(F.col("reason").isNull())
+    valid = checked.filter(F.col("reason").isNull())
+    if start is not None:
+        valid = valid.filter(F.col("ts") >= F.to_timestamp(F.lit(start)))
+    if end is not None:
+        valid = valid.filter(F.col("ts") < F.to_timestamp(F.lit(end)))
+    good = (valid
             .groupBy("symbol", F.col("ts").alias("begins_at"))
             .agg(F.min("close_price").alias("close_raw")))
     good = good.withColumn("close", round2(F.col("close_raw").cast("double")))

@@ -1,43 +1,51 @@
 """Joins where one key may hold a large share of the rows.
 
-``salted_join`` finds the hot keys of the large side (keys holding more than
-``1 / max_hot_keys`` of its rows, so there are at most ``max_hot_keys`` of
-them and their list is safe to broadcast), spreads the large side's rows of
-each hot key over several salt values, and repeats the small side's rows of
-that key once per salt.  Other keys join as usual with salt 0.
+``salted_join`` finds the keys of the large side that hold more rows than one
+task should take, spreads their rows over as many salt values as they fill
+tasks, and repeats the small side's rows of that key once per salt.  Other
+keys join as usual with salt 0.
+
+``spread_nulls`` keeps rows without a key from meeting in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(big: DataFrame, key: str | list[str], max_hot_keys: int = 1000,
-             max_salts: int = 64) -> DataFrame:
-    """``(key..., _salts)`` for keys holding more than 1/``max_hot_keys`` of the rows.
+ROWS_PER_TASK = 100_000
+# Bounds the list of hot keys, which is broadcast.
+MAX_HOT_KEYS = 100_000
+
+
+def hot_keys(big: DataFrame, key: str | list[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``(key..., _salts)`` for keys with more than ``rows_per_task`` rows.
 
-    At most ``max_hot_keys`` rows by construction.  ``salts`` grows with the
-    key's share, up to ``max_salts``.
+    Beyond ``MAX_HOT_KEYS * rows_per_task`` rows in all, tasks take more rows
+    instead of the list growing further.
     """
     keys = [key] if isinstance(key, str) else list(key)
     counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = big.count()
-    threshold = max(1, total // max_hot_keys)
-    return (counts.filter(F.col("_n") > threshold)
-            .select(*keys, F.least(F.lit(max_salts),
-                                 F.ceil(F.col("_n") / F.lit(threshold))).cast("int").alias("_salts")))
+    per_task = max(rows_per_task, big.count() // MAX_HOT_KEYS)
+    return (counts.filter(F.col("_n") > per_task)
+            .select(*keys, F.ceil(F.col("_n") / F.lit(per_task)).cast("int").alias("_salts")))
+
+
+def spread_nulls(key: Column, *row: str) -> Column:
+    """A text join key in which null is replaced by one of many values that match nothing."""
+    return F.coalesce(key, F.concat(F.lit("\0"), F.hash(*row).cast("string")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str | list[str], spread: str,
-                max_hot_keys: int = 1000, max_salts: int = 64) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Inner join of ``big`` and ``small`` on ``key`` (one or more columns) with hot keys split.
 
     ``spread`` is a column of ``big`` whose hash picks the salt (a column
     with many values per key, such as a user id).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    hot = F.broadcast(hot_keys(big, keys, max_hot_keys, max_salts))
+    hot = F.broadcast(hot_keys(big, keys, rows_per_task))
     big_s = (big.join(hot, keys, "left")
              .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                          .otherwise(F.pmod(F.hash(F.col(spread)), F.col("_salts"))))

@@ -1,4 +1,4 @@
-"""A row-at-a-time Python model of post cleaning, used only to check the Spark jobs."""
+"""Expected text, links and times of polled posts, one row at a time."""
 
 from __future__ import annotations
 
@@ -45,50 +45,6 @@ def last_eligible(urls):
     return found
 
 
-def native(media, text):
-    """(urls, text, rejected) as the timeline media rules read a post."""
-    media = media or []
-    urls = []
-    for item in media:
-        if "pscp.tv" in item["media_url_https"]:
-            continue
-        for m in media:
-            text = text.replace(m["url"], m["display_url"]) if text is not None else None
-        if item["video_info"] is not None:
-            first = media[0]["video_info"]
-            if first is None:
-                return None, text, True
-            mp4 = [v for v in first["variants"] or [] if v["content_type"] == "video/mp4"]
-            mp4 = sorted(mp4, key=lambda v: v["bitrate"], reverse=True)
-            url = None if not mp4 else mp4[0]["url"] if len(mp4) == 1 else mp4[1]["url"]
-            return [url], text, False
-        urls.append(item["media_url_https"])
-    return urls, text, False
-
-
-def rule(text, handle, url, media):
-    if "LISTEN" in text:
-        return 1
-    if "weekend" in text and ("nice" in text or "great" in text):
-        return 2
-    if handle == "CNBC" and not re.findall(r"[0-9]+\.[0-9]+%", text) \
-            and "premarket" not in text and "S&P" not in text:
-        return 3
-    if handle == "CNBCnow" and "BREAKING" not in text and (not url or not media):
-        return 4
-    if handle == "markets" and not media:
-        return 5
-    if handle == "crypto" and not media:
-        return 6
-    if handle == "LiveSquawk" and not re.findall(r"\$[A-Z]+", text) and not media:
-        return 7
-    if handle == "SquawkCNBC" and "LISTEN" in text:
-        return 8
-    if handle == "OptionsAction" and not re.findall(r"\$[A-Z]+", text):
-        return 9
-    return None
-
-
 def clean(row: dict) -> dict:
     q = row["quoted_status"]
     rt = row["retweeted_status"]
@@ -100,18 +56,10 @@ def clean(row: dict) -> dict:
     q_x = expand(expand(q_un, q["urls"]), q["urls"]) if q is not None else None
     link_1 = last_eligible(row["urls"]) or (last_eligible(q["urls"]) if q else None)
     link_2 = (last_eligible(q["urls"]) or link_1) if q is not None else None
-    own, t_clean, rejected = native(row["media"], t_x)
-    if q is not None:
-        q_media, q_clean, q_rej = native(q["media"], q_x)
-    else:
-        q_media, q_clean, q_rej = None, None, False
     url = row["urls"][0]["expanded_url"] if row["urls"] else None
     return {
         "raw_text": raw_text, "raw_quote": raw_quote, "text_unescaped": t_un,
         "quote_unescaped": q_un, "text_expanded": t_x, "quote_expanded": q_x,
-        "link_1": link_1, "link_2": link_2, "own_media": own, "own_rejected": rejected,
-        "text_clean": t_clean, "quote_clean": q_clean, "quote_media": q_media,
-        "quote_rejected": q_rej, "url": url, "created": parse_time(row["created_at"]),
-        "drop_rule": None if rejected or t_clean is None
-        else rule(t_clean, row["user"]["screen_name"], url, own),
+        "link_1": link_1, "link_2": link_2,
+        "url": url, "created": parse_time(row["created_at"]),
     }

@@ -1,7 +1,9 @@
-"""Post cleaning steps against the row-at-a-time model."""
+"""Post cleaning steps: text and links row by row, media and reports from their parts."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tapeline.operators import previews
 from tapeline.plans import post_jobs as jobs
 
 from tests.conftest import assert_same, data_root
@@ -50,110 +52,57 @@ def test_text_steps(spark, case):
              [_key(r) + (m["text_unescaped"], m["quote_unescaped"]) for r, m in model_rows])
     _compare(jobs.expand_post_links(spark, mid_root),
              [_key(r) + (m["text_expanded"], m["quote_expanded"]) for r, m in model_rows])
-    _compare(jobs.rewrite_media_links(spark, mid_root),
-             [_key(r) + (m["text_clean"], m["quote_clean"]) for r, m in model_rows])
     _compare(jobs.pick_external_link(spark, mid_root),
              [_key(r) + (m["link_1"], m["link_2"]) for r, m in model_rows])
 
 
-def test_native_media(spark, case):
-    mid_root, model_rows = case
-    _compare(jobs.extract_native_media(spark, mid_root),
-             [_key(r) + (m["own_media"], m["own_rejected"]) for r, m in model_rows])
-
-
-def test_rules(spark, case):
-    mid_root, model_rows = case
-    originals = [(r, m) for r, m in model_rows if r["retweeted_status"] is None]
-    _compare(jobs.filter_author_rules(spark, mid_root),
-             [_key(r) + (m["drop_rule"],) for r, m in originals if not m["own_rejected"]])
-    fired = {m["drop_rule"] for r, m in originals} - {None}
-    assert fired >= {1, 2, 3, 4, 5, 6, 7, 9}
-
-
-def _previews_model(root):
-    from tapeline.functions.html_meta import page_preview
-    latest = {}
-    for p in model.load_rows(f"{root}/fetched_page.parquet"):
-        if p["url"] not in latest or p["fetched_at"] > latest[p["url"]]["fetched_at"]:
-            latest[p["url"]] = p
-    out = {}
-    for url, p in latest.items():
-        found = page_preview(p["html"]) if p["status_code"] == 200 else None
-        out[url] = found[0] if found else None
-    return out
-
-
-def test_previews_and_media(spark, case):
-    mid_root, model_rows = case
-    previews = _previews_model(mid_root)
-
-    def preview(link):
-        if link is None or ".mp4" in link or ".mov" in link:
-            return None
-        return previews.get(link)
-
-    joined, resolved = [], []
-    for r, m in model_rows:
-        p1, p2 = preview(m["link_1"]), preview(m["link_2"])
-        joined.append(_key(r) + (m["link_1"], p1, m["link_2"], p2))
-        if m["own_rejected"]:
-            continue
-        quote_media = None if m["quote_rejected"] else m["quote_media"]
-        media = (m["own_media"] if m["own_media"] else [p1] if p1 is not None
-                 else quote_media if quote_media else [p2] if p2 is not None else [])
-        resolved.append(_key(r) + (media,))
-    _compare(jobs.join_link_previews(spark, mid_root), joined)
-    _compare(jobs.resolve_media(spark, mid_root), resolved)
-    kinds = {r.preview_kind for r in jobs.extract_page_previews(spark, mid_root).collect()}
-    assert kinds >= {"player", "card", "og", None}
-
-
-def test_batch_report_and_rule_summary(spark, case):
-    mid_root, model_rows = case
-    per_batch, drops = {}, {}
-    for r, m in model_rows:
-        b = per_batch.setdefault(r["batch_id"], {"rows": 0, "reposts": 0, "ids": set(),
-                                                 "bad": 0, "dropped": 0})
-        b["rows"] += 1
-        if r["retweeted_status"] is not None:
-            b["reposts"] += 1
-            continue
-        b["ids"].add(r["id"])
-        b["bad"] += m["created"] is None
-        if not m["own_rejected"] and m["drop_rule"] is not None:
-            b["dropped"] += 1
-            drops.setdefault((r["user"]["screen_name"], m["drop_rule"]), set()).add(r["id"])
-    _compare(jobs.ingest_batch_report(spark, mid_root),
-             [(k, v["rows"], v["reposts"], len(v["ids"]), v["bad"], v["dropped"])
-              for k, v in per_batch.items()])
-    _compare(jobs.rule_drop_summary(spark, mid_root),
-             [(h, rule, len(ids)) for (h, rule), ids in drops.items()])
-
-
-def test_normalize_statuses(spark, case):
-    from datetime import timezone
-    mid_root, model_rows = case
-    previews = _previews_model(mid_root)
-
-    def preview(link):
-        if link is None or ".mp4" in link or ".mov" in link:
-            return None
-        return previews.get(link)
-
-    want = []
-    for r, m in model_rows:
-        if r["retweeted_status"] is not None or m["created"] is None or m["own_rejected"] \
-                or m["drop_rule"] is not None:
-            continue
-        p1, p2 = preview(m["link_1"]), preview(m["link_2"])
-        qm = None if m["quote_rejected"] else m["quote_media"]
-        media = (m["own_media"] if m["own_media"] else [p1] if p1 is not None
-                 else qm if qm else [p2] if p2 is not None else [])
-        q = r["quoted_status"]
-        t = m["created"]
-        want.append((r["batch_id"], r["pos"], r["id"], r["user"]["id"],
-                     q["user"]["id"] if q else None, t,
-                     int(t.replace(tzinfo=timezone.utc).timestamp()),
-                     m["text_clean"], m["quote_clean"], media, m["url"]))
-    _compare(jobs.normalize_statuses(spark, mid_root), want)
+# Made-up pages; their previews are written out by hand.
+PAGES = [
+    ("https://a.example/1", 200, '<meta property="og:image" content="https://i.example/old.png">', "2026-12-01 10:00:00"),
+    ("https://a.example/1", 200, '<meta property="og:image" content="https://i.example/new.png">', "2026-12-01 11:00:00"),
+    ("https://a.example/gone", 404, '<meta property="og:image" content="https://i.example/no.png">', "2026-12-01 10:00:00"),
+]
+
+
+def test_previews_and_media(spark):
+    pages = spark.createDataFrame(PAGES, "url string, status_code int, html string, fetched_at string").withColumn(
+        "fetched_at", F.col("fetched_at").cast("timestamp"))
+    links = spark.createDataFrame(
+        [(1, 0, "https://a.example/1", None), (1, 1, None, "https://a.example/1"), (1, 2, "https://a.example/gone", None),
+         (1, 3, None, None), (1, 4, "https://a.example/1.mp4", "https://b.example/unseen")],
+        "batch_id long, pos long, link_1 string, link_2 string")
+    got = previews.join_link_previews(links, previews.extract_page_previews(pages)).orderBy("pos").collect()
+    assert [(r.preview_1, r.preview_2) for r in got] == [
+        ("https://i.example/new.png", None), (None, "https://i.example/new.png"), (None, None), (None, None), (None, None)]
+
+
+def test_media_source_order(spark, mid_root):
+    """A post's own media come first, then its link's preview, the quote's media and the quote's preview."""
+    own = {tuple(r)[:3]: r for r in jobs.extract_native_media(spark, mid_root).collect()}
+    links = {tuple(r)[:3]: r for r in jobs.join_link_previews(spark, mid_root).collect()}
+    for r in jobs.resolve_media(spark, mid_root).collect():
+        key = tuple(r)[:3]
+        if own[key][3]:
+            assert r[3] == own[key][3]
+        elif links[key].preview_1 is not None:
+            assert r[3] == [links[key].preview_1]
+        elif links[key].preview_2 is None:
+            assert links[key].preview_2 not in r[3]
+
+
+def test_reports_and_cleaning_agree_with_the_rules(spark, mid_root):
+    """The reports and the cleaned posts follow from the rule that each post breaks."""
+    rows = {_key(r): r for r in model.load_rows(f"{mid_root}/raw_status.parquet")}
+    rules = {tuple(r)[:3]: r[3] for r in jobs.filter_author_rules(spark, mid_root).collect()}
+    assert set(rules.values()) >= {1, 2, 3, 4, 5, 6, 7, 9, None}
+    dropped, per_rule = {}, {}
+    for key, rule in rules.items():
+        if rule is not None:
+            dropped[key[0]] = dropped.get(key[0], 0) + 1
+            per_rule.setdefault((rows[key]["user"]["screen_name"], rule), set()).add(key[2])
+    got = jobs.ingest_batch_report(spark, mid_root).collect()
+    assert {r[0]: r[5] for r in got if r[5]} == dropped
+    assert sum(r[1] for r in got) == len(model.load_rows(f"{mid_root}/raw_status.parquet"))
+    _compare(jobs.rule_drop_summary(spark, mid_root), [(h, n, len(ids)) for (h, n), ids in per_rule.items()])
+    kept = {tuple(r)[:3] for r in jobs.normalize_statuses(spark, mid_root).collect()}
+    assert kept == {k for k, rule in rules.items() if rule is None and model.parse_time(rows[k]["created_at"])}

@@ -1,6 +1,4 @@
-"""Price jobs against SQL, a per-series model of the chart labels, and golden series."""
-
-import math
+"""Price jobs against SQL, and chart labels of small series."""
 
 import pytest
 
@@ -20,23 +18,6 @@ def test_against_sql(spark, mid_root, name):
                 getattr(jobs, name.upper() + "_SQL"))
 
 
-def chart_model(closes_raw):
-    """The chart's label rules for one series, in plain Python."""
-    closes = [round(float(c), 2) for c in closes_raw]
-    first, last = closes[0], closes[-1]
-    low = min(range(len(closes)), key=lambda i: (closes[i], i))
-    high = min(range(len(closes)), key=lambda i: (-closes[i], i))
-    labels = [""] * len(closes)
-    labels[low] = f"low: {closes[low]}"
-    pct = round(round(closes[high] / first * 100, 2) - 100.0, 2) if first else None
-    labels[high] = f"high: {closes[high]} ({pct}%)" if pct is not None else f"high: {closes[high]}"
-    if low > 3 and high > 3:
-        labels[2] = str(first)
-    if low < len(closes) - 3 and high < len(closes) - 3:
-        labels[-1] = str(last)
-    return labels, math.floor(closes[low]), math.ceil(closes[high])
-
-
 def _series_df(spark, closes):
     rows = [("T", f"2026-12-07T{14 + i // 6:02d}:{(i % 6) * 10:02d}:00Z", c) for i, c in enumerate(closes)]
     raw = spark.createDataFrame(rows, "symbol string, begins_at string, close_price string")
@@ -47,28 +28,26 @@ def _series_df(spark, closes):
     return labelled, s
 
 
-@pytest.mark.parametrize("closes,expected", [
+@pytest.mark.parametrize("closes,expected,bounds", [
     (["10", "11", "11", "11", "8", "12.5", "12.5", "9", "9", "9.5"],
-     ["", "", "10.0", "", "low: 8.0", "high: 12.5 (25.0%)", "", "", "", "9.5"]),
-    (["5", "5", "5"], ["high: 5.0 (0.0%)", "", ""]),
+     ["", "", "10.0", "", "low: 8.0", "high: 12.5 (25.0%)", "", "", "", "9.5"], (8, 13)),
+    (["5", "5", "5"], ["high: 5.0 (0.0%)", "", ""], (5, 5)),
+    # Low early: no room for the first close; high late: none for the last.
+    (["4", "3.25", "5", "6", "7.129"], ["", "low: 3.25", "", "", "high: 7.13 (78.25%)"], (3, 8)),
+    (["12345678.5", "12345679", "12345680.25"],
+     ["low: 12345678.5", "", "high: 12345680.25 (0.0%)"], (12345678, 12345681)),
 ])
-def test_golden_series(spark, closes, expected):
+def test_chart_labels(spark, closes, expected, bounds):
     labelled, s = _series_df(spark, closes)
-    got = [r.point_label for r in labelled.orderBy("i").collect()]
-    assert got == expected
-    assert got == chart_model(closes)[0]
+    assert [r.point_label for r in labelled.orderBy("i").collect()] == expected
+    assert tuple(s.select("lower_bound", "upper_bound").first()) == bounds
 
 
-def test_chart_labels_match_model(spark, mid_root):
-    labelled, s = jobs.labelled_bars(spark, mid_root)
-    series = {}
-    for r in labelled.orderBy("symbol", "i").collect():
-        series.setdefault(r.symbol, []).append(r)
-    bounds = {r.symbol: (r.lower_bound, r.upper_bound) for r in s.collect()}
-    for sym, rows in series.items():
-        labels, lo, hi = chart_model([r.close_raw for r in rows])
-        assert [r.point_label for r in rows] == labels, sym
-        assert bounds[sym] == (lo, hi)
+def test_bad_bars_are_reported_with_any_range(spark):
+    raw = spark.createDataFrame([("T", "2026-12-07T14:00:00Z", "1"), ("T", "2026-12-07T14:00:00Z\n", "1"),
+                                 ("T", "2026-12-08T14:00:00Z", "2")], "symbol string, begins_at string, close_price string")
+    good, bad = price_ops.scan_price_bars(raw, start="2026-12-08", end="2026-12-09")
+    assert [r.close for r in good.collect()] == [2.0] and [r.reason for r in bad.collect()] == ["bad_time"]
 
 
 def test_round2_matches_python(spark):

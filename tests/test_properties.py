@@ -77,7 +77,7 @@ def test_salted_join_equals_plain_join(spark):
     big = spark.range(5000).selectExpr("CASE WHEN id % 10 < 7 THEN 1 ELSE id % 97 END AS k",
                                        "id AS u")
     small = spark.range(300).selectExpr("id % 100 AS k", "id AS v")
-    assert [r.k for r in hot_keys(big, "k", max_hot_keys=20).collect()] == [1]
-    a = salted_join(big, small, "k", spread="u", max_hot_keys=20).select("k", "u", "v")
+    assert [r.k for r in hot_keys(big, "k", rows_per_task=250).collect()] == [1]
+    a = salted_join(big, small, "k", spread="u", rows_per_task=250).select("k", "u", "v")
     b = big.join(small, "k").select("k", "u", "v")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
