@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators import prices as price_ops
+from tapeline.sources.outputs import save_outputs
 from tapeline.sources.tables import read_table
 
 
@@ -17,9 +18,11 @@ def indexed_bars(spark: SparkSession, root: str) -> DataFrame:
     return price_ops.bar_index(bars(spark, root))
 
 
-def scan_price_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed bars, one per symbol and time."""
-    return bars(spark, root).select("symbol", "begins_at", "close_raw", "close")
+def scan_price_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parsed bars, one per symbol and time; writes ``rejects`` with reasons."""
+    good, rejects = price_ops.scan_price_bars(read_table(spark, root, "price_bar"))
+    save_outputs(spark, "price-bars", out, rejects=rejects)
+    return good.select("symbol", "begins_at", "close_raw", "close")
 
 
 _BARS = """

@@ -10,6 +10,7 @@ from tapeline.operators import authors as author_ops
 from tapeline.operators import integrity
 from tapeline.operators import users as user_ops
 from tapeline.schemas import AUTHOR_MAX_LEN, POST_MAX_LEN, STORED_TABLES
+from tapeline.sources.outputs import save_outputs
 from tapeline.sources.tables import read_table, scan_stored_table, scan_timeline, table_path
 
 
@@ -50,11 +51,14 @@ SELECT author_id, screen_name, name, profile_img_url, location, description FROM
 """
 
 
-def upsert_authors(spark: SparkSession, root: str) -> DataFrame:
-    """The author table after applying the polls' latest profiles."""
-    nxt, _ = author_ops.upsert_authors(read_table(spark, root, "author"),
-                                       author_ops.dedupe_authors(poll_authors(spark, root)))
-    return nxt
+def upsert_authors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The author table after applying the polls' latest profiles.
+
+    Writes it as ``author``, and the incoming rows that break its limits as ``rejects``.
+    """
+    nxt, rejects = author_ops.upsert_authors(read_table(spark, root, "author"),
+                                             author_ops.dedupe_authors(poll_authors(spark, root)))
+    return save_outputs(spark, "authors", out, author=nxt, rejects=rejects)["author"]
 
 
 UPSERT_AUTHORS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Streaming jobs: land the input in ordered files, run, stop, land the rest, restart."""
+"""Streaming jobs: land a range of the input, run, stop, land the next one, restart."""
 
 from __future__ import annotations
 
@@ -23,30 +23,26 @@ def ranges(df: DataFrame, col: str, parts: int) -> list[tuple[int, int]]:
 
 
 def stream_ingest_polls(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the polls as a stream in two runs (a stop and a restart); the final posts."""
+    """Ingest the polls as a stream, stopped and restarted after each range; the final posts."""
     work = scratch_folder(spark, "stream-ingest")
     raw = read_table(spark, root, "raw_status")
     base = {n: read_table(spark, root, n) for n in ("author", "post", "post_media")}
     previews = extract_page_previews(read_table(spark, root, "fetched_page")).checkpoint()
-    chunks = ranges(raw, "batch_id", 4)
-    half = len(chunks) // 2
-    for offset, part in ((0, chunks[:half]), (half, chunks[half:])):
-        ingest_stream.land_polls(raw, f"{work}/landing", part, offset)
+    for k, part in enumerate(ranges(raw, "batch_id", 4)):
+        ingest_stream.land_polls(raw, f"{work}/landing", [part], k)
         ingest_stream.run_ingest_stream(spark, f"{work}/landing", f"{work}/state",
                                         f"{work}/checkpoint", base, previews)
     return ingest_stream.final_tables(spark, f"{work}/state", base)["post"]
 
 
 def stream_user_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the request log as a stream in two runs; the final favorites."""
+    """Apply the request log as a stream, restarted after each range; the final favorites."""
     work = scratch_folder(spark, "stream-users")
     req = read_table(spark, root, "api_request")
     base = {n: read_table(spark, root, n) for n in ("user_profile", "user_favorite")}
     author = read_table(spark, root, "author")
-    chunks = ranges(req, "seq", 4)
-    half = len(chunks) // 2
-    for offset, part in ((0, chunks[:half]), (half, chunks[half:])):
-        user_stream.land_requests(req, f"{work}/landing", part, offset)
+    for k, part in enumerate(ranges(req, "seq", 4)):
+        user_stream.land_requests(req, f"{work}/landing", [part], k)
         user_stream.run_user_stream(spark, f"{work}/landing", f"{work}/state", f"{work}/checkpoint",
                                     base, author, DEFAULT_FOLLOWS)
     return user_stream.final_tables(spark, f"{work}/state", base)["user_favorite"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,17 @@ from tapeline.operators import request_log
 from tapeline.operators import users as user_ops
 from tapeline.plans.feed_jobs import batch_pages
 from tapeline.session import scratch_folder, shared_dir
+from tapeline.sources.outputs import save_outputs
 from tapeline.sources.tables import read_table
 
 # Authors every new user follows, as configured for this deployment.
 DEFAULT_FOLLOWS = [28410337, 31775902, 94551780, 105338921, 117802466, 1290004771203551233]
 
 
-def parse_user_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Validated profile write requests."""
-    changes, _ = user_ops.parse_user_requests(read_table(spark, root, "api_request"))
+def parse_user_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validated profile write requests; writes ``rejects`` with reasons."""
+    changes, rejects = user_ops.parse_user_requests(read_table(spark, root, "api_request"))
+    save_outputs(spark, "user-requests", out, rejects=rejects)
     return changes.select("seq", "valid", "guid", "device_token", "push_setting")
 
 
@@ -39,56 +43,82 @@ FROM r
 """
 
 
-def parse_favorite_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Validated favorite-list requests, one row per listed author."""
-    items, _ = user_ops.parse_favorite_requests(read_table(spark, root, "api_request"))
+def parse_favorite_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validated favorite-list requests, one row per listed author; writes ``rejects`` with reasons."""
+    items, rejects = user_ops.parse_favorite_requests(read_table(spark, root, "api_request"))
+    save_outputs(spark, "favorite-requests", out, rejects=rejects)
     return items.select("seq", "valid", "guid", "item", "author_id", "active")
 
 
-def _replay(spark: SparkSession, root: str):
+@dataclass
+class ProfileReplay:
+    user_profile: DataFrame
+    actions: DataFrame
+    registrations: DataFrame
+    rejects: DataFrame
+
+
+def _replay_profiles(spark: SparkSession, root: str) -> ProfileReplay:
+    """Registrations and logins applied to the stored profiles."""
     shared_dir(spark)
-    req = read_table(spark, root, "api_request")
-    profile = read_table(spark, root, "user_profile")
-    author = read_table(spark, root, "author")
-    # The parsed requests and the registrations feed several joins; they are
-    # checkpointed once so the log is scanned and its JSON parsed once.
-    changes, _ = user_ops.parse_user_requests(req)
+    changes, invalid = user_ops.parse_user_requests(read_table(spark, root, "api_request"))
+    # Checkpointed once, so that the log is scanned and its JSON parsed once.
     changes = changes.checkpoint()
-    next_profile, actions, _ = user_ops.upsert_user_profiles(profile, changes)
-    regs = user_ops.registrations(actions).checkpoint()
-    items, _ = user_ops.parse_favorite_requests(req)
-    applied, _ = user_ops.applicable_favorites(items.checkpoint(), profile, regs, author)
-    return profile, author, next_profile, regs, applied
+    nxt, actions, rejects = user_ops.upsert_user_profiles(read_table(spark, root, "user_profile"), changes)
+    actions = actions.checkpoint()
+    return ProfileReplay(nxt, actions, user_ops.registrations(actions), invalid.unionByName(rejects))
+
 
+def _replay_favorites(spark: SparkSession, root: str, regs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(applied items, rejects)`` of the favorite lists."""
+    items, invalid = user_ops.parse_favorite_requests(read_table(spark, root, "api_request"))
+    applied, rejects = user_ops.applicable_favorites(
+        items.checkpoint(), read_table(spark, root, "user_profile"), regs, read_table(spark, root, "author"))
+    return (applied.select("guid", "author_id", "active", "seq", "item"), invalid.unionByName(rejects))
 
-def upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """The user profiles after the logged registrations and logins."""
-    _, _, next_profile, _, _ = _replay(spark, root)
-    return next_profile
 
+def upsert_user_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The user profiles after the logged registrations and logins.
 
-def seed_default_favorites(spark: SparkSession, root: str) -> DataFrame:
-    """Default follows of every user the log registers."""
-    _, author, _, regs, _ = _replay(spark, root)
-    seeds, _ = user_ops.seed_default_favorites(regs, author, DEFAULT_FOLLOWS)
+    Writes ``user_profile``, ``actions`` (each applied request as a login or a
+    registration) and ``rejects``.
+    """
+    done = _replay_profiles(spark, root)
+    return save_outputs(spark, "user-profiles", out, user_profile=done.user_profile, actions=done.actions,
+                        rejects=done.rejects)["user_profile"]
+
+
+def seed_default_favorites(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Default follows of every user the log registers; writes ``missing_authors``, the
+    default authors that aren't stored."""
+    seeds, missing = user_ops.seed_default_favorites(
+        _replay_profiles(spark, root).registrations, read_table(spark, root, "author"), DEFAULT_FOLLOWS)
+    save_outputs(spark, "default-favorites", out, missing_authors=missing)
     return seeds
 
 
-def upsert_favorites(spark: SparkSession, root: str) -> DataFrame:
-    """Stored favorites after the logged favorite lists (default seeds not included)."""
-    _, _, _, _, applied = _replay(spark, root)
-    return user_ops.merge_favorites(read_table(spark, root, "user_favorite"),
-                                    applied.select("guid", "author_id", "active", "seq", "item"))
+def upsert_favorites(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stored favorites after the logged favorite lists (default seeds not included).
 
+    Writes ``user_favorite`` and ``rejects``.
+    """
+    applied, rejects = _replay_favorites(spark, root, _replay_profiles(spark, root).registrations)
+    merged = user_ops.merge_favorites(read_table(spark, root, "user_favorite"), applied)
+    return save_outputs(spark, "favorites", out, user_favorite=merged, rejects=rejects)["user_favorite"]
 
-def apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Whole user-state replay: favorites with default seeds and applied lists."""
-    _, author, _, regs, applied = _replay(spark, root)
-    seeds, _ = user_ops.seed_default_favorites(regs, author, DEFAULT_FOLLOWS)
-    changes = (applied.select("guid", "author_id", "active", "seq", "item")
-               .unionByName(seeds.select("guid", "author_id", "active", "seq",
-                                         F.lit(-1).alias("item"))))
-    return user_ops.merge_favorites(read_table(spark, root, "user_favorite"), changes)
+
+def apply_user_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole user-state replay: favorites with default seeds and applied lists.
+
+    Writes the next ``user_profile`` and ``user_favorite``, the ``actions`` and all ``rejects``.
+    """
+    done = _replay_profiles(spark, root)
+    applied, rejects = _replay_favorites(spark, root, done.registrations)
+    seeds, _ = user_ops.seed_default_favorites(done.registrations, read_table(spark, root, "author"), DEFAULT_FOLLOWS)
+    changes = applied.unionByName(seeds.withColumn("item", F.lit(-1)))
+    merged = user_ops.merge_favorites(read_table(spark, root, "user_favorite"), changes)
+    return save_outputs(spark, "user-changes", out, user_profile=done.user_profile, user_favorite=merged,
+                        actions=done.actions, rejects=done.rejects.unionByName(rejects))["user_favorite"]
 
 
 def author_follower_counts(spark: SparkSession, root: str) -> DataFrame:

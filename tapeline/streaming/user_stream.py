@@ -31,9 +31,9 @@ def landed_schema() -> StructType:
 
 def land_requests(requests: DataFrame, landing: str, chunks: list[tuple[int, int]],
                   first: int = 0) -> None:
-    """Write requests as one file per chunk of ``seq`` values, oldest chunk first."""
+    """Write requests into one folder per chunk of ``seq`` values, oldest chunk first."""
     for k, (lo, hi) in enumerate(chunks, start=first):
-        (requests.filter((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1)
+        (requests.filter((F.col("seq") >= lo) & (F.col("seq") < hi))
          .write.mode("errorifexists").parquet(f"{landing}/chunk={k:05d}"))
 
 
@@ -78,14 +78,21 @@ def user_batch(state: PartedState, base: dict[str, DataFrame], author: DataFrame
 
 def run_user_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                     base: dict[str, DataFrame], author: DataFrame, default_ids: list[int],
-                    files_per_batch: int = 1) -> None:
-    """Process every landed request file not yet processed, then stop."""
+                    files_per_batch: int | None = None) -> None:
+    """Process every landed request file not yet processed, then stop.
+
+    All that has landed since the last run is one micro-batch, however many files it
+    is; ``files_per_batch`` splits it, which keeps the order only if each file holds a
+    later range than the one before.
+    """
     state = PartedState(spark, state_root, STATE_SCHEMAS)
     state.create()
     keyed = {"user_profile": keyed_profiles(base["user_profile"]),
              "user_favorite": keyed_favorites(base["user_favorite"])}
-    stream = (spark.readStream.schema(landed_schema())
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    source = spark.readStream.schema(landed_schema())
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    stream = source.parquet(landing)
     query = (stream.writeStream.foreachBatch(user_batch(state, keyed, author, default_ids))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
