@@ -9,6 +9,7 @@ the ids of its pieces, one after the other.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,10 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
+def to_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Text to token ids, as little-endian unsigned 32-bit integers."""
 
@@ -68,13 +73,13 @@ class Encoder:
             for piece in pieces:
                 if PLAIN_WORD.fullmatch(piece):
                     word = self.plain(piece).encode().decode("latin-1").translate(self.letters)
-                    self.known[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
+                    self.known[piece] = to_bytes([t.id for t in self.tokenizer.model.tokenize(word)])
                 else:
                     others.append(piece)
         for i in range(0, len(others), 10_000):
             part = others[i:i + 10_000]
             for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(code.ids, dtype="<u4").tobytes()
+                self.known[piece] = to_bytes(code.ids)
 
     def ids(self, text: str) -> bytes:
         pieces = PIECE.findall(text)
