@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-# 'Www Mmm dd HH:mm:ss +0000 yyyy'; names in any case, the offset literal.
+# 'Www Mmm d H:m:s +0000 yyyy' with any white space between; names in any case, the offset
+# literal, numbers of one or two digits.
 POST_TIME_PATTERN = (
-    r"^(?i:" + "|".join(WEEKDAYS) + r") (?i:(" + "|".join(MONTHS) + r")) ([0-9]{1,2}) "
-    r"([0-9]{2}):([0-9]{2}):([0-9]{2}) \+0000 ([0-9]{4})\z"
+    r"^(?i:" + "|".join(WEEKDAYS) + r")\s+(?i:(" + "|".join(MONTHS) + r"))\s+([0-9]{1,2})\s+"
+    r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\s+\+0000\s+([0-9]{4})\z"
 )
 
 
@@ -27,7 +28,7 @@ def parse_post_time(text: Column) -> Column:
         return F.regexp_extract(text, POST_TIME_PATTERN, i)
 
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(part(1)))
-    iso = F.format_string("%s-%02d-%02d %s:%s:%s", part(6), month.cast("int"),
-                          part(2).cast("int"), part(3), part(4), part(5))
+    iso = F.format_string("%s-%02d-%02d %02d:%02d:%02d", part(6), month.cast("int"),
+                          *(part(i).cast("int") for i in range(2, 6)))
     parsed = F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss"))
     return F.when(text.rlike(POST_TIME_PATTERN), parsed)

@@ -45,11 +45,12 @@ def test_page_preview_empty():
 def test_post_times(spark):
     cases = ["Tue Jan 02 09:30:05 +0000 2024", "tue JAN 2 09:30:05 +0000 2024",
              "Mon Nov 30 13:39:23 +0100 2026", "Nov 30 10:50:08 +0000 2026",
-             "Sat Feb 30 10:00:00 +0000 2026", "Xyz Jan 02 09:30:05 +0000 2024", None]
+             "Sat Feb 30 10:00:00 +0000 2026", "Xyz Jan 02 09:30:05 +0000 2024", None,
+             "Tue  Jan 2\t9:3:5 +0000 2024", "Tue Jan 02 24:00:00 +0000 2024", "Tue Jan 02 09:30:05 +0000 2024\n"]
     df = spark.createDataFrame([(c,) for c in cases], "t string")
     got = [r[0] for r in df.select(parse_post_time(F.col("t"))).collect()]
     assert got == [datetime(2024, 1, 2, 9, 30, 5), datetime(2024, 1, 2, 9, 30, 5),
-                   None, None, None, None, None]
+                   None, None, None, None, None, datetime(2024, 1, 2, 9, 3, 5), None, None]
     assert int(spark.createDataFrame([(cases[0],)], "t string")
                .select(F.unix_seconds(parse_post_time(F.col("t")))).first()[0]) == 1704187805
 
