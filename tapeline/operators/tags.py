@@ -35,3 +35,21 @@ def tag_daily_counts(tagged: DataFrame) -> DataFrame:
     """Distinct tagged posts per tag and UTC day."""
     return (tagged.groupBy("tag_id", F.to_date("created_at").alias("day"))
             .agg(F.countDistinct("status_id").alias("posts")))
+
+
+# '$' or '#' and the letters, digits and '_' behind it, none of which stands before it.
+TAG_WORD = r"(?<![\p{L}\p{Nd}_])[$#][\p{L}\p{Nd}_]+"
+
+
+def mentioned_tags(post: DataFrame, tag: DataFrame) -> DataFrame:
+    """``(status_id, tag_id)`` for every tag whose whole text a post mentions, in any case."""
+    words = post.select("status_id", F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("text"), F.lit(TAG_WORD), F.lit(0)))).alias("word"))
+    return (words.join(tag.select("tag_id", F.lower("tag").alias("word")), "word")
+            .select(F.col("status_id").cast("string").alias("status_id"), "tag_id").distinct())
+
+
+def tag_posts(post: DataFrame, tag: DataFrame, post_tag: DataFrame) -> DataFrame:
+    """The next tag bridge: all stored rows, and the mentioned tags that it lacks."""
+    new = mentioned_tags(post, tag).join(post_tag, ["status_id", "tag_id"], "left_anti")
+    return post_tag.select("status_id", "tag_id").unionByName(new)

@@ -9,7 +9,7 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.keys import guid_key
@@ -226,3 +226,30 @@ def merge_favorites(current: DataFrame, changes: DataFrame) -> DataFrame:
         F.max_by("active", order).alias("active"),
         F.min_by("g", F.struct("src", "seq", "item")).alias("user_guid"))
     return merged.select("user_guid", "author_id", F.col("active").cast("int").alias("active"))
+
+
+def follow_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(seq, kind)`` for each change that starts ('follow') or ends ('unfollow') a follow.
+
+    ``changes`` are as in ``merge_favorites``; each is compared with its pair's state just before.
+    """
+    pair = ["guid", "author_id"]
+    stored = (current.select(guid_key("user_guid").alias("guid"), "author_id", "active")
+              .join(changes.select(*pair).distinct(), pair, "left_semi"))
+    history = Window.partitionBy(*pair).orderBy(F.asc_nulls_first("seq"), "item")
+    rows = changes.unionByName(stored, allowMissingColumns=True).withColumn(
+        "before", F.coalesce(F.lag("active").over(history), F.lit(0)))
+    kind = F.when(F.col("active") > F.col("before"), "follow").when(F.col("active") < F.col("before"), "unfollow")
+    return rows.filter("seq IS NOT NULL AND active <> before").select("seq", kind.alias("kind"))
+
+
+def daily_changes(api_request: DataFrame, actions: DataFrame, follows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per UTC day with user or favorite requests: what they changed and how many were rejected."""
+    requests = (api_request.filter(F.col("path").isin(USER_ROUTE, FAVORITE_ROUTE) & (F.col("method") == "POST"))
+                .select("seq", F.to_date("ts").alias("day")))
+    events = (actions.select("seq", F.col("action").alias("kind")).unionByName(follows)
+              .unionByName(rejects.select("seq", F.lit("rejected").alias("kind"))))
+    names = {"register": "registrations", "login": "logins", "follow": "follows", "unfollow": "unfollows",
+             "rejected": "rejected"}
+    return requests.join(events, "seq", "left").groupBy("day").agg(
+        *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in names.items()))

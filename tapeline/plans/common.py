@@ -21,6 +21,8 @@ def epoch_ms(text: str) -> int:
 REPLAY_NOW_MS = epoch_ms("2027-01-01T00:00:00")
 # Cursor of the sample "older than" query: mid-December.
 SAMPLE_CURSOR_MS = epoch_ms("2026-12-15T00:00:00")
+# Cursor of the sample page for one user: mid-November.
+USER_PAGE_CURSOR_MS = epoch_ms("2026-11-15T00:00:00")
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -28,11 +30,11 @@ def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def busiest_author(post: DataFrame, author: DataFrame) -> int:
-    """The known author with the most stored posts (smallest id on ties)."""
+    """The known author with the most stored posts (smallest id on ties); 0 without any."""
     row = (post.join(author.select("author_id"), "author_id", "left_semi")
            .groupBy("author_id").count()
            .orderBy(F.col("count").desc(), F.col("author_id").asc()).first())
-    return int(row.author_id)
+    return int(row.author_id) if row else 0
 
 
 BUSIEST_AUTHOR_SQL = """
@@ -42,12 +44,12 @@ BUSIEST_AUTHOR_SQL = """
 
 
 def busiest_follower(user_favorite: DataFrame) -> str:
-    """The user (guid key) with the most active follows (smallest guid on ties)."""
+    """The user (guid key) with the most active follows (smallest guid on ties); '' without any."""
     row = (user_favorite.filter(F.col("active") == 1)
            .groupBy(guid_key("user_guid").alias("g"))
            .agg(F.countDistinct("author_id").alias("c"))
            .orderBy(F.col("c").desc(), F.col("g").asc()).first())
-    return row.g
+    return row.g if row else ""
 
 
 BUSIEST_FOLLOWER_SQL = """

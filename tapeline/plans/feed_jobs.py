@@ -10,7 +10,7 @@ from tapeline.operators import feed as feed_ops
 from tapeline.operators import pages as page_ops
 from tapeline.operators.paging import page_through
 from tapeline.plans.common import (
-    BUSIEST_AUTHOR_SQL, BUSIEST_FOLLOWER_SQL, REPLAY_NOW_MS, SAMPLE_CURSOR_MS,
+    BUSIEST_AUTHOR_SQL, BUSIEST_FOLLOWER_SQL, REPLAY_NOW_MS, SAMPLE_CURSOR_MS, USER_PAGE_CURSOR_MS,
     busiest_author, busiest_follower, tables,
 )
 
@@ -120,6 +120,18 @@ LEFT JOIN author q ON q.author_id = t.quote_author_id
 """
 
 
+def feed_page_for_user(spark: SparkSession, root: str) -> DataFrame:
+    """The page before mid-November of the user who follows most authors."""
+    post, author, post_media, fav = tables(spark, root, "post", "author", "post_media", "user_favorite")
+    return feed_ops.feed_page(post, author, post_media, fav, now_ms=REPLAY_NOW_MS,
+                              max_created_at=USER_PAGE_CURSOR_MS, userguid=busiest_follower(fav))
+
+
+FEED_PAGE_FOR_USER_SQL = FEED_PAGE_SQL.replace(f"created_at < {_REPLAY_NOW}", f"""
+    created_at < TIMESTAMP '2026-11-15 00:00:00' AND author_id IN (
+      SELECT author_id FROM user_favorite WHERE active = 1 AND lower(rtrim(user_guid)) = ({BUSIEST_FOLLOWER_SQL}))""")
+
+
 def feed_requests(api_request: DataFrame) -> DataFrame:
     """Logged feed requests as ``(seq, cursor, author_id, guid_key)``.
 

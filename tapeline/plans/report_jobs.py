@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators import reports as report_ops
 from tapeline.operators import tags as tag_ops
+from tapeline.sources.outputs import save_outputs
 from tapeline.sources.tables import read_table
 
 
@@ -105,3 +106,21 @@ SELECT au.author_id, coalesce(f.followers, 0) AS followers, coalesce(a.active_da
        coalesce(f.followers, 0) * coalesce(a.mean_daily_posts, 0.0) AS daily_fanout_rows
 FROM author au LEFT JOIN f USING (author_id) LEFT JOIN a USING (author_id)
 """
+
+
+def tag_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The tag bridge with the tags that posts mention added; writes it as ``post_tag``."""
+    bridge = tag_ops.tag_posts(*(read_table(spark, root, name) for name in ("post", "tag", "post_tag")))
+    return save_outputs(spark, "post-tags", out, post_tag=bridge)["post_tag"]
+
+
+TAG_POSTS_SQL = r"""
+SELECT status_id, tag_id FROM post_tag
+UNION ALL
+SELECT * FROM (
+  SELECT DISTINCT CAST(p.status_id AS VARCHAR) AS status_id, t.tag_id
+  FROM (SELECT status_id, unnest(regexp_extract_all(
+          lower(text), '(?:^|[^\p{L}\p{Nd}_])([$#][\p{L}\p{Nd}_]+)', 1)) AS word FROM post) p
+  JOIN tag t ON lower(t.tag) = p.word) m
+WHERE NOT EXISTS (SELECT 1 FROM post_tag s WHERE s.status_id = m.status_id AND s.tag_id = m.tag_id)
+"""

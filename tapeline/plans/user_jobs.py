@@ -13,6 +13,7 @@ from tapeline.plans.feed_jobs import batch_pages
 from tapeline.session import scratch_folder, shared_dir
 from tapeline.sources.outputs import save_outputs
 from tapeline.sources.tables import read_table
+from tapeline.sources.versions import Versions
 
 # Authors every new user follows, as configured for this deployment.
 DEFAULT_FOLLOWS = [28410337, 31775902, 94551780, 105338921, 117802466, 1290004771203551233]
@@ -58,32 +59,46 @@ class ProfileReplay:
     rejects: DataFrame
 
 
-def _replay_profiles(spark: SparkSession, root: str) -> ProfileReplay:
+def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name) for name in ("api_request", "user_profile", "user_favorite", "author")}
+
+
+def _replay_profiles(tables: dict[str, DataFrame]) -> ProfileReplay:
     """Registrations and logins applied to the stored profiles."""
-    shared_dir(spark)
-    changes, invalid = user_ops.parse_user_requests(read_table(spark, root, "api_request"))
+    shared_dir(tables["api_request"].sparkSession)
+    changes, invalid = user_ops.parse_user_requests(tables["api_request"])
     # Checkpointed once, so that the log is scanned and its JSON parsed once.
     changes = changes.checkpoint()
-    nxt, actions, rejects = user_ops.upsert_user_profiles(read_table(spark, root, "user_profile"), changes)
+    nxt, actions, rejects = user_ops.upsert_user_profiles(tables["user_profile"], changes)
     actions = actions.checkpoint()
     return ProfileReplay(nxt, actions, user_ops.registrations(actions), invalid.unionByName(rejects))
 
 
-def _replay_favorites(spark: SparkSession, root: str, regs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _replay_favorites(tables: dict[str, DataFrame], regs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(applied items, rejects)`` of the favorite lists."""
-    items, invalid = user_ops.parse_favorite_requests(read_table(spark, root, "api_request"))
-    applied, rejects = user_ops.applicable_favorites(
-        items.checkpoint(), read_table(spark, root, "user_profile"), regs, read_table(spark, root, "author"))
+    items, invalid = user_ops.parse_favorite_requests(tables["api_request"])
+    applied, rejects = user_ops.applicable_favorites(items.checkpoint(), tables["user_profile"], regs, tables["author"])
     return (applied.select("guid", "author_id", "active", "seq", "item"), invalid.unionByName(rejects))
 
 
+def _replay(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The outputs of ``apply_user_changes``, and the favorite changes with default seeds."""
+    done = _replay_profiles(tables)
+    applied, rejects = _replay_favorites(tables, done.registrations)
+    seeds, _ = user_ops.seed_default_favorites(done.registrations, tables["author"], DEFAULT_FOLLOWS)
+    changes = applied.unionByName(seeds.withColumn("item", F.lit(-1)))
+    return {"user_profile": done.user_profile,
+            "user_favorite": user_ops.merge_favorites(tables["user_favorite"], changes),
+            "actions": done.actions, "rejects": done.rejects.unionByName(rejects)}, changes
+
+
 def upsert_user_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The user profiles after the logged registrations and logins.
 
     Writes ``user_profile``, ``actions`` (each applied request as a login or a
     registration) and ``rejects``.
     """
-    done = _replay_profiles(spark, root)
+    done = _replay_profiles(_tables(spark, root))
     return save_outputs(spark, "user-profiles", out, user_profile=done.user_profile, actions=done.actions,
                         rejects=done.rejects)["user_profile"]
 
@@ -92,7 +107,7 @@ def seed_default_favorites(spark: SparkSession, root: str, out: str | None = Non
     """Default follows of every user the log registers; writes ``missing_authors``, the
     default authors that aren't stored."""
     seeds, missing = user_ops.seed_default_favorites(
-        _replay_profiles(spark, root).registrations, read_table(spark, root, "author"), DEFAULT_FOLLOWS)
+        _replay_profiles(_tables(spark, root)).registrations, read_table(spark, root, "author"), DEFAULT_FOLLOWS)
     save_outputs(spark, "default-favorites", out, missing_authors=missing)
     return seeds
 
@@ -102,8 +117,9 @@ def upsert_favorites(spark: SparkSession, root: str, out: str | None = None) ->
 
     Writes ``user_favorite`` and ``rejects``.
     """
-    applied, rejects = _replay_favorites(spark, root, _replay_profiles(spark, root).registrations)
-    merged = user_ops.merge_favorites(read_table(spark, root, "user_favorite"), applied)
+    tables = _tables(spark, root)
+    applied, rejects = _replay_favorites(tables, _replay_profiles(tables).registrations)
+    merged = user_ops.merge_favorites(tables["user_favorite"], applied)
     return save_outputs(spark, "favorites", out, user_favorite=merged, rejects=rejects)["user_favorite"]
 
 
@@ -112,13 +128,33 @@ def apply_user_changes(spark: SparkSession, root: str, out: str | None = None) -
 
     Writes the next ``user_profile`` and ``user_favorite``, the ``actions`` and all ``rejects``.
     """
-    done = _replay_profiles(spark, root)
-    applied, rejects = _replay_favorites(spark, root, done.registrations)
-    seeds, _ = user_ops.seed_default_favorites(done.registrations, read_table(spark, root, "author"), DEFAULT_FOLLOWS)
-    changes = applied.unionByName(seeds.withColumn("item", F.lit(-1)))
-    merged = user_ops.merge_favorites(read_table(spark, root, "user_favorite"), changes)
-    return save_outputs(spark, "user-changes", out, user_profile=done.user_profile, user_favorite=merged,
-                        actions=done.actions, rejects=done.rejects.unionByName(rejects))["user_favorite"]
+    outputs, _ = _replay(_tables(spark, root))
+    return save_outputs(spark, "user-changes", out, **outputs)["user_favorite"]
+
+
+def user_change_report(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Commit the logged changes to the user tables and count them per day.
+
+    ``state`` is the folder of the committed tables (a new one by default), which start as
+    those in ``root``.  Every run takes only requests after the last one committed, so
+    another run over the same log reports and changes nothing.  Each version also holds
+    the ``rejects`` with reasons and its ``report``.
+    """
+    versions = Versions(spark, state or scratch_folder(spark, "user-state"))
+    tables = _tables(spark, root)
+    for name in ("user_profile", "user_favorite"):
+        tables[name] = versions.table(name, tables[name])
+    if versions.applied_seq is not None:
+        tables["api_request"] = tables["api_request"].filter(F.col("seq") > versions.applied_seq)
+    outputs, changes = _replay(tables)
+    report = user_ops.daily_changes(tables["api_request"], outputs["actions"],
+                                    user_ops.follow_changes(tables["user_favorite"], changes), outputs["rejects"])
+    folder = versions.new_folder()
+    saved = save_outputs(spark, "user-state", folder, **outputs, report=report.select(
+        "day", "registrations", "logins", "follows", "unfollows", "rejected"))
+    last = tables["api_request"].agg(F.max("seq")).first()[0]
+    versions.commit(folder, versions.applied_seq if last is None else last)
+    return saved["report"]
 
 
 def author_follower_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,39 @@
+"""Stored tables in versions: a job commits the next one, the next run starts from it."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Versions:
+    """Table versions under ``folder``; a version counts once its row is in ``commits``.
+
+    A run that stops earlier leaves the last version in force.  One job at a time may commit.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        schema = "version bigint, tables string, applied_seq bigint"
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.folder}/commits")
+        self.last = (spark.read.schema(schema).parquet(f"{self.folder}/commits")
+                     .orderBy("version", ascending=False).first())
+
+    @property
+    def applied_seq(self) -> int | None:
+        """The last request that the current version holds."""
+        return self.last.applied_seq if self.last else None
+
+    def table(self, name: str, first: DataFrame) -> DataFrame:
+        """The current version of a table; ``first`` before any commit."""
+        return self.spark.read.schema(first.schema).parquet(f"{self.last.tables}/{name}") if self.last else first
+
+    def new_folder(self) -> str:
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
+    def commit(self, tables: str, applied_seq: int | None) -> None:
+        """Make the tables written to the folder ``tables`` the current version."""
+        row = (self.last.version + 1 if self.last else 1, tables, applied_seq)
+        (self.spark.createDataFrame([row], "version bigint, tables string, applied_seq bigint").coalesce(1)
+         .write.mode("append").parquet(f"{self.folder}/commits"))

@@ -106,3 +106,27 @@ def test_author_lookup_by_id(spark, mid_root):
     assert [r.author_id for r in rows] == [some.author_id]
     assert author_lookup(author, -12345).count() == 0
     assert author_lookup(author).count() == author.count()
+
+
+def test_change_report_commits_once(spark, mid_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tapeline.sources.tables import read_table
+    from tapeline.sources.versions import Versions
+    state = str(tmp_path / "state")
+    report = jobs.user_change_report(spark, mid_root, state)
+    stored = read_table(spark, mid_root, "user_favorite")
+    first = Versions(spark, state)
+    profiles, favorites, _ = user_model.replay(mid_root, jobs.DEFAULT_FOLLOWS, with_seeds=True)
+    _same(first.table("user_profile", read_table(spark, mid_root, "user_profile")), profiles)
+    _same(first.table("user_favorite", stored), favorites)
+    total = report.agg(*(F.sum(c).alias(c) for c in report.columns[1:])).first()
+    active = first.table("user_favorite", stored).filter("active = 1").count()
+    assert total.follows - total.unfollows == active - stored.filter("active = 1").count()
+    assert total.registrations == len(profiles) - read_table(spark, mid_root, "user_profile").count()
+
+    assert jobs.user_change_report(spark, mid_root, state).count() == 0
+    second = Versions(spark, state)
+    assert second.last.version == 2
+    _same(second.table("user_profile", read_table(spark, mid_root, "user_profile")), profiles)
+    _same(second.table("user_favorite", stored), favorites)
