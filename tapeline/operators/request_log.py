@@ -1,8 +1,8 @@
 """The API request log as JSON lines: one envelope per request.
 
 The envelope holds ``timestamp`` (UTC, ``yyyy-MM-ddTHH:mm:ssZ``), ``level``
-and ``message``.  The message always has ``app_id, ip, method, url`` (path),
-``status`` and ``user_agent``; feed requests add ``action='query'``,
+and ``message``.  The message always has the request's ``seq``, ``app_id, ip, method,
+url`` (path), ``status`` and ``user_agent``; feed requests add ``action='query'``,
 ``userguid`` and ``count``; author requests add ``action='query'``; profile
 writes add ``userguid`` and ``action`` ('login' or 'register').  Fields
 that do not apply are NULL, so every line has one schema.
@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MESSAGE_SCHEMA = ("app_id string, action string, userguid string, count int, ip string, "
-                  "method string, url string, status string, user_agent string")
-LOG_SCHEMA = f"timestamp string, level string, message struct<{MESSAGE_SCHEMA.replace(' string', ':string').replace(' int', ':int')}>"
+LOG_SCHEMA = ("timestamp string, level string, message struct<seq:bigint, app_id:string, action:string, userguid:string, "
+              "count:int, ip:string, method:string, url:string, status:string, user_agent:string>")
 
 OK, BAD_REQUEST, NOT_FOUND, SERVER_ERROR = ("200 OK", "400 BAD REQUEST", "404 NOT FOUND",
                                             "500 INTERNAL SERVER ERROR")
 
+# Favorite lists are read item by item, so a bad item fails in the middle of the work.
+FAILS_LATE = ("unknown_author", "author_id_missing", "active_invalid")
+
 
 def log_records(api_request: DataFrame, feed_counts: DataFrame, user_changes: DataFrame,
                 user_actions: DataFrame, favorite_rejects: DataFrame, author: DataFrame,
@@ -47,14 +49,14 @@ def log_records(api_request: DataFrame, feed_counts: DataFrame, user_changes: Da
               .when(is_user & ~F.coalesce("_uvalid", F.lit(False)), BAD_REQUEST)
               .when(is_user & F.col("_uaction").isNull(), SERVER_ERROR)
               .when(is_fav & (F.col("_freason") == "unknown_user"), NOT_FOUND)
-              .when(is_fav & (F.col("_freason") == "unknown_author"), SERVER_ERROR)
+              .when(is_fav & F.col("_freason").isin(*FAILS_LATE), SERVER_ERROR)
               .when(is_fav & F.col("_freason").isNotNull(), BAD_REQUEST)
               .otherwise(OK))
     action = (F.when(is_feed | is_author, F.lit("query"))
               .when(is_user, F.col("_uaction")))
     userguid = F.when(is_feed, F.col("userguid")).when(is_user & F.col("_uvalid"), F.col("_uguid"))
     message = F.struct(
-        F.lit(app_id).alias("app_id"), action.alias("action"), userguid.alias("userguid"),
+        "seq", F.lit(app_id).alias("app_id"), action.alias("action"), userguid.alias("userguid"),
         F.when(is_feed, F.coalesce("_count", F.lit(0))).cast("int").alias("count"),
         F.col("ip").alias("ip"), method.alias("method"), path.alias("url"),
         status.alias("status"), F.col("user_agent").alias("user_agent"))

@@ -84,6 +84,8 @@ def test_request_log_round_trip(spark, mid_root):
     users = {(r.action, r.status) for r in log.filter(F.col("url") == "/api/v1/user").collect()}
     assert ("register", "200 OK") in users and ("login", "200 OK") in users
     assert (None, "400 BAD REQUEST") in users
+    # Every line names its request.
+    assert log.join(requests.select("seq", "ip", F.col("path").alias("url")), ["seq", "ip", "url"]).count() == log.count()
     log.unpersist()
 
 
