@@ -120,9 +120,14 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
 
 
 def redact(docs: DataFrame, mark: str = "[secret]", path: str = "source") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay."""
-    secrets = (find_secrets(docs, path=path).filter("secret").groupBy("doc_id")
+    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay.
+
+    Rows are told apart by id and text together, so missing and repeated ids do no harm.
+    """
+    row = F.xxhash64("doc_id", "text")
+    secrets = (find_secrets(docs.select(row.alias("doc_id"), path, "text"), path=path).filter("secret")
+               .groupBy(F.col("doc_id").alias("_row"))
                .agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("_secrets")))
     clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
-    return (docs.join(secrets, "doc_id", "left")
+    return (docs.withColumn("_row", row).join(secrets, "_row", "left")
             .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(docs.columns))

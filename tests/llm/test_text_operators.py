@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tapeline.llm import (decontamination, jobs, licences, packing, quality, repeated_lines, repeated_windows, secrets,
                           simhash, token_files, tokens, toxicity)
@@ -218,6 +219,8 @@ def test_secrets_are_found_and_blanked(spark):
     clean = {r.doc_id: r.text for r in secrets.redact(rows).collect()}
     assert clean[0] == first.replace(keys[0], "[secret]") and clean[40] == rows.collect()[40].text and clean[60] is None
     assert secrets.find_secrets(rows.limit(0)).count() == 0
+    unnamed = secrets.redact(rows.withColumn("doc_id", F.lit(None).cast("long"))).select("text").collect()
+    assert sorted(r.text or "" for r in unnamed) == sorted(t or "" for t in clean.values())
 
 
 def test_licence_texts_match_in_any_spelling(spark):
