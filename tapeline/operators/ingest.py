@@ -52,7 +52,3 @@ def ingest_polls(polls: DataFrame, previews: DataFrame, author: DataFrame, post:
     next_media = post_media.select("status_id", "media_url").unionByName(media_added)
     return IngestResult(next_author, next_post, next_media, changed_authors, added, media_added,
                         author_rejects, post_rejects, post_ops.rejected_polls(cleaned))
-
-
-def ingest_tables(result: IngestResult) -> dict[str, DataFrame]:
-    return {"author": result.author, "post": result.post, "post_media": result.post_media}

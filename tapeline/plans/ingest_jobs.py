@@ -11,44 +11,37 @@ from tapeline.operators.ingest import ingest_polls
 from tapeline.operators.previews import extract_page_previews
 from tapeline.session import scratch_folder
 from tapeline.sources.tables import read_table, scan_timeline, table_path
+from tapeline.streaming.ingest_stream import STATE_KEYS, STATE_SCHEMAS
+from tapeline.streaming.state import PartedState
 
-INGESTED_TABLES = ("author", "post", "post_media")
 
+def ingest_timeline_polls(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Load the landed polls into the stored tables; rows before, written and after.
 
-def write_tables(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
-    """Write each next table under ``out`` (a new folder per run)."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    return paths
-
-
-def ingest_timeline_polls(spark: SparkSession, root: str) -> DataFrame:
-    """Load the landed polls into the stored tables; rows before, added and after.
-
-    Only the changes are written, to a new folder under the shared folder:
-    upserted author rows, and the posts and media appended to the stored
-    tables (which are never rewritten whole).
+    ``state`` is the folder of what earlier runs loaded (a new one by default), on top of
+    the tables in ``root``.  A run commits only its changes there: authors that are new or
+    differ, and new posts and media.  Another run over the same polls writes nothing.
     """
+    stored = PartedState(spark, state or scratch_folder(spark, "ingest"), STATE_SCHEMAS, STATE_KEYS)
+    stored.create()
+    run = stored.next_batch()
     polls = scan_timeline(spark, table_path(root, "raw_status"))
     previews = extract_page_previews(read_table(spark, root, "fetched_page"))
-    before = {name: read_table(spark, root, name) for name in INGESTED_TABLES}
+    base = {name: read_table(spark, root, name) for name in STATE_SCHEMAS}
+    before = {name: stored.table(name, base[name], before=run) for name in STATE_SCHEMAS}
     result = ingest_polls(polls, previews, before["author"], before["post"], before["post_media"])
-    out = scratch_folder(spark, "ingest")
-    paths = write_tables({"author": result.author_changes, "post": result.post_added,
-                          "post_media": result.media_added}, out)
-    after = {"author": result.author, "post": result.post, "post_media": result.post_media}
+    columns = before["author"].columns
+    changed = result.author_changes.select(columns).exceptAll(before["author"].select(columns))
+    stored.write(run, {"author": changed, "post": result.post_added, "post_media": result.media_added})
+
     def counted(df: DataFrame, name: str, stage: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(name).alias("table_name"), F.lit(stage).alias("stage"), "n")
 
     counts = reduce(DataFrame.unionByName, [
-        counted(df, name, stage) for name in INGESTED_TABLES
-        for stage, df in (("before", before[name]), ("written", spark.read.parquet(paths[name])),
-                          ("after", after[name]))])
-    rows = counts.groupBy("table_name").agg(*[
+        counted(df, name, stage) for name in STATE_SCHEMAS
+        for stage, df in (("before", before[name]), ("written", stored.written(name, run)),
+                          ("after", stored.table(name, base[name], before=run + 1)))])
+    return counts.groupBy("table_name").agg(*[
         F.sum(F.when(F.col("stage") == stage, F.col("n"))).alias(f"rows_{stage}")
         for stage in ("before", "written", "after")])
-    return rows

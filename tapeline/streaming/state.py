@@ -1,12 +1,13 @@
-"""Stored tables kept as a base plus one folder of rows per micro-batch.
-
-Each micro-batch writes the rows it adds or changes under
-``<root>/<table>/batch=<id>`` and then a marker under
-``<root>/_commits/batch=<id>``.  A batch reads only the parts of committed
-batches before it, so replaying a batch after a failure reads the same state
-and overwrites its own parts with the same rows: nothing is lost or applied
-twice.  Keyed tables resolve to the row of the latest batch per key; nothing
-is rewritten whole.
+"""Stored tables kept as a base plus the rows that each batch adds or changes.
+
+Batch ``n`` (from 0) writes its rows to ``<root>/<table>/<n>-1`` and then a marker under
+``<root>/_commits/batch=<n>``.  A batch reads only what earlier ones wrote, so replaying it
+after a failure reads the same state and overwrites its own folders with the same rows:
+nothing is lost or applied twice.
+
+The batch that completes a run of ``FAN_IN`` folders of one size also merges them into one
+(``<first>-<size>``).  So a table is read from fewer than ``FAN_IN`` folders per power of
+``FAN_IN`` however many batches there were, and a row is copied once per power.
 """
 
 from __future__ import annotations
@@ -14,53 +15,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FAN_IN = 10
 BASE_BATCH = -1
 
 
+def blocks(batches: int, fan_in: int = FAN_IN) -> list[tuple[int, int]]:
+    """``(first, size)`` of the merged runs that cover batches ``0 .. batches - 1``."""
+    size = 1
+    while size * fan_in <= batches:
+        size *= fan_in
+    cover, first = [], 0
+    while first < batches:
+        while first + size > batches:
+            size //= fan_in
+        cover.append((first, size))
+        first += size
+    return cover
+
+
 class PartedState:
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
+    """``schemas`` gives each table's columns, ``keys`` the key columns of those in which a
+    later row replaces an earlier one; rows of the others are only added."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str],
+                 keys: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self.keys = keys or {}
 
     def create(self) -> None:
-        """Make the empty layout (an empty part per table and no commits)."""
-        for name, schema in self.schemas.items():
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("ignore").parquet(f"{self.root}/{name}/batch={BASE_BATCH}")
+        """Make the empty list of commits."""
         (self.spark.createDataFrame([], "done boolean")
          .write.mode("ignore").parquet(f"{self.root}/_commits/batch={BASE_BATCH}"))
 
-    def committed(self) -> list[int]:
-        """Ids of committed batches: one small row per batch."""
-        rows = self.spark.read.parquet(f"{self.root}/_commits").select("batch").distinct().collect()
-        return sorted(int(r.batch) for r in rows if r.batch != BASE_BATCH)
+    def next_batch(self) -> int:
+        """The number of committed batches, which is the next one's id."""
+        commits = self.spark.read.option("basePath", f"{self.root}/_commits").schema(
+            "done boolean, batch int").parquet(f"{self.root}/_commits")
+        last = commits.agg(F.max("batch")).first()[0]
+        return 0 if last is None else last + 1
 
-    def parts(self, name: str, before: int | None = None) -> DataFrame:
-        ids = [b for b in self.committed() if before is None or b < before]
-        df = self.spark.read.parquet(f"{self.root}/{name}")
-        return df.filter(F.col("batch").isin(*ids))
+    def _read(self, name: str, cover: list[tuple[int, int]]) -> DataFrame:
+        schema = f"{self.schemas[name]}, batch bigint"
+        if not cover:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(
+            *[f"{self.root}/{name}/{first}-{size}" for first, size in cover])
 
-    def table(self, name: str, base: DataFrame, keys: list[str] | None = None,
-              before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """Base rows plus committed parts; with ``keys``, the latest row per key.
+    def written(self, name: str, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._read(name, [(batch_id, 1)]).drop("batch")
+
+    def _latest(self, name: str, rows: DataFrame) -> DataFrame:
+        """The row of the last batch per key; all rows of a table without keys."""
+        keys = self.keys.get(name)
+        if not keys:
+            return rows
+        others = [c for c in rows.columns if c not in keys]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_r"))
+        return latest.select(*keys, "_r.*").select(rows.columns)
+
+    def table(self, name: str, base: DataFrame, before: int | None = None,
+              only: DataFrame | None = None) -> DataFrame:
+        """``base`` with the rows of all committed batches, or of those ``before`` one.
 
         ``only`` (a DataFrame of key columns) limits the read to the keys a
         micro-batch touches, so a small batch does not aggregate whole tables.
         """
-        cols = base.columns
-        rows = (base.select(*cols, F.lit(BASE_BATCH).alias("batch"))
-                .unionByName(self.parts(name, before).select(*cols, "batch")))
+        cover = blocks(self.next_batch() if before is None else before)
+        rows = (base.withColumn("batch", F.lit(BASE_BATCH).cast("long"))
+                .unionByName(self._read(name, cover).select(*base.columns, "batch")))
         if only is not None:
             rows = rows.join(only.distinct(), only.columns, "left_semi")
-        if not keys:
-            return rows.select(*cols)
-        others = [c for c in cols if c not in keys]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_r"))
-        return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in others]).select(*cols)
+        return self._latest(name, rows).select(base.columns)
 
     def write(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
+        """Write a batch's rows, merge the runs it completes, and commit it."""
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+            (df.withColumn("batch", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").parquet(f"{self.root}/{name}/{batch_id}-1"))
+            size = FAN_IN
+            while (batch_id + 1) % size == 0:
+                first, step = batch_id + 1 - size, size // FAN_IN
+                runs = self._read(name, [(first + k * step, step) for k in range(FAN_IN)])
+                self._latest(name, runs).write.mode("overwrite").parquet(f"{self.root}/{name}/{first}-{size}")
+                size *= FAN_IN
         (self.spark.createDataFrame([(True,)], "done boolean")
          .write.mode("overwrite").parquet(f"{self.root}/_commits/batch={batch_id}"))

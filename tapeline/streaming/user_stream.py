@@ -23,6 +23,7 @@ STATE_SCHEMAS = {
                     "login_time timestamp, k string",
     "user_favorite": "user_guid string, author_id bigint, active int, k string",
 }
+STATE_KEYS = {"user_profile": ["k"], "user_favorite": ["k", "author_id"]}
 
 
 def landed_schema() -> StructType:
@@ -55,10 +56,10 @@ def user_batch(state: PartedState, base: dict[str, DataFrame], author: DataFrame
         # Stored rows are read only for the users this batch touches.
         users = (changes.select(F.col("guid").alias("k"))
                  .unionByName(items.select(F.col("guid").alias("k"))).filter(F.col("k").isNotNull()))
-        profiles = state.table("user_profile", base["user_profile"], ["k"], before=batch_id,
+        profiles = state.table("user_profile", base["user_profile"], before=batch_id,
                                only=users)
-        favorites = state.table("user_favorite", base["user_favorite"], ["k", "author_id"],
-                                before=batch_id, only=users)
+        favorites = state.table("user_favorite", base["user_favorite"], before=batch_id,
+                                only=users)
         next_profiles, actions, _ = user_ops.upsert_user_profiles(profiles.drop("k"), changes)
         regs = user_ops.registrations(actions)
         changed_users = changes.filter(F.col("valid")).select(F.col("guid").alias("k")).distinct()
@@ -85,7 +86,7 @@ def run_user_stream(spark: SparkSession, landing: str, state_root: str, checkpoi
     is; ``files_per_batch`` splits it, which keeps the order only if each file holds a
     later range than the one before.
     """
-    state = PartedState(spark, state_root, STATE_SCHEMAS)
+    state = PartedState(spark, state_root, STATE_SCHEMAS, STATE_KEYS)
     state.create()
     keyed = {"user_profile": keyed_profiles(base["user_profile"]),
              "user_favorite": keyed_favorites(base["user_favorite"])}
@@ -100,7 +101,7 @@ def run_user_stream(spark: SparkSession, landing: str, state_root: str, checkpoi
 
 
 def final_tables(spark: SparkSession, state_root: str, base: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    state = PartedState(spark, state_root, STATE_SCHEMAS)
-    profiles = state.table("user_profile", keyed_profiles(base["user_profile"]), ["k"])
-    favorites = state.table("user_favorite", keyed_favorites(base["user_favorite"]), ["k", "author_id"])
+    state = PartedState(spark, state_root, STATE_SCHEMAS, STATE_KEYS)
+    profiles = state.table("user_profile", keyed_profiles(base["user_profile"]))
+    favorites = state.table("user_favorite", keyed_favorites(base["user_favorite"]))
     return {"user_profile": profiles.drop("k"), "user_favorite": favorites.drop("k")}
