@@ -29,8 +29,8 @@ def log_records(api_request: DataFrame, feed_counts: DataFrame, user_changes: Da
     """``(seq, line)``: the JSON log line of every request.
 
     ``feed_counts``: ``(seq, count)`` of feed requests.  ``user_changes``:
-    parsed profile writes (``seq, valid, guid``); ``user_actions``: ``(seq,
-    action)`` of applied ones.  ``favorite_rejects``: ``(seq, reason)``.
+    parsed profile writes (``seq, valid, guid, push_setting``); ``user_actions``: ``(seq,
+    action)`` of those applied, and of logins refused without a push setting.  ``favorite_rejects``: ``(seq, reason)``.
     """
     path, method = F.col("path"), F.col("method")
     is_feed = (path == "/api/v1/status") & (method == "GET")
@@ -41,14 +41,15 @@ def log_records(api_request: DataFrame, feed_counts: DataFrame, user_changes: Da
     r = (api_request
          .join(feed_counts.withColumnRenamed("count", "_count"), "seq", "left")
          .join(user_changes.select("seq", F.col("valid").alias("_uvalid"),
-                                   F.col("guid").alias("_uguid")), "seq", "left")
+                                   F.col("guid").alias("_uguid"), F.col("push_setting").alias("_upush")),
+               "seq", "left")
          .join(user_actions.select("seq", F.col("action").alias("_uaction")), "seq", "left")
          .join(favorite_rejects.select("seq", F.col("reason").alias("_freason")), "seq", "left")
          .join(known, F.col("author_id") == F.col("_known"), "left"))
     status = (F.when(is_author & F.col("author_id").isNotNull() & F.col("_known").isNull(), NOT_FOUND)
               .when(is_user & ~F.coalesce("_uvalid", F.lit(False)), BAD_REQUEST)
-              .when(is_user & F.col("_uaction").isNull(), SERVER_ERROR)
-              .when(is_fav & (F.col("_freason") == "unknown_user"), NOT_FOUND)
+              .when(is_user & F.col("_upush").isNull(), SERVER_ERROR)
+              .when(is_fav & F.col("_freason").isin("unknown_user", "guid_null"), NOT_FOUND)
               .when(is_fav & F.col("_freason").isin(*FAILS_LATE), SERVER_ERROR)
               .when(is_fav & F.col("_freason").isNotNull(), BAD_REQUEST)
               .otherwise(OK))

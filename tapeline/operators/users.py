@@ -106,6 +106,7 @@ def parse_favorite_requests(api_request: DataFrame) -> tuple[DataFrame, DataFram
         F.when(body.isNull(), F.lit("malformed"))
         .when(~_is(body, "OBJECT"), F.lit("not_an_object"))
         .when(~_is(profile, "OBJECT"), F.lit("user_profile_missing"))
+        .when(_is(guid, "VOID") & listed.isNotNull(), F.lit("guid_null"))
         .when(~_is(guid, "STRING"), F.lit("guid_missing"))
         .when(~_is(listed, "ARRAY"), F.lit("favorite_list_missing"))
         .when(~F.forall(items, lambda it: it["author_id"].isNotNull()), F.lit("author_id_missing"))
@@ -157,6 +158,15 @@ def upsert_user_profiles(current: DataFrame, changes: DataFrame) -> tuple[DataFr
     return nxt, actions, rejects
 
 
+def refused_logins(current: DataFrame, changes: DataFrame, regs: DataFrame) -> DataFrame:
+    """``seq, guid, action`` of known users' requests that lack a push setting."""
+    refused = changes.filter(F.col("valid") & F.col("push_setting").isNull()).select("seq", "guid")
+    known = (current.select(guid_key("guid").alias("guid"), F.lit(None).cast("long").alias("since"))
+             .unionByName(regs.select("guid", F.col("seq").alias("since"))))
+    return (refused.join(known, "guid").filter(F.col("since").isNull() | (F.col("since") < F.col("seq")))
+            .select("seq", "guid", F.lit("login").alias("action")).distinct())
+
+
 def registrations(actions: DataFrame) -> DataFrame:
     """``(guid, seq)`` of the requests that registered a user."""
     return actions.filter(F.col("action") == "register").select("guid", "seq")

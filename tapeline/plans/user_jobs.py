@@ -187,10 +187,11 @@ def request_log_jsonl(spark: SparkSession, root: str) -> DataFrame:
               .agg(F.count(F.lit(1)).cast("int").alias("count")))
     changes, _ = user_ops.parse_user_requests(req)
     _, actions, _ = user_ops.upsert_user_profiles(profile, changes)
+    regs = user_ops.registrations(actions)
     items, fav_rejects = user_ops.parse_favorite_requests(req)
-    _, not_applied = user_ops.applicable_favorites(items, profile, user_ops.registrations(actions),
-                                                   author)
-    lines = request_log.log_records(req, counts, changes, actions,
+    _, not_applied = user_ops.applicable_favorites(items, profile, regs, author)
+    labelled = actions.unionByName(user_ops.refused_logins(profile, changes, regs))
+    lines = request_log.log_records(req, counts, changes, labelled,
                                     fav_rejects.unionByName(not_applied), author)
     out = scratch_folder(spark, "request-log")
     request_log.write_log(lines, out)

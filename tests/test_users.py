@@ -84,6 +84,8 @@ def test_request_log_round_trip(spark, mid_root):
     users = {(r.action, r.status) for r in log.filter(F.col("url") == "/api/v1/user").collect()}
     assert ("register", "200 OK") in users and ("login", "200 OK") in users
     assert (None, "400 BAD REQUEST") in users
+    # A known user's request without a push setting is a login that fails.
+    assert ("login", "500 INTERNAL SERVER ERROR") in users
     # Every line names its request.
     assert log.join(requests.select("seq", "ip", F.col("path").alias("url")), ["seq", "ip", "url"]).count() == log.count()
     log.unpersist()
@@ -132,3 +134,24 @@ def test_change_report_commits_once(spark, mid_root, tmp_path):
     assert second.last.version == 2
     _same(second.table("user_profile", read_table(spark, mid_root, "user_profile")), profiles)
     _same(second.table("user_favorite", stored), favorites)
+
+
+def test_null_and_missing_guids_differ(spark):
+    from tapeline.operators.users import parse_favorite_requests
+    # Bodies made up for the test.
+    bodies = ['{"user_profile": {"guid": null}, "favorite_list": []}', '{"user_profile": {"guid": null}}',
+              '{"user_profile": {}, "favorite_list": []}', '{"user_profile": {"guid": "U "}, "favorite_list": []}']
+    rows = spark.createDataFrame([(i, None, "POST", "/api/v1/favorite", b) for i, b in enumerate(bodies)],
+                                 "seq long, ts timestamp, method string, path string, body string")
+    _, rejects = parse_favorite_requests(rows)
+    assert {r.seq: r.reason for r in rejects.collect()} == {0: "guid_null", 1: "guid_missing", 2: "guid_missing"}
+
+
+def test_refused_logins(spark):
+    from tapeline.operators.users import refused_logins
+    stored = spark.createDataFrame([("A ",)], "guid string")
+    regs = spark.createDataFrame([("b", 5)], "guid string, seq long")
+    changes = spark.createDataFrame([(1, True, "a", None), (2, True, "a", 1), (4, True, "b", None), (6, True, "b", None),
+                                     (7, True, "c", None), (8, False, None, None)],
+                                    "seq long, valid boolean, guid string, push_setting int")
+    assert sorted(r.seq for r in refused_logins(stored, changes, regs).collect()) == [1, 6]
