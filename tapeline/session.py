@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution (runtime
 # broadcast decisions from measured sizes, partition coalescing, skew-join
-# splitting) and Arrow batches for the few Python steps.
+# splitting), Arrow batches for the few Python steps, and removal of
+# checkpoints that nothing refers to any more.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
