@@ -231,6 +231,19 @@ def test_licence_texts_match_in_any_spelling(spark):
     assert got == {(0, "document", 0, "MIT"), (1, "line", 1, "MIT")}
 
 
+def test_licence_texts_are_found_inside_documents(spark):
+    known = {r.licence: r.text for r in licences.known_licences(spark).collect() if len(r.text) > 400}
+    wrapped = re.sub(r"\s+", "\n", known["BSD-3-Clause"])
+    comment = "\n".join(" * " + line for line in licences.APACHE_HEADER.split("\n"))
+    rows = docs(spark, ["intro\n\n" + licences.MIT + "\nmore", "x\n" + wrapped, "/*\n" + comment + "\n */\nimport x",
+                        known["MPL-2.0"], known["CC-BY-SA-4.0"] + "\nend", "a\n" + licences.MIT + " changed\nb"])
+    got = {(r.doc_id, r.scope, r.position, r.licence)
+           for r in licences.find_licences(rows, licences.known_licences(spark)).collect()}
+    assert {(0, "lines", 2, "MIT"), (1, "lines", 1, "BSD-3-Clause"), (2, "lines", 1, "Apache-2.0"),
+            (3, "document", 0, "MPL-2.0"), (4, "lines", 0, "CC-BY-SA-4.0")} <= got
+    assert not [x for x in got if x[0] == 5]
+
+
 def test_toxicity_ignores_the_group_named(spark):
     rng = random.Random(8)
     rows = []
