@@ -223,6 +223,22 @@ def test_secrets_are_found_and_blanked(spark):
     assert sorted(r.text or "" for r in unnamed) == sorted(t or "" for t in clean.values())
 
 
+def test_secrets_of_any_form_are_blanked(spark):
+    rng = random.Random(7)
+    key = lambda n: "".join(rng.choice("abcdefghijkABCDEFGHIJK0123456789") for _ in range(n))
+    # Made-up credentials, of no real account.
+    values = [f"SG.{key(22)}.{key(43)}", f"ya29.{key(60)}", f"eyJ{key(20)}.eyJ{key(40)}.{key(43)}", "Tr0ub4dor&3", "correcthorsebatterystaple"]
+    rows = docs(spark, [f"{made_up(rng, 20)} the {values[0]} and", f"see {values[1]}. {made_up(rng, 9)}", f"Bearer {values[2]} {made_up(rng, 9)}",
+                        f'password = "{values[3]}" {made_up(rng, 9)}', f'password = "{values[4]}" {made_up(rng, 9)}',
+                        f"https://hooks.example.com/services/{key(24)}/send"]
+                + [f"{made_up(rng, 9)} api_key={key(24)} understanding responsibilities www.example.com {made_up(rng, 9)}" for _ in range(40)])
+    before, clean = ({r.doc_id: r.text for r in df.collect()} for df in (rows, secrets.redact(rows)))
+    for i, value in enumerate(values):
+        assert clean[i] == before[i].replace(value, "[secret]")
+    assert clean[5] == "https://hooks.example.com/services/[secret]/send"
+    assert all("[secret] understanding responsibilities www.example.com" in clean[i] for i in range(6, 46))
+
+
 def test_licence_texts_match_in_any_spelling(spark):
     rows = docs(spark, ["Copyright (c) 2020 A. Person\n\n" + licences.MIT.lower().replace("sublicense", "sublicence"),
                         "some text\nReleased under the MIT license\nmore", licences.MIT + " changed", None, ""])
