@@ -18,8 +18,8 @@ ship_by_value(__name__)
 
 BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 WORD = re.compile(r"\w+")
-# Shorter units repeat by chance and carry little text.
-MIN_WORDS = 4
+# Units with a single letter or digit are marks, such as those of a list, and stay.
+MIN_CHARS = 2
 
 
 def units(text: str, kind: str) -> Iterator[tuple[int, int]]:
@@ -32,16 +32,17 @@ def units(text: str, kind: str) -> Iterator[tuple[int, int]]:
         yield at, len(text)
 
 
-def unit_digest(unit: str, min_words: int) -> bytes | None:
-    """Digest of a unit's words, case and punctuation aside; none below ``min_words``."""
+def unit_digest(unit: str, min_chars: int) -> bytes | None:
+    """Digest of a unit's words, case and punctuation aside; none if they have fewer than
+    ``min_chars`` characters."""
     words = WORD.findall(unit.lower())
-    if len(words) < min_words:
+    if sum(map(len, words)) < max(1, min_chars):
         return None
     return hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
 
 
 def remove_repeated_units(docs: DataFrame, kind: str = "line", rank: str = "doc_id",
-                          min_words: int = MIN_WORDS) -> DataFrame:
+                          min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, text, n_units, removed`` for every row of ``docs``.
 
     Of units with the same words, the first one stays: the one in the row with the smallest
@@ -62,7 +63,7 @@ def remove_repeated_units(docs: DataFrame, kind: str = "line", rank: str = "doc_
             for i, text in enumerate(batch.column("text")):
                 text = text.as_py()
                 for start, end in units(text, kind):
-                    if digest := unit_digest(text[start:end], min_words):
+                    if digest := unit_digest(text[start:end], min_chars):
                         found.append((i, start, end, digest))
             if found:
                 i, start, end, digest = zip(*found)

@@ -166,6 +166,12 @@ def test_repeated_lines_keep_the_first(spark):
     assert got[2].text == got[3].text == "" and got[4].text == "x\nx"
 
 
+def test_repeated_lines_of_few_words_are_removed(spark):
+    rows = docs(spark, ["All rights reserved.\n今日はとても良い天気ですね。\na", "b1\nall rights reserved\n今日はとても良い天気ですね"])
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_units(rows).collect()}
+    assert got == {0: rows.first().text, 1: "b1\n"}
+
+
 def test_text_statistics_and_rules(spark, texts):
     got = {r.doc_id: r for r in quality.judge(docs(spark, texts)).collect()}
     for i, text in enumerate(texts):
