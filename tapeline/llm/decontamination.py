@@ -6,8 +6,9 @@ most one bit in at least one of eight bytes, so an index of every byte's values
 bit flipped or none finds them all.  What it finds is verified by the weighted similarity
 of the shingles themselves.
 
-A window that has no shingle of any item has similarity 0, so only windows that line up
-with a shared shingle are fingerprinted.  All of it is DataFrame expressions and joins.
+A window as similar as ``MIN_SIMILARITY`` to an item has at least that share of the item's
+shingles, in any order, so only windows with so many are fingerprinted.  All of it is
+DataFrame expressions and joins.
 """
 
 from __future__ import annotations
@@ -27,15 +28,18 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def shingles(words: Column) -> Column:
-    """Hashes of each ``SHINGLE_WORDS`` neighbouring words; of all words if there are fewer.
+def shingles(words: Column, n: int = SHINGLE_WORDS) -> Column:
+    """Hashes of each ``n`` neighbouring words; none if there are fewer.
 
     ``words`` must be a stored column: it is read once per word.
     """
-    n = SHINGLE_WORDS
-    full = F.transform(F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0))),
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0))),
                        lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, n)]))
-    return F.when(F.size(words) >= n, full).when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(full)
+
+
+def _shingles_of(words: Column, length: Column, lengths: list[int]) -> Column:
+    """``shingles`` of as many words as ``length`` says, one of ``lengths``."""
+    return F.coalesce(*[F.when(length == n, shingles(words, n)) for n in lengths])
 
 
 def simhash(hashes: str) -> Column:
@@ -57,25 +61,41 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     with one item that start in the same stretch of its length are reported once, by the best.  Items and documents without
     words match nothing; equal items match alike.
     """
-    own = (items.select("item_id", words(F.col("text")).alias("w")).filter(F.size("w") > 0)
-           .select("item_id", F.size("w").alias("n_words"), shingles(F.col("w")).alias("item"))
-           .select("*", simhash("item").alias("item_print")).checkpoint())
+    # Items of fewer words than a shingle has are one shingle of their own length.
+    n = F.size("w")
+    own = (items.select("item_id", "text").distinct().select("item_id", words(F.col("text")).alias("w")).filter(n > 0)
+           .select("item_id", "w", n.alias("n_words"), F.least(n, F.lit(SHINGLE_WORDS)).alias("length"))
+           .select("item_id", "n_words", "length", _shingles_of(F.col("w"), F.col("length"), list(range(1, SHINGLE_WORDS + 1))).alias("item"))
+           .select("*", simhash("item").alias("item_print"), F.monotonically_increasing_id().alias("item_row")).checkpoint())
     total = own.agg(F.coalesce(F.sum(F.size("item")), F.lit(0))).first()[0]
+    lengths = sorted(r.length for r in own.select("length").distinct().collect()) or [SHINGLE_WORDS]
     small = (lambda df: F.broadcast(df)) if total <= MAX_BROADCAST_SHINGLES else (lambda df: df)
 
-    # Windows that would line up an item's shingle with the same shingle in a document.
-    places = own.select("n_words", F.size("item").alias("n"), F.posexplode("item").alias("at", "shingle")).distinct()
+    # A window with enough of an item's shingles has one of any few that are more than it may
+    # lack; the item's rarest ones give the fewest documents to look at.
+    enough = F.ceil(F.size("item") * F.lit(MIN_SIMILARITY) - 1e-9).cast("int")
+    each = own.select("item_row", "length", (F.size("item") - enough + 1).alias("few"), F.explode("item").alias("shingle"))
+    rare = (each.join(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")), "shingle")
+            .groupBy("item_row", "length", "few").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
+            .select("item_row", F.explode(F.slice("all", F.lit(1), F.col("few"))["shingle"]).alias("shingle")).distinct().checkpoint())
     parts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    windows = (parts.select("row", words(F.col("text")).alias("w"))
-               .select("row", F.posexplode(shingles(F.col("w"))).alias("position", "shingle"))
-               .join(small(places), "shingle")
-               .select("row", "n_words", "n", F.greatest(F.col("position") - F.col("at"), F.lit(0)).alias("first_word"))
-               .distinct())
-    measured = (parts.join(windows.groupBy("row").agg(F.collect_set(F.struct("first_word", "n_words", "n")).alias("windows")), "row")
-                .select("row", "doc_id", "windows", words(F.col("text")).alias("w"))
-                .select("row", "doc_id", "windows", shingles(F.col("w")).alias("all"))
-                .select("row", "doc_id", "all", F.explode("windows").alias("at"))
-                .select("row", "doc_id", "at.*", F.slice("all", F.col("at.first_word") + 1, F.col("at.n")).alias("window"))
+    likely = (parts.select("row", words(F.col("text")).alias("w"))
+              .select("row", F.explode(F.concat(*[shingles(F.col("w"), k) for k in lengths])).alias("shingle"))
+              .join(small(rare), "shingle").select("row", "item_row").distinct())
+
+    # Places of the item's shingles; windows that hold enough of them begin in the stretches
+    # that each such group of places allows.
+    places = F.filter(F.transform("all", lambda h, i: F.when(F.array_contains("item", h), i)), lambda i: i.isNotNull())
+    last = lambda i: F.get("places", i + F.col("enough") - 1)
+    starts = F.array_distinct(F.flatten(F.transform("places", lambda at, i: F.when(
+        last(i) - at < F.col("n"), F.sequence(F.greatest(last(i) - F.col("n") + 1, F.lit(0)), at)).otherwise(F.array().cast("array<int>")))))
+    measured = (parts.join(likely, "row").join(small(own), "item_row")
+                .select("row", "doc_id", "n_words", "length", "item", enough.alias("enough"), F.size("item").alias("n"), words(F.col("text")).alias("w"))
+                .select("row", "doc_id", "n_words", "item", "enough", "n", _shingles_of(F.col("w"), F.col("length"), lengths).alias("all"))
+                .select("row", "doc_id", "n_words", "enough", "n", "all", places.alias("places"))
+                .select("row", "doc_id", "n_words", "n", F.explode(F.transform(starts, lambda at: F.struct(
+                    at.alias("first_word"), F.slice("all", at + 1, F.col("n")).alias("window")))).alias("at"))
+                .select("row", "doc_id", "n_words", "at.*").dropDuplicates(["row", "first_word", "n_words"])
                 .select("*", simhash("window").alias("print")).checkpoint())
 
     flips = F.array(*[F.lit(x) for x in (0, *(1 << k for k in range(8)))])

@@ -211,6 +211,21 @@ def test_benchmark_items_are_found(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(rows, bench).collect()} == {3, 4, 5, 6}
 
 
+def test_benchmark_items_are_found_in_another_order(spark):
+    rng = random.Random(5)
+    item = [f"{w}{i}" for i, w in enumerate(made_up(rng, 60).split())]
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id int, text string")
+    rows = docs(spark, [" ".join([made_up(rng, 80), *item[30:], *item[:30], made_up(rng, 80)]), made_up(rng, 200)])
+    found = decontamination.find_items(rows, bench).collect()
+    assert [(r.doc_id, r.first_word) for r in found] == [(0, 80)] and 0.8 <= found[0].similarity < 1
+
+
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    bench = spark.createDataFrame([(0, "Paris"), (1, "the red fox jumps")], "item_id int, text string")
+    rows = docs(spark, ["we went to Paris in May of that year", "then the red fox jumps over it", "the red fox sleeps", "Paris"])
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_items(rows, bench).collect()} == {(0, 0), (1, 1), (3, 0)}
+
+
 def test_secrets_are_found_and_blanked(spark):
     rng = random.Random(6)
     # Made-up credentials, of no real account.
