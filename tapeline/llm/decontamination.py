@@ -119,5 +119,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold an item; rows without a ``doc_id`` stay."""
-    return docs.join(find_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that hold an item, told apart by id and text together."""
+    row = F.xxhash64("doc_id", "text")
+    found = find_items(docs.select(row.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(found, "_row", "left_anti").select(docs.columns)

@@ -173,6 +173,8 @@ def judge(docs: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, all columns unchanged.
 
-    Rows without a ``doc_id`` can't be told apart and stay.
+    Rows are told apart by id and text together, with language and source, which the rules use.
     """
-    return docs.join(judge(docs).filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64("doc_id", "text", "lang", "source")
+    rejected = judge(docs.withColumn("doc_id", row)).filter("not kept").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(rejected, "_row", "left_anti").select(docs.columns)

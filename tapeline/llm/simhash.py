@@ -137,11 +137,14 @@ def simhash_groups(docs: DataFrame, words: int = 4, long_list: int = LONG_LIST)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4) -> DataFrame:
-    """One document of each group: the one with the smallest ``doc_id``.
+    """One row of each group: the one with the smallest ``doc_id``, one without an id only if
+    no other has one.
 
-    Rows without a ``doc_id`` can't be told apart and are kept.  Of rows that repeat a
-    ``doc_id`` all are kept or none.
+    Rows are told apart by id and text together; of rows that share both one is kept.
     """
-    groups = simhash_groups(docs, words)
-    dropped = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("row"))
+    groups = simhash_groups(docs.select(place.alias("doc_id"), "text"), words)
+    dropped = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id.row").alias("_row")).distinct()
+    return (docs.withColumn("_row", row).join(dropped, "_row", "left_anti")
+            .dropDuplicates(["_row"]).select(docs.columns))

@@ -226,6 +226,18 @@ def test_short_benchmark_items_are_found_inside_documents(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_items(rows, bench).collect()} == {(0, 0), (1, 1), (3, 0)}
 
 
+def test_filters_tell_rows_apart_without_ids(spark):
+    rng = random.Random(9)
+    item, good, other = made_up(rng, 30), made_up(rng, 90), made_up(rng, 90)
+    bench = spark.createDataFrame([(0, item)], "item_id int, text string")
+    rows = spark.createDataFrame([(None, item), (None, good), (None, good), (7, other), (7, other), (7, item)],
+                                 "doc_id long, text string").selectExpr("*", "'en' lang", "'s' source")
+    left = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    assert left(decontamination.drop_contaminated(rows, bench)) == sorted([(0, good)] * 2 + [(7, other)] * 2)
+    assert left(quality.keep_good(rows)) == sorted([(0, good)] * 2 + [(7, other)] * 2)
+    assert left(simhash.drop_near_duplicates(rows)) == sorted([(0, good), (7, other), (7, item)])
+
+
 def test_secrets_are_found_and_blanked(spark):
     rng = random.Random(6)
     # Made-up credentials, of no real account.
