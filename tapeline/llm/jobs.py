@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm import (
-    decontamination, licences, packing, quality, repeated_lines, repeated_windows, secrets, simhash, token_files, tokens,
-    toxicity,
+    decontamination, exact_copies, licences, packing, quality, repeated_lines, repeated_windows, secrets, simhash,
+    token_files, tokens, toxicity, vector_codes,
 )
 from tapeline.session import scratch_folder
 
@@ -50,6 +50,24 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def group_exact_copies(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """Every document's digest and which of its exact copies stays.
+
+    ``index`` is the folder of the digest index, a new one by default; later loads that name it
+    keep only texts that it lacks.
+    """
+    seen = exact_copies.DigestIndex(spark, index or scratch_folder(spark, "digest-index"))
+    return exact_copies.group_copies(table(spark, root, "documents"), seen).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a four-byte code, with what the code loses."""
+    codes, books = vector_codes.compress_vectors(table(spark, root, "embeddings"))
+    return codes.select(F.col("id").alias("vec_id"), "code", "error", "label_error",
+                        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text statistics and whether the quality rules keep it."""
     return quality.judge(table(spark, root, "documents")).select(
