@@ -29,6 +29,10 @@ class IngestResult:
     post_rejects: DataFrame
     unreadable: DataFrame
 
+    def all_post_rejects(self) -> DataFrame:
+        """Poll rows that can't be read and posts that weren't added, with the reason."""
+        return self.post_rejects.unionByName(self.unreadable)
+
 
 def ingest_polls(polls: DataFrame, previews: DataFrame, author: DataFrame, post: DataFrame,
                  post_media: DataFrame,
@@ -51,4 +55,4 @@ def ingest_polls(polls: DataFrame, previews: DataFrame, author: DataFrame, post:
     media_added = loads.new_media(post_media, loads.media_rows(parsed), next_post)
     next_media = post_media.select("status_id", "media_url").unionByName(media_added)
     return IngestResult(next_author, next_post, next_media, changed_authors, added, media_added,
-                        author_rejects, post_rejects, post_ops.rejected_polls(cleaned))
+                        author_rejects.select("author_id", "reason"), post_rejects, post_ops.rejected_polls(cleaned))

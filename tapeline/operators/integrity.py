@@ -121,9 +121,3 @@ def integrity_report(tables: dict[str, DataFrame], refs: list[Reference] | None
     return (all_refs.join(reduce(DataFrame.unionByName, parts), "relation", "left")
             .select("relation", F.coalesce("child_rows", F.lit(0)).alias("child_rows"),
                     F.coalesce("orphans", F.lit(0)).alias("orphans")))
-
-
-def split_by_parent(child: DataFrame, parent: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``(rows whose parent exists, orphan rows)`` via semi and anti joins."""
-    p = parent.select(*keys).distinct()
-    return child.join(p, keys, "left_semi"), child.join(p, keys, "left_anti")

@@ -41,11 +41,16 @@ def tag_daily_counts(tagged: DataFrame) -> DataFrame:
 TAG_WORD = r"(?<![\p{L}\p{Nd}_])[$#][\p{L}\p{Nd}_]+"
 
 
+def tag_words(post: DataFrame) -> DataFrame:
+    """``(status_id, word)``: the different tag words of each post, in lower case."""
+    # Taken apart first: lower case splits some letters in two.
+    words = F.transform(F.regexp_extract_all("text", F.lit(TAG_WORD), F.lit(0)), F.lower)
+    return post.select("status_id", F.explode(F.array_distinct(words)).alias("word"))
+
+
 def mentioned_tags(post: DataFrame, tag: DataFrame) -> DataFrame:
     """``(status_id, tag_id)`` for every tag whose whole text a post mentions, in any case."""
-    words = post.select("status_id", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(TAG_WORD), F.lit(0)))).alias("word"))
-    return (words.join(tag.select("tag_id", F.lower("tag").alias("word")), "word")
+    return (tag_words(post).join(tag.select("tag_id", F.lower("tag").alias("word")), "word")
             .select(F.col("status_id").cast("string").alias("status_id"), "tag_id").distinct())
 
 

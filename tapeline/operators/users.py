@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.functions.bodies import whole_json
 from tapeline.functions.keys import guid_key
 
 USER_ROUTE = "/api/v1/user"
@@ -43,24 +44,28 @@ def _is(v: Column, *kinds: str) -> Column:
     return F.coalesce(_kind(v).isin(*kinds), F.lit(False))
 
 
+def _with_bodies(requests: DataFrame, path: str) -> DataFrame:
+    """The write requests of a route with their JSON ``body``."""
+    # A key may repeat; its last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return (requests.filter((F.col("path") == path) & (F.col("method") == "POST"))
+            .select("seq", "ts", whole_json(F.col("body")).alias("body")))
+
+
 def parse_user_requests(api_request: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(changes, rejects)`` of profile write requests.
 
-    A body is valid when it is a JSON object whose ``guid`` is a non-null
+    A body is valid when it is one JSON object, with nothing behind it, whose ``guid`` is a non-null
     string.  ``changes``: ``seq, ts, valid, guid, device_token,
     push_setting`` (guid trimmed of trailing spaces and lower-cased; the
     three fields NULL when invalid).  ``rejects``: ``seq, reason``.
     """
-    rows = api_request.filter((F.col("path") == USER_ROUTE) & (F.col("method") == "POST"))
-    body = F.try_parse_json(F.col("body"))
-    guid = _field(body, "$.guid")
-    parsed = rows.select(
-        "seq", "ts",
-        body.alias("_b"),
-        F.when(body.isNull(), F.lit("malformed"))
-        .when(~_is(body, "OBJECT"), F.lit("not_an_object"))
-        .when(~_is(guid, "STRING"), F.lit("guid_missing")).alias("reason"))
-    b = F.col("_b")
+    b = F.col("body")
+    parsed = _with_bodies(api_request, USER_ROUTE).select(
+        "seq", "ts", "body",
+        F.when(b.isNull(), F.lit("malformed"))
+        .when(~_is(b, "OBJECT"), F.lit("not_an_object"))
+        .when(~_is(_field(b, "$.guid"), "STRING"), F.lit("guid_missing")).alias("reason"))
     valid = F.col("reason").isNull()
     changes = parsed.select(
         "seq", "ts", valid.alias("valid"),
@@ -83,14 +88,14 @@ def _active_flag(a: Column) -> Column:
 def parse_favorite_requests(api_request: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(items, rejects)`` of favorite-list requests.
 
-    Valid: a JSON object with ``user_profile.guid`` a non-null string and
+    Valid: one JSON object, with nothing behind it, with ``user_profile.guid`` a non-null string and
     ``favorite_list`` an array whose every element has an integer
     ``author_id`` and a recognised ``active``.  ``items``: ``seq, ts, valid,
     guid, item, author_id, active``, one row per element; an invalid
     request or an empty list gives one row with NULL item fields.
     """
-    rows = api_request.filter((F.col("path") == FAVORITE_ROUTE) & (F.col("method") == "POST"))
-    body = F.try_parse_json(F.col("body"))
+    rows = _with_bodies(api_request, FAVORITE_ROUTE)
+    body = F.col("body")
     profile = _field(body, "$.user_profile")
     guid = _field(body, "$.user_profile.guid")
     listed = _field(body, "$.favorite_list")

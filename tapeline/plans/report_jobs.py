@@ -119,8 +119,8 @@ SELECT status_id, tag_id FROM post_tag
 UNION ALL
 SELECT * FROM (
   SELECT DISTINCT CAST(p.status_id AS VARCHAR) AS status_id, t.tag_id
-  FROM (SELECT status_id, unnest(regexp_extract_all(
-          lower(text), '(?:^|[^\p{L}\p{Nd}_])([$#][\p{L}\p{Nd}_]+)', 1)) AS word FROM post) p
+  FROM (SELECT status_id, lower(unnest(regexp_extract_all(
+          text, '(?:^|[^\p{L}\p{Nd}_])([$#][\p{L}\p{Nd}_]+)', 1))) AS word FROM post) p
   JOIN tag t ON lower(t.tag) = p.word) m
 WHERE NOT EXISTS (SELECT 1 FROM post_tag s WHERE s.status_id = m.status_id AND s.tag_id = m.tag_id)
 """

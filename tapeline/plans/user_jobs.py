@@ -11,9 +11,10 @@ from tapeline.operators import request_log
 from tapeline.operators import users as user_ops
 from tapeline.plans.feed_jobs import batch_pages
 from tapeline.session import scratch_folder, shared_dir
+from tapeline.sources.batches import BatchedTables
 from tapeline.sources.outputs import save_outputs
 from tapeline.sources.tables import read_table
-from tapeline.sources.versions import Versions
+from tapeline.streaming import user_stream
 
 # Authors every new user follows, as configured for this deployment.
 DEFAULT_FOLLOWS = [28410337, 31775902, 94551780, 105338921, 117802466, 1290004771203551233]
@@ -81,15 +82,15 @@ def _replay_favorites(tables: dict[str, DataFrame], regs: DataFrame) -> tuple[Da
     return (applied.select("guid", "author_id", "active", "seq", "item"), invalid.unionByName(rejects))
 
 
-def _replay(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The outputs of ``apply_user_changes``, and the favorite changes with default seeds."""
+def _replay(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The outputs of ``apply_user_changes``."""
     done = _replay_profiles(tables)
     applied, rejects = _replay_favorites(tables, done.registrations)
     seeds, _ = user_ops.seed_default_favorites(done.registrations, tables["author"], DEFAULT_FOLLOWS)
     changes = applied.unionByName(seeds.withColumn("item", F.lit(-1)))
     return {"user_profile": done.user_profile,
             "user_favorite": user_ops.merge_favorites(tables["user_favorite"], changes),
-            "actions": done.actions, "rejects": done.rejects.unionByName(rejects)}, changes
+            "actions": done.actions, "rejects": done.rejects.unionByName(rejects)}
 
 
 def upsert_user_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -128,33 +129,33 @@ def apply_user_changes(spark: SparkSession, root: str, out: str | None = None) -
 
     Writes the next ``user_profile`` and ``user_favorite``, the ``actions`` and all ``rejects``.
     """
-    outputs, _ = _replay(_tables(spark, root))
-    return save_outputs(spark, "user-changes", out, **outputs)["user_favorite"]
+    return save_outputs(spark, "user-changes", out, **_replay(_tables(spark, root)))["user_favorite"]
+
+
+REPORT_SCHEMAS = user_stream.STATE_SCHEMAS | {
+    "report": "day date, registrations bigint, logins bigint, follows bigint, unfollows bigint, rejected bigint",
+    "applied": "last_seq bigint",
+}
 
 
 def user_change_report(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Commit the logged changes to the user tables and count them per day.
+    """Add the logged changes to the user tables and count them per day.
 
-    ``state`` is the folder of the committed tables (a new one by default), which start as
-    those in ``root``.  Every run takes only requests after the last one committed, so
-    another run over the same log reports and changes nothing.  Each version also holds
-    the ``rejects`` with reasons and its ``report``.
+    ``state`` is the folder of what earlier runs added (a new one by default) to the tables in
+    ``root``; ``user_stream.final_tables`` gives the tables as they stand.  Every run takes only
+    requests after the last one applied, so another run over the same log reports and
+    changes nothing.  Each run's ``rejects``, with reasons, and ``report`` are kept there too.
     """
-    versions = Versions(spark, state or scratch_folder(spark, "user-state"))
+    stored = BatchedTables(spark, state or scratch_folder(spark, "user-state"), REPORT_SCHEMAS, user_stream.STATE_KEYS)
+    run = stored.next_batch("applied")  # written last: a run that stopped before it is repeated
     tables = _tables(spark, root)
-    for name in ("user_profile", "user_favorite"):
-        tables[name] = versions.table(name, tables[name])
-    if versions.applied_seq is not None:
-        tables["api_request"] = tables["api_request"].filter(F.col("seq") > versions.applied_seq)
-    outputs, changes = _replay(tables)
-    report = user_ops.daily_changes(tables["api_request"], outputs["actions"],
-                                    user_ops.follow_changes(tables["user_favorite"], changes), outputs["rejects"])
-    folder = versions.new_folder()
-    saved = save_outputs(spark, "user-state", folder, **outputs, report=report.select(
-        "day", "registrations", "logins", "follows", "unfollows", "rejected"))
-    last = tables["api_request"].agg(F.max("seq")).first()[0]
-    versions.commit(folder, versions.applied_seq if last is None else last)
-    return saved["report"]
+    last = stored.rows("applied").agg(F.max("last_seq")).first()[0]
+    requests = tables["api_request"] if last is None else tables["api_request"].filter(F.col("seq") > last)
+    done = user_stream.apply_requests(stored, user_stream.keyed(tables), tables["author"], DEFAULT_FOLLOWS, requests, run)
+    report = user_ops.daily_changes(requests, done["actions"], done["follows"], done["rejects"])
+    stored.save(run, **{name: done[name] for name in user_stream.STATE_SCHEMAS}, report=report)
+    stored.save(run, applied=requests.agg(F.max("seq").alias("last_seq")).filter("last_seq IS NOT NULL"))
+    return stored.rows("report").filter(F.col("batch") == run).drop("batch")
 
 
 def author_follower_counts(spark: SparkSession, root: str) -> DataFrame:

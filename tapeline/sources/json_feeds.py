@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline import schemas
+from tapeline.functions.bodies import whole_json
 
 
 def read_json_feed(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
@@ -18,7 +19,9 @@ def read_json_feed(spark: SparkSession, path: str, name: str) -> tuple[DataFrame
     schema = T.StructType([*schemas.TABLES[name].fields, T.StructField("_damaged", T.StringType())])
     parsed = spark.read.text(path).select("value", F.from_json(
         "value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_damaged"}).alias("r"))
-    whole = F.col("r").isNotNull() & F.col("r._damaged").isNull()
+    # The reader itself doesn't mind text behind an object.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.col("r").isNotNull() & F.col("r._damaged").isNull() & whole_json(F.col("value")).isNotNull()
     return (parsed.filter(whole).select("r.*").drop("_damaged"),
             parsed.filter(~whole).select(F.col("value").alias("record")))
 

@@ -1,14 +1,17 @@
 """The user-state job on the request log read as a stream.
 
 Each micro-batch validates its requests, applies registrations and logins
-against the profiles committed so far, seeds default follows for new users,
-applies favorite lists, and appends the changed profile and favorite rows.
+against the profiles written so far, seeds default follows for new users,
+applies favorite lists, and adds the changed profile and favorite rows, and the
+requests it rejects with the reason.
 Each user's requests must arrive in ``seq`` order; rows are never dropped
 for lateness.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -16,12 +19,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tapeline import schemas
 from tapeline.functions.keys import guid_key
 from tapeline.operators import users as user_ops
-from tapeline.streaming.state import PartedState
+from tapeline.sources.batches import BatchedTables
 
 STATE_SCHEMAS = {
     "user_profile": "guid string, push_setting int, device_token string, created_time timestamp, "
                     "login_time timestamp, k string",
     "user_favorite": "user_guid string, author_id bigint, active int, k string",
+    "rejects": "seq bigint, reason string",
 }
 STATE_KEYS = {"user_profile": ["k"], "user_favorite": ["k", "author_id"]}
 
@@ -46,37 +50,54 @@ def keyed_favorites(df: DataFrame) -> DataFrame:
     return df.withColumn("k", guid_key("user_guid"))
 
 
-def user_batch(state: PartedState, base: dict[str, DataFrame], author: DataFrame,
+def keyed(base: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {"user_profile": keyed_profiles(base["user_profile"]), "user_favorite": keyed_favorites(base["user_favorite"])}
+
+
+def user_batch(state: BatchedTables, base: dict[str, DataFrame], author: DataFrame,
                default_ids: list[int]):
     """The ``foreachBatch`` function: one micro-batch of requests into the state."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        req = batch.drop("chunk").checkpoint()
-        changes, _ = user_ops.parse_user_requests(req)
-        items, _ = user_ops.parse_favorite_requests(req)
-        # Stored rows are read only for the users this batch touches.
-        users = (changes.select(F.col("guid").alias("k"))
-                 .unionByName(items.select(F.col("guid").alias("k"))).filter(F.col("k").isNotNull()))
-        profiles = state.table("user_profile", base["user_profile"], before=batch_id,
-                               only=users)
-        favorites = state.table("user_favorite", base["user_favorite"], before=batch_id,
-                                only=users)
-        next_profiles, actions, _ = user_ops.upsert_user_profiles(profiles.drop("k"), changes)
-        regs = user_ops.registrations(actions)
-        changed_users = changes.filter(F.col("valid")).select(F.col("guid").alias("k")).distinct()
-        profile_part = (keyed_profiles(next_profiles)
-                        .join(changed_users, "k", "left_semi").checkpoint())
-        seeds, _ = user_ops.seed_default_favorites(regs, author, default_ids)
-        applied, _ = user_ops.applicable_favorites(items, profiles.drop("k"), regs, author)
-        fav_changes = (applied.select("guid", "author_id", "active", "seq", "item")
-                       .unionByName(seeds.select("guid", "author_id", "active", "seq",
-                                                 F.lit(-1).alias("item"))))
-        touched = fav_changes.select(F.col("guid").alias("k"), "author_id").distinct()
-        current = favorites.join(touched, ["k", "author_id"], "left_semi").drop("k")
-        fav_part = keyed_favorites(user_ops.merge_favorites(current, fav_changes))
-        state.write(batch_id, {"user_profile": profile_part, "user_favorite": fav_part})
+        changes = apply_requests(state, base, author, default_ids, batch.drop("chunk"), batch_id)
+        state.save(batch_id, **{name: changes[name] for name in STATE_SCHEMAS})
     return run
 
 
+def apply_requests(state: BatchedTables, base: dict[str, DataFrame], author: DataFrame, default_ids: list[int],
+                   requests: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    """What a batch of requests adds to the tables that earlier batches left.
+
+    ``user_profile`` and ``user_favorite`` have the changed rows, ``rejects`` the requests that changed
+    nothing, with the reason, ``actions`` the registrations and logins, and ``follows`` the
+    follows that started or ended (see ``follow_changes``).
+    """
+    req = requests.checkpoint()
+    changes, invalid = user_ops.parse_user_requests(req)
+    items, invalid_lists = user_ops.parse_favorite_requests(req)
+    changes, items = changes.checkpoint(), items.checkpoint()
+    # Stored rows are read only for the users this batch touches.
+    users = (changes.select(F.col("guid").alias("k"))
+             .unionByName(items.select(F.col("guid").alias("k"))).filter(F.col("k").isNotNull()))
+    profiles = state.table("user_profile", base["user_profile"], before=batch_id, only=users).drop("k")
+    favorites = state.table("user_favorite", base["user_favorite"], before=batch_id, only=users)
+    next_profiles, actions, refused = user_ops.upsert_user_profiles(profiles, changes)
+    actions = actions.checkpoint()
+    regs = user_ops.registrations(actions)
+    changed_users = changes.filter(F.col("valid")).select(F.col("guid").alias("k")).distinct()
+    profile_part = keyed_profiles(next_profiles).join(changed_users, "k", "left_semi").checkpoint()
+    seeds, _ = user_ops.seed_default_favorites(regs, author, default_ids)
+    applied, not_applied = user_ops.applicable_favorites(items, profiles, regs, author)
+    fav_changes = (applied.select("guid", "author_id", "active", "seq", "item")
+                   .unionByName(seeds.select("guid", "author_id", "active", "seq",
+                                             F.lit(-1).alias("item")))).checkpoint()
+    touched = fav_changes.select(F.col("guid").alias("k"), "author_id").distinct()
+    current = favorites.join(touched, ["k", "author_id"], "left_semi").drop("k")
+    return {"user_profile": profile_part,
+            "user_favorite": keyed_favorites(user_ops.merge_favorites(current, fav_changes)),
+            "rejects": reduce(DataFrame.unionByName, [invalid, refused, invalid_lists, not_applied]),
+            "actions": actions, "follows": user_ops.follow_changes(current, fav_changes)}
+
+
 def run_user_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                     base: dict[str, DataFrame], author: DataFrame, default_ids: list[int],
                     files_per_batch: int | None = None) -> None:
@@ -86,22 +107,17 @@ def run_user_stream(spark: SparkSession, landing: str, state_root: str, checkpoi
     is; ``files_per_batch`` splits it, which keeps the order only if each file holds a
     later range than the one before.
     """
-    state = PartedState(spark, state_root, STATE_SCHEMAS, STATE_KEYS)
-    state.create()
-    keyed = {"user_profile": keyed_profiles(base["user_profile"]),
-             "user_favorite": keyed_favorites(base["user_favorite"])}
+    state = BatchedTables(spark, state_root, STATE_SCHEMAS, STATE_KEYS)
     source = spark.readStream.schema(landed_schema())
     if files_per_batch:
         source = source.option("maxFilesPerTrigger", files_per_batch)
     stream = source.parquet(landing)
-    query = (stream.writeStream.foreachBatch(user_batch(state, keyed, author, default_ids))
+    query = (stream.writeStream.foreachBatch(user_batch(state, keyed(base), author, default_ids))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def final_tables(spark: SparkSession, state_root: str, base: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    state = PartedState(spark, state_root, STATE_SCHEMAS, STATE_KEYS)
-    profiles = state.table("user_profile", keyed_profiles(base["user_profile"]))
-    favorites = state.table("user_favorite", keyed_favorites(base["user_favorite"]))
-    return {"user_profile": profiles.drop("k"), "user_favorite": favorites.drop("k")}
+    state = BatchedTables(spark, state_root, STATE_SCHEMAS, STATE_KEYS)
+    return {name: state.table(name, rows).drop("k") for name, rows in keyed(base).items()}

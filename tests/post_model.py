@@ -1,11 +1,9 @@
-"""Expected text, links and times of polled posts, one row at a time."""
+"""Expected text and times of polled posts, one row at a time."""
 
 from __future__ import annotations
 
 import html
-import re
 from datetime import datetime
-from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 
@@ -24,42 +22,7 @@ def parse_time(text):
     return t
 
 
-def expand(text, urls):
-    if text is None:
-        return None
-    for u in urls or []:
-        text = text.replace(u["url"], unquote(u["expanded_url"]))
-    return text
-
-
-def eligible(link):
-    return "twitter.com" not in link and not link.endswith((".pdf", ".jpg", ".mp4"))
-
-
-def last_eligible(urls):
-    found = None
-    for u in urls or []:
-        d = unquote(u["expanded_url"])
-        if eligible(d):
-            found = d
-    return found
-
-
 def clean(row: dict) -> dict:
-    q = row["quoted_status"]
-    rt = row["retweeted_status"]
-    raw_text = rt["full_text"] if rt is not None else row["full_text"]
-    raw_quote = q["full_text"] if q is not None else None
-    t_un = html.unescape(raw_text) if raw_text is not None else None
-    q_un = html.unescape(raw_quote) if raw_quote is not None else None
-    t_x = expand(t_un, row["urls"])
-    q_x = expand(expand(q_un, q["urls"]), q["urls"]) if q is not None else None
-    link_1 = last_eligible(row["urls"]) or (last_eligible(q["urls"]) if q else None)
-    link_2 = (last_eligible(q["urls"]) or link_1) if q is not None else None
-    url = row["urls"][0]["expanded_url"] if row["urls"] else None
-    return {
-        "raw_text": raw_text, "raw_quote": raw_quote, "text_unescaped": t_un,
-        "quote_unescaped": q_un, "text_expanded": t_x, "quote_expanded": q_x,
-        "link_1": link_1, "link_2": link_2,
-        "url": url, "created": parse_time(row["created_at"]),
-    }
+    quote, original = row["quoted_status"], row["retweeted_status"] or row
+    decoded = [text and html.unescape(text) for text in (original["full_text"], quote and quote["full_text"])]
+    return {"text_unescaped": decoded[0], "quote_unescaped": decoded[1], "created": parse_time(row["created_at"])}

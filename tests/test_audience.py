@@ -53,7 +53,7 @@ def test_tagging_twice_adds_nothing(spark, mid_root):
 def test_tag_words(spark):
     from tapeline.operators.tags import mentioned_tags
     # Texts made up for the test.
-    post = spark.createDataFrame([(1, "$abc, up"), (2, "($ABC) $ABC"), (3, "$ABCD US$ABC"), (4, None)],
+    post = spark.createDataFrame([(1, "$abc, up"), (2, "($ABC) $ABC"), (3, "$ABCD US$ABC"), (4, None), (5, "$AİRX")],
                                  "status_id bigint, text string")
-    tag = spark.createDataFrame([(7, "$ABC"), (8, "$abc")], "tag_id int, tag string")
+    tag = spark.createDataFrame([(7, "$ABC"), (8, "$abc"), (9, "$AI")], "tag_id int, tag string")
     assert sorted(map(tuple, mentioned_tags(post, tag).collect())) == [("1", 7), ("1", 8), ("2", 7), ("2", 8)]

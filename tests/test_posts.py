@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.operators import previews
+from tapeline.operators.posts import clean_polls
 from tapeline.plans import post_jobs as jobs
+from tapeline.schemas import RAW_STATUS
 
 from tests.conftest import assert_same, data_root
 from tests import post_model as model
@@ -50,10 +52,33 @@ def test_text_steps(spark, case):
     mid_root, model_rows = case
     _compare(jobs.unescape_post_text(spark, mid_root),
              [_key(r) + (m["text_unescaped"], m["quote_unescaped"]) for r, m in model_rows])
-    _compare(jobs.expand_post_links(spark, mid_root),
-             [_key(r) + (m["text_expanded"], m["quote_expanded"]) for r, m in model_rows])
-    _compare(jobs.pick_external_link(spark, mid_root),
-             [_key(r) + (m["link_1"], m["link_2"]) for r, m in model_rows])
+
+
+# Made-up posts: text and links, the quote's text and links, and by hand what becomes of them: both texts with
+# their links written out, and the pages that may give a preview.
+LINKED = [
+    ("no link", [], None, None, "no link", None, None, None),
+    ("see s/1", [("s/1", "https://a.example/caf%C3%A9?x=1+2")], None, None,
+     "see https://a.example/café?x=1+2", None, "https://a.example/café?x=1+2", None),
+    ("s/1 and s/2", [("s/1", "https://a.example/1"), ("s/2", "https://twitter.com/u/2")], "q s/3", [("s/3", "https://b.example/100%")],
+     "https://a.example/1 and https://twitter.com/u/2", "q https://b.example/100%", "https://a.example/1", "https://b.example/100%"),
+    ("s/1", [("s/1", "https://a.example/report.pdf")], "q", [("s/3", "https://b.example/a.PDF")],
+     "https://a.example/report.pdf", "q", "https://b.example/a.PDF", "https://b.example/a.PDF"),
+    ("twice s/1 s/1", [("s/1", "https://a.example/1"), ("s/9", "https://a.example/clip.mp4?t=3")], "q", [],
+     "twice https://a.example/1 https://a.example/1", "q", "https://a.example/clip.mp4?t=3", "https://a.example/clip.mp4?t=3"),
+    # The first short link begins like the second and is written into it, too.
+    ("s/1 s/12", [("s/1", "https://a.example"), ("s/12", "https://b.example/x.jpg")], None, None,
+     "https://a.example https://a.example2", None, "https://a.example", None),
+]
+
+
+def test_links_are_written_out_and_picked(spark):
+    rows = []
+    for n, (text, urls, quote_text, quote_urls, *_) in enumerate(LINKED):
+        quote = None if quote_text is None else (None, quote_text, quote_urls, None)
+        rows.append((1, n, n, "", text, None, urls, None, quote, None))
+    got = clean_polls(spark.createDataFrame(rows, RAW_STATUS)).orderBy("pos").collect()
+    assert [(r.text_expanded, r.quote_expanded, r.link_1, r.link_2) for r in got] == [tuple(want) for *_, a, b, c, d in LINKED for want in [(a, b, c, d)]]
 
 
 # Made-up pages; their previews are written out by hand.

@@ -61,7 +61,7 @@ def test_repartitioning_changes_nothing(spark, mid_root):
 
 def test_streams_equal_batch(spark):
     root = data_root("sf0.001")
-    got = stream_jobs.stream_user_changes(spark, root)
+    got = stream_jobs.stream_user_changes(spark, root)  # stops and starts again after each range
     want = user_jobs.apply_user_changes(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     polls = scan_timeline(spark, table_path(root, "raw_status"))

@@ -1,32 +1,27 @@
-"""Stored state that batches add to: merged runs, replays, and batch ingest on top of it."""
+"""Tables that batches add to: replays, folding, and batch ingest on top of them."""
 
 from tapeline.plans.ingest_jobs import ingest_timeline_polls
 from tapeline.session import scratch_folder
-from tapeline.streaming.state import PartedState, blocks
+from tapeline.sources.batches import BatchedTables
+from tapeline.streaming.ingest_stream import STATE_KEYS, STATE_SCHEMAS
 
 
-def test_few_runs_cover_all_batches():
-    for n in (0, 1, 9, 10, 11, 99, 100, 2345):
-        cover = blocks(n)
-        assert [b for first, size in cover for b in range(first, first + size)] == list(range(n))
-        assert all(first % size == 0 for first, size in cover) and len(cover) <= 9 * max(1, len(str(n)))
-    assert blocks(123) == [(0, 100), (100, 10), (110, 10), (120, 1), (121, 1), (122, 1)]
-
-
-def test_state_keeps_latest_rows_and_replays(spark):
-    state = PartedState(spark, scratch_folder(spark, "test-state"), {"t": "id bigint, v bigint", "log": "v bigint"},
-                        {"t": ["id"]})
-    state.create()
+def test_batches_keep_latest_rows_and_replay(spark, tmp_path):
+    state = BatchedTables(spark, scratch_folder(spark, "test-state"), {"t": "id bigint, v bigint", "log": "v bigint"}, {"t": ["id"]})
     base = spark.createDataFrame([(0, -1), (50, -1)], "id bigint, v bigint")
     log = spark.createDataFrame([], "v bigint")
-    assert state.next_batch() == 0 and state.table("log", log).count() == 0
-    for n in [*range(10), 9, 10]:  # batch 9, which merges the first ten, runs twice
-        state.write(n, {"t": spark.createDataFrame([(n % 3, n)], "id bigint, v bigint").coalesce(1),
-                        "log": spark.createDataFrame([(n,)], "v bigint").coalesce(1)})
-    assert state.next_batch() == 11
-    assert sorted(map(tuple, state.table("t", base).collect())) == [(0, 9), (1, 10), (2, 8), (50, -1)]
-    assert sorted(map(tuple, state.table("t", base, before=9).collect())) == [(0, 6), (1, 7), (2, 8), (50, -1)]
-    assert sorted(r.v for r in state.table("log", log).collect()) == list(range(11))
+    assert state.next_batch("t") == 0 and state.table("log", log).count() == 0
+    for n in (0, 1, 2, 3, 3, 4):  # batch 3 runs twice
+        state.save(n, t=spark.createDataFrame([(n % 3, n)], "id bigint, v bigint"), log=spark.createDataFrame([(n,)], "v bigint"))
+    assert state.next_batch("t") == 5
+    latest = [(0, 3), (1, 4), (2, 2), (50, -1)]
+    assert sorted(map(tuple, state.table("t", base).collect())) == latest
+    assert sorted(map(tuple, state.table("t", base, before=3).collect())) == [(0, 0), (1, 1), (2, 2), (50, -1)]
+    assert [tuple(r) for r in state.table("t", base, only=base.select("id").filter("id = 50")).collect()] == [(50, -1)]
+    assert sorted(r.v for r in state.table("log", log).collect()) == list(range(5))
+    folded = state.fold({"t": base, "log": log}, str(tmp_path / "folded"))
+    afresh = BatchedTables(spark, scratch_folder(spark, "test-state"), state.schemas, state.keys)
+    assert sorted(map(tuple, afresh.table("t", folded["t"]).collect())) == latest
 
 
 def test_second_ingest_adds_nothing(spark, small_root):
@@ -38,3 +33,6 @@ def test_second_ingest_adds_nothing(spark, small_root):
         assert first[name].rows_after == first[name].rows_before + first[name].rows_written
     for name, r in again.items():
         assert (r.rows_before, r.rows_written, r.rows_after) == (first[name].rows_after, 0, first[name].rows_after)
+    stored = BatchedTables(spark, folder, STATE_SCHEMAS, STATE_KEYS)
+    reasons = {(r.batch, r.reason) for r in stored.rows("post_rejects").collect()}
+    assert {(0, "bad_time"), (1, "already_stored")} <= reasons

@@ -112,28 +112,72 @@ def test_author_lookup_by_id(spark, mid_root):
     assert author_lookup(author).count() == author.count()
 
 
-def test_change_report_commits_once(spark, mid_root, tmp_path):
+def test_change_report_applies_once(spark, mid_root, tmp_path):
     from pyspark.sql import functions as F
 
     from tapeline.sources.tables import read_table
-    from tapeline.sources.versions import Versions
+    from tapeline.streaming import user_stream
     state = str(tmp_path / "state")
     report = jobs.user_change_report(spark, mid_root, state)
-    stored = read_table(spark, mid_root, "user_favorite")
-    first = Versions(spark, state)
+    base = {name: read_table(spark, mid_root, name) for name in ("user_profile", "user_favorite")}
     profiles, favorites, _ = user_model.replay(mid_root, jobs.DEFAULT_FOLLOWS, with_seeds=True)
-    _same(first.table("user_profile", read_table(spark, mid_root, "user_profile")), profiles)
-    _same(first.table("user_favorite", stored), favorites)
     total = report.agg(*(F.sum(c).alias(c) for c in report.columns[1:])).first()
-    active = first.table("user_favorite", stored).filter("active = 1").count()
-    assert total.follows - total.unfollows == active - stored.filter("active = 1").count()
-    assert total.registrations == len(profiles) - read_table(spark, mid_root, "user_profile").count()
-
-    assert jobs.user_change_report(spark, mid_root, state).count() == 0
-    second = Versions(spark, state)
-    assert second.last.version == 2
-    _same(second.table("user_profile", read_table(spark, mid_root, "user_profile")), profiles)
-    _same(second.table("user_favorite", stored), favorites)
+    assert total.registrations == len(profiles) - base["user_profile"].count()
+    assert total.follows - total.unfollows == sum(f[2] for f in favorites) - base["user_favorite"].filter("active = 1").count()
+    for again in (False, True):
+        if again:
+            assert jobs.user_change_report(spark, mid_root, state).count() == 0
+        stored = user_stream.final_tables(spark, state, base)
+        _same(stored["user_profile"], profiles)
+        _same(stored["user_favorite"], favorites)
+
+
+def test_change_report_by_hand(spark, tmp_path):
+    """Made-up requests of two days; the report and the rejects are written out by hand."""
+    from datetime import date, datetime
+
+    from tapeline.schemas import TABLES
+    from tapeline.sources.batches import BatchedTables
+    day = lambda d, h: datetime(2026, 12, d, h)
+    user = lambda guid, push: f'{{"guid": "{guid}", "push_setting": {push}}}'
+    follow = lambda guid, *items: '{"user_profile": {"guid": "%s"}, "favorite_list": [%s]}' % (
+        guid, ", ".join(f'{{"author_id": {a}, "active": {x}}}' for a, x in items))
+    default = jobs.DEFAULT_FOLLOWS[0]
+    requests = [
+        (1, day(1, 9), "user", user("new", 1)),                         # registers and follows the default author
+        (2, day(1, 10), "user", user("OLD ", 0)),                       # logs in
+        (3, day(1, 11), "favorite", follow("old", (7, 1), (8, 1))),     # follows 7; followed 8 already
+        (4, day(1, 12), "favorite", follow("nobody", (7, 1))),          # unknown user
+        (5, day(1, 13), "user", user("old", 1) + " }"),                 # text behind the object
+        (6, day(2, 9), "favorite", follow("new", (default, 0), (7, 0))),  # ends one follow
+        (7, day(2, 10), "favorite", follow("old", (99, 1))),            # unknown author
+        (8, day(2, 11), "favorite", follow("old")),                     # changes nothing, but isn't rejected
+        (9, day(2, 12), "user", user("old", "null")),                   # no push setting
+        (10, day(2, 13), "user", '{"guid": "x", "guid": "old", "push_setting": 1}')]  # the last value of a key counts
+    rows = {
+        "api_request": [(s, t, "POST", f"/api/v1/{route}", None, None, None, body, "ip", None) for s, t, route, body in requests],
+        "author": [(a, "@a", "a", None, "", "") for a in (default, 7, 8)],
+        "user_profile": [("old", 1, None, day(1, 0), day(1, 0))], "user_favorite": [("old", 8, 1)]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, TABLES[name]).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    got = {tuple(r) for r in jobs.user_change_report(spark, f"{tmp_path}/in", f"{tmp_path}/state").collect()}
+    assert got == {(date(2026, 12, 1), 1, 1, 2, 0, 2), (date(2026, 12, 2), 0, 1, 0, 1, 2)}
+    rejects = BatchedTables(spark, f"{tmp_path}/state", jobs.REPORT_SCHEMAS).rows("rejects").collect()
+    assert {(r.seq, r.reason) for r in rejects} == {(4, "unknown_user"), (5, "malformed"), (7, "unknown_author"), (9, "push_setting_null")}
+
+
+def test_bodies_are_one_json_value(spark):
+    from tapeline.operators.users import parse_user_requests
+    # Bodies made up for the test.
+    bodies = {'{"guid": "a"}': None, ' {"guid": "a"}\n': None, '{"guid": 1, "guid": "a"}': None, '{"guid": "a"} xyz': "malformed",
+              '{"guid": "a"}}': "malformed", '{"guid": "a"}, {"guid": "b"}': "malformed", '{"guid": "a"}] [': "malformed",
+              "": "malformed", None: "malformed", "null": "not_an_object", '["a"]': "not_an_object", '{"guid": null}': "guid_missing"}
+    rows = spark.createDataFrame([(i, None, "POST", "/api/v1/user", b) for i, b in enumerate(bodies)],
+                                 "seq long, ts timestamp, method string, path string, body string")
+    changes, rejects = parse_user_requests(rows)
+    reasons = {r.seq: r.reason for r in rejects.collect()}
+    assert [reasons.get(i) for i in range(len(bodies))] == list(bodies.values())
+    assert {r.seq: r.guid for r in changes.filter("valid").collect()} == {0: "a", 1: "a", 2: "a"}
 
 
 def test_null_and_missing_guids_differ(spark):
