@@ -81,6 +81,9 @@ def remove_repeated_units(docs: DataFrame, kind: str = "line", rank: str = "doc_
     place = F.struct("rank", "doc_id", "row", "start")
     first = (all_units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
              .filter("n > 1").drop("n"))
+    # Saved, so that the join reads plain shuffles, of which Spark can split that of a very common unit.
+    first.write.parquet(f"{folder}/repeated")
+    first = spark.read.schema(first.schema).parquet(f"{folder}/repeated")
     removed = (all_units.join(first, "digest").filter(~place.eqNullSafe(F.col("first")))
                .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")))
 

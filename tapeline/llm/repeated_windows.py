@@ -189,7 +189,7 @@ def repeated_runs(texts: DataFrame, packed: DataFrame) -> DataFrame:
               .groupBy("window").agg(F.sum("n").alias("n"), F.min("place").alias("place")).filter("n = 1")
               .groupBy(F.shiftleft(F.shiftright("place", 8), 8).alias("text"))
               .agg(F.collect_list(F.col("place").bitwiseAND(255)).alias("single")))
-    return runs.withColumn("text", text).join(single, "text", "left").select("row", "first", "last", "anchor", "single")
+    return runs.withColumn("text", text).join(saved(single, "single-windows"), "text", "left").select("row", "first", "last", "anchor", "single")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

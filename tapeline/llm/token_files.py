@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline.functions.shipping import ship_by_value
-from tapeline.llm.tokens import Encoder, read_vocabulary
+from tapeline.llm.tokens import send_vocabulary, worker_encoder
 
 ship_by_value(__name__)
 
@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """
     spark = docs.sparkSession
     folder = as_uri(folder)
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer))
+    vocabulary = send_vocabulary(spark, tokenizer)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                     store, where = fs.FileSystem.from_uri(folder)
                     store.create_dir(where, recursive=True)
                     name, first = f"{uuid.uuid4().hex}.arrows", doc_id
-                    encoder = Encoder(vocabulary.value)
+                    encoder = worker_encoder(vocabulary)
                     n_ids = max(end_id + 1, encoder.tokenizer.get_vocab_size())
                     writer = TokenFileWriter(f"{folder}/{name}", n_ids, length)
                 writer.add(doc_id, encoder.ids(text.as_py() or "") + end)

@@ -1,7 +1,7 @@
 """Token ids of whole documents, computed with a ``tokenizers`` vocabulary inside Spark tasks.
 
 Most running text repeats its words, so each worker keeps the ids of the pieces it has
-already encoded.  A piece is a word with the white space before it.  Neither the byte-level
+already encoded, also from one task to the next.  A piece is a word with the white space before it.  Neither the byte-level
 nor the word-end vocabularies join tokens across such a boundary, so the ids of a text are
 the ids of its pieces, one after the other.
 """
@@ -14,23 +14,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tapeline.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-# Pieces a worker remembers before it starts over; bounds its memory.
-REMEMBERED = 500_000
+# Pieces a worker gathers before it forgets those that it has met only before the last as many; bounds
+# its memory.
+REMEMBERED = 400_000
 # Token bytes gathered before a batch of rows goes back to Spark.
 BATCH_BYTES = 4_000_000
 
-# A word up to a space, full stop or comma; otherwise everything up to the next white space.
 # Python counts four control characters as white space that Unicode, and vocabularies, don't.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-PIECE = re.compile(rf"{_SPACE}?[^\W\d_]+(?={_SPACE}|[.,])|{_SPACE}*{_OTHER}+|{_SPACE}+")
-PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Where a text may be cut: behind a Latin word, unless a mark may follow that joins its last letter; behind
+# any other word only before white space, a full stop or comma; else before the next white space.
+# In lower case, U+0130 ends in a mark that joins the punctuation behind it.
+PIECE = re.compile(rf"\n(?=[{_LATIN}])| ?[{_LATIN}]++(?![^\0-\x7f])|{_SPACE}?[^\W\d_\u0130]+(?={_SPACE}|[.,])|{_SPACE}*{_OTHER}+|{_SPACE}+")
+PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
 
 
 def byte_letters() -> list[str]:
@@ -55,9 +60,12 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # A text with the name of a special token is left to the library as a whole.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.letters = dict(enumerate(byte_letters()))
+        self.space = self.letters[ord(" ")]
         # What the vocabulary's own rules make of a word shows how to look up plain words.
         probe = " Ab"
         if self.tokenizer.normalizer:
@@ -72,7 +80,9 @@ class Encoder:
             others = []
             for piece in pieces:
                 if PLAIN_WORD.fullmatch(piece):
-                    word = self.plain(piece).encode().decode("latin-1").translate(self.letters)
+                    word = self.plain(piece)
+                    # Letters and all else that stands for itself need no look at their bytes.
+                    word = word.replace(" ", self.space) if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
                     self.known[piece] = to_bytes([t.id for t in self.tokenizer.model.tokenize(word)])
                 else:
                     others.append(piece)
@@ -82,19 +92,34 @@ class Encoder:
                 self.known[piece] = to_bytes(code.ids)
 
     def ids(self, text: str) -> bytes:
+        if any(name in text for name in self.special):
+            return to_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         pieces = PIECE.findall(text)
         new = set(pieces).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
+            self.known, self.older = {}, self.known
             new = set(pieces)
-        self._encode(list(new))
+        self.known.update({piece: self.older[piece] for piece in new if piece in self.older})
+        self._encode([piece for piece in new if piece not in self.known])
         return b"".join(map(self.known.__getitem__, pieces))
 
 
-def read_vocabulary(path: str) -> str:
-    """The tokenizer file's content; it goes to the tasks, which need no copy of the file."""
+def send_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+    """Send the tokenizer file to the tasks, which need no copy of it; see ``worker_encoder``."""
     with open(path, encoding="utf-8") as file:
-        return file.read()
+        return spark.sparkContext.broadcast({"vocabulary": file.read()})
+
+
+def worker_encoder(sent: Broadcast) -> Encoder:
+    """The encoder of this Python process.
+
+    A worker keeps what was sent to it between tasks, and so the encoder put beside it, with all
+    pieces that it knows.
+    """
+    kept = sent.value
+    if "encoder" not in kept:
+        kept["encoder"] = Encoder(kept["vocabulary"])
+    return kept["encoder"]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -106,12 +131,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     ``start`` counts the document's tokens before the piece, ``ids`` holds little-endian
     unsigned 32-bit integers.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+    vocabulary = send_vocabulary(docs.sparkSession, tokenizer)
     end = np.array([end_id], dtype="<u4").tobytes()
     id_type = docs.schema["doc_id"].dataType
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder = worker_encoder(vocabulary)
         width = 4 * capacity
         for batch in batches:
             rows, size = [], 0

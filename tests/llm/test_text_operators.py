@@ -37,7 +37,8 @@ def texts():
     near = base[0].split()
     near[150] = "changed"
     return [*base, base[0], base[0], " ".join(near), made_up(rng, 40) + "\n" + base[1] + " " + made_up(rng, 40),
-            None, "", " \n\t ", "é" * 500, "é" * 450, "The. The.\nThe. The.\nThe. The.", made_up(rng, 6000), "naïve ½ 12 it's  ok"]
+            None, "", " \n\t ", "é" * 500, "é" * 450, "The. The.\nThe. The.\nThe. The.", made_up(rng, 6000), "naïve ½ 12 it's  ok",
+            "a <|endoftext|> b", "x<|endoftext|>.", "ALİ, VELİ. İ", "İstanbul İ"]
 
 
 def test_packing_fills_sequences_without_gaps(spark):
@@ -81,6 +82,26 @@ def test_token_pieces_match_the_library(spark, texts, name):
         assert np.frombuffer(got[i], "<u4").tolist() == want
 
 
+def test_workers_keep_their_encoder(spark):
+    """Later tasks of a Python process find the pieces that earlier ones have encoded."""
+    import os
+
+    import pyarrow as pa
+
+    sent = tokens.send_vocabulary(spark, jobs.tokenizer_file("byte_bpe_50k.json"))
+
+    def encode(batches):
+        encoder = tokens.worker_encoder(sent)
+        known = len(encoder.known)
+        encoder.ids("some plain words")
+        for batch in batches:
+            yield pa.record_batch({"process": pa.array([os.getpid()] * len(batch)), "known": pa.array([known] * len(batch))})
+
+    tasks = spark.range(0, 64, 1, 64).mapInArrow(encode, "process long, known long").collect()
+    fresh = [r.process for r in tasks if not r.known]
+    assert len(tasks) == 64 and len(fresh) == len(set(fresh)) < 64
+
+
 def test_token_files_round_trip(spark, texts):
     from tokenizers import Tokenizer
 
