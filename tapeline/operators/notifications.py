@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.operators.skew import hot_keys, salted_join
+from tapeline.session import shared_dir
+
 MESSAGE_LENGTH = 100
 
 
@@ -31,6 +34,7 @@ def missed_posts(user_profile: DataFrame, user_favorite: DataFrame, author: Data
     per day, per minute of the login's day, and per time in the login's minute.  The newest
     missed post is the latest one of some followed author.
     """
+    shared_dir(post.sparkSession)
     reachable = (user_profile.filter((F.col("push_setting") == 1) & (F.col("device_token") != ""))
                  .select("guid", "login_time"))
     known = author.select("author_id", "screen_name")
@@ -55,11 +59,14 @@ def missed_posts(user_profile: DataFrame, user_favorite: DataFrame, author: Data
         .select("author_id", F.struct("newest_first", "author_id", "status_id",
                                       F.substring(text, 1, MESSAGE_LENGTH).alias("message")).alias("latest"),
                 F.col("created_at").alias("latest_time")))
-    counted = (follows.join(latest, "author_id").filter("latest_time > login_time")
+    # Most users follow the same few authors.
+    follows = follows.checkpoint()
+    hot = hot_keys(follows, "author_id").checkpoint()
+    counted = (salted_join(follows, latest, "author_id", "guid", hot=hot).filter("latest_time > login_time")
                .withColumn("missed", F.lit(0).cast("long")))
     for span, part in ((ever, day), (day, minute), (minute, F.col)):
         lists = _counts_within(times, span("created_at"), part("created_at"))
-        counted = (counted.withColumn("span", span("login_time")).join(lists, ["author_id", "span"], "left")
+        counted = (salted_join(counted.withColumn("span", span("login_time")), lists, ["author_id", "span"], "guid", how="left", hot=hot)
                    .withColumn("missed", F.col("missed") + _later(part("login_time"))).drop("span", "parts"))
     return (counted.groupBy("guid").agg(F.sum("missed").alias("missed_posts"), F.min("latest").alias("latest"))
             .select("guid", "missed_posts", "latest.status_id", "latest.message"))

@@ -185,6 +185,11 @@ def resolve_media(cleaned: DataFrame) -> DataFrame:
         .when(quote_link, "quote_link_preview").otherwise("none"))
 
 
+def readable_polls(cleaned: DataFrame) -> DataFrame:
+    """Cleaned poll rows whose time and media can be read and that no content rule drops."""
+    return cleaned.filter(~F.col("time_rejected") & ~F.col("own_rejected") & F.col("drop_rule").isNull())
+
+
 def normalize_statuses(cleaned: DataFrame, previews: DataFrame) -> DataFrame:
     """Parsed posts: one row per kept poll row, cleaned and media-resolved.
 
@@ -192,9 +197,7 @@ def normalize_statuses(cleaned: DataFrame, previews: DataFrame) -> DataFrame:
     content rule drops are left out; previews are looked up only for the
     rows that remain.
     """
-    kept = cleaned.filter(~F.col("time_rejected") & ~F.col("own_rejected")
-                          & F.col("drop_rule").isNull())
-    resolved = resolve_media(join_link_previews(kept, previews))
+    resolved = resolve_media(join_link_previews(readable_polls(cleaned), previews))
     return resolved.select(
         "batch_id", "pos", "status_id", "author_id", "quote_author_id",
         F.col("created_ts").alias("created_at"), "unixtime",

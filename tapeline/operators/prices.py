@@ -111,6 +111,22 @@ def point_labels(indexed: DataFrame, summary: DataFrame) -> DataFrame:
     return j.select(*indexed.columns, label.alias("point_label"))
 
 
+def filled_series(bars: DataFrame) -> DataFrame:
+    """``symbol, begins_at, close, filled``: a close for every symbol at every market time from its first bar on.
+
+    Market times are those of any symbol's bar.  Where a symbol has no bar its last close is carried
+    forward and ``filled`` is true.
+    """
+    times = (bars.groupBy(F.to_date("begins_at").alias("day")).agg(F.sort_array(F.collect_set("begins_at")).alias("times")))
+    end = bars.agg(F.to_date(F.max("begins_at")).alias("end")).first().end
+    first = bars.groupBy("symbol").agg(F.min("begins_at").alias("first"))
+    grid = (first.withColumn("day", F.explode(F.sequence(F.to_date("first"), F.lit(end)))).join(times, "day")
+            .select("symbol", F.explode(F.filter("times", lambda t: t >= F.col("first"))).alias("begins_at")))
+    carried = F.last("close", ignorenulls=True).over(_series())
+    return (grid.join(bars.select("symbol", "begins_at", "close"), ["symbol", "begins_at"], "left")
+            .select("symbol", "begins_at", carried.alias("close"), F.col("close").isNull().alias("filled")))
+
+
 def half_steps(indexed: DataFrame) -> DataFrame:
     return indexed.withColumn("half_step", half_step(F.col("close")))
 

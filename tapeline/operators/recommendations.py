@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.operators.chains import chain_ends
 from tapeline.operators.skew import salted_join
 from tapeline.session import shared_dir
 
 SUGGESTIONS = 10
+FOLLOWS_PER_TASK = 1000
 DAMPING = 0.85
 # A round's share in an author's total at which the rounds end.  Later rounds add less
 # than 0.85 / 0.15 times as much, which keeps results within 0.1%.
@@ -22,7 +24,9 @@ def similar_authors(follows: DataFrame) -> DataFrame:
     Similarity is the users following both, divided by those following at least one.
     """
     followers = follows.groupBy("author_id").agg(F.count(F.lit(1)).alias("followers"))
-    both = (follows.join(follows.select("guid", F.col("author_id").alias("other_id")), "guid")
+    # A user who follows very many gives a pair for every two of them: such users' pairs are dealt to several tasks.
+    both = (salted_join(follows, follows.select("guid", F.col("author_id").alias("other_id")), "guid", "author_id",
+                        rows_per_task=FOLLOWS_PER_TASK)
             .filter("author_id < other_id").groupBy("author_id", "other_id").agg(F.count(F.lit(1)).alias("both")))
     either_way = both.unionByName(both.select(F.col("other_id").alias("author_id"),
                                               F.col("author_id").alias("other_id"), "both"))
@@ -32,6 +36,39 @@ def similar_authors(follows: DataFrame) -> DataFrame:
                     .alias("similarity"), "followers"))
 
 
+def _listed(user_profile: DataFrame, user_favorite: DataFrame) -> DataFrame:
+    return (user_favorite.select(F.col("user_guid").alias("guid"), "author_id", "active")
+            .join(user_profile.select("guid").distinct(), "guid", "left_semi"))
+
+
+def known_follows(user_profile: DataFrame, user_favorite: DataFrame, author: DataFrame) -> DataFrame:
+    """``guid, author_id``: whom each known user follows, of the known authors."""
+    return (_listed(user_profile, user_favorite).filter("active = 1").select("guid", "author_id").distinct()
+            .join(author.select("author_id"), "author_id", "left_semi").select("guid", "author_id"))
+
+
+def author_communities(user_profile: DataFrame, user_favorite: DataFrame, author: DataFrame) -> DataFrame:
+    """``author_id, group_id, members``: groups of authors whose followers overlap.
+
+    Every author belongs with the one most similar to it, the smallest id of equally similar ones.  ``group_id`` is
+    the group's smallest author; authors who share no follower with another are alone.
+
+    Similarity never falls on the way from an author to the most similar one and on from there.  So
+    every way ends in two authors who are each other's, and those name the group.
+    """
+    shared_dir(author.sparkSession)
+    similar = similar_authors(known_follows(user_profile, user_favorite, author).checkpoint())
+    nearest = (similar.groupBy("author_id").agg(F.min(F.struct((-F.col("similarity")).alias("rank"), "other_id")).alias("best"))
+               .select(F.col("author_id").alias("node"), F.col("best.other_id").alias("next")).checkpoint())
+    back = nearest.select(F.col("node").alias("next"), F.col("next").alias("back"))
+    links = nearest.join(back, "next").filter((F.col("back") != F.col("node")) | (F.col("node") > F.col("next")))
+    ends = chain_ends(links.select("node", "next"))
+    named = (author.select("author_id").distinct().join(ends.withColumnRenamed("node", "author_id"), "author_id", "left")
+             .select("author_id", F.coalesce("last", "author_id").alias("end")))
+    groups = named.groupBy("end").agg(F.min("author_id").alias("group_id"), F.count(F.lit(1)).alias("members"))
+    return salted_join(named, groups, "end", "author_id").select("author_id", "group_id", "members")
+
+
 def recommend_authors(user_profile: DataFrame, user_favorite: DataFrame, author: DataFrame,
                       limit: int = SUGGESTIONS) -> DataFrame:
     """``guid, rank, author_id, score``: up to ``limit`` authors each user has no favorite row for.
@@ -43,10 +80,8 @@ def recommend_authors(user_profile: DataFrame, user_favorite: DataFrame, author:
     each followed author's list hold every suggestion; the rest of the lists isn't joined.
     """
     shared_dir(author.sparkSession)
-    listed = (user_favorite.select(F.col("user_guid").alias("guid"), "author_id", "active")
-              .join(user_profile.select("guid").distinct(), "guid", "left_semi"))
-    follows = (listed.filter("active = 1").select("guid", "author_id").distinct()
-               .join(author.select("author_id"), "author_id", "left_semi").select("guid", "author_id").checkpoint())
+    listed = _listed(user_profile, user_favorite)
+    follows = known_follows(user_profile, user_favorite, author).checkpoint()
     skipped = listed.groupBy("guid").agg(F.collect_set("author_id").alias("skipped"))
     most = skipped.agg(F.coalesce(F.max(F.size("skipped")), F.lit(0))).first()[0]
 

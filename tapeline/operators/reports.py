@@ -34,6 +34,28 @@ def approx_daily_active_users(api_request: DataFrame, rsd: float = 0.01) -> Data
                  .alias("active_users")))
 
 
+# Sketches of 2^14 registers: estimates are within 1% as a rule.
+SKETCH_SIZE = 14
+
+
+def daily_readers(api_request: DataFrame) -> DataFrame:
+    """``day, readers``: a sketch of the distinct feed readers of each UTC day with any.
+
+    Sketches have a fixed size and can be merged, so they answer for any days later on.
+    """
+    feed = api_request.filter((F.col("path") == FEED_ROUTE) & F.col("userguid").isNotNull())
+    return (feed.groupBy(F.to_date("ts").alias("day"))
+            .agg(F.hll_sketch_agg(guid_key("userguid"), SKETCH_SIZE).alias("readers")))
+
+
+def readers_between(daily: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``ranges`` (``first_day, last_day``, both included) with the estimated distinct ``readers``, from the
+    sketches of ``daily_readers`` alone.  Ranges without a reader are left out."""
+    days = ranges.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    return (days.join(daily, "day").groupBy("first_day", "last_day")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("readers")).cast("double").alias("readers")))
+
+
 def author_fanout(author: DataFrame, post: DataFrame, user_favorite: DataFrame) -> DataFrame:
     """Per author: active followers, active days, mean and peak posts per active
     day, and the feed rows a day of posting fans out to (followers x mean posts).

@@ -38,21 +38,23 @@ def spread_nulls(key: Column, *row: str) -> Column:
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str | list[str], spread: str,
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Inner join of ``big`` and ``small`` on ``key`` (one or more columns) with hot keys split.
+                rows_per_task: int = ROWS_PER_TASK, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
+    """Inner or left join of ``big`` and ``small`` on ``key`` (one or more columns) with hot keys split.
 
     ``spread`` is a column of ``big`` whose hash picks the salt (a column
     with many values per key, such as a user id).
+    ``hot`` is what ``hot_keys`` found for some of the key columns, for joins that share it.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    hot = F.broadcast(hot_keys(big, keys, rows_per_task))
-    big_s = (big.join(hot, keys, "left")
+    hot = F.broadcast(hot_keys(big, keys, rows_per_task) if hot is None else hot)
+    hot_on = [c for c in hot.columns if c != "_salts"]
+    big_s = (big.join(hot, hot_on, "left")
              .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                          .otherwise(F.pmod(F.hash(F.col(spread)), F.col("_salts"))))
              .drop("_salts"))
-    small_s = (small.join(hot, keys, "left")
+    small_s = (small.join(hot, hot_on, "left")
                .withColumn("_salt", F.explode(
                    F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
                    .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
                .drop("_salts"))
-    return big_s.join(small_s, keys + ["_salt"]).drop("_salt")
+    return big_s.join(small_s, keys + ["_salt"], how).drop("_salt")

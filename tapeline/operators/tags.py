@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.integrity import decimal_id
@@ -37,6 +37,40 @@ def tag_daily_counts(tagged: DataFrame) -> DataFrame:
             .agg(F.countDistinct("status_id").alias("posts")))
 
 
+# Weights halve in a day.  In a stretch this long an hour's weight falls by a factor of 2^100, so that the
+# hours before the last stretch weigh nothing.
+HALF_LIFE_HOURS, STRETCH_HOURS = 24, 2400
+TRENDING_SCORE = 3
+
+
+def tag_trends(tagged: DataFrame) -> DataFrame:
+    """``tag_id, hour, posts, usual, score, trending`` for every hour in which a tag was used.
+
+    ``usual`` is the mean number of posts in the hours before, since the tag's first, in which recent
+    hours weigh more.  ``score`` tells by how much ``posts`` is above it; a tag is trending above
+    ``TRENDING_SCORE``.  All of it is null or false in a tag's first hour.
+
+    Hours without posts count as 0 without having a row: each hour's weight is a power of two counted from the
+    start of its stretch, so the sum over earlier hours is a running sum.
+    """
+    hours = (tagged.groupBy("tag_id", F.date_trunc("hour", "created_at").alias("hour"))
+             .agg(F.countDistinct("status_id").alias("posts")))
+    number = F.floor(F.unix_seconds("hour") / 3600)
+    age = lambda hours_: F.pow(F.lit(2.0), hours_ / HALF_LIFE_HOURS)
+    tag = Window.partitionBy("tag_id")
+    rows = (hours.withColumn("n", number).withColumn("stretch", F.floor(F.col("n") / STRETCH_HOURS))
+            .withColumn("inside", F.col("n") % STRETCH_HOURS).withColumn("weighted", F.col("posts") * age(F.col("inside"))))
+    same = F.sum("weighted").over(Window.partitionBy("tag_id", "stretch").orderBy("n").rowsBetween(Window.unboundedPreceding, -1))
+    last = F.sum("weighted").over(tag.orderBy("stretch").rangeBetween(-1, -1))
+    total = (F.coalesce(same, F.lit(0.0)) + F.coalesce(last, F.lit(0.0)) / age(F.lit(STRETCH_HOURS))) / age(F.col("inside"))
+    k, fall = F.col("n") - F.min("n").over(tag), 0.5 ** (1 / HALF_LIFE_HOURS)
+    weights = fall * (1 - 1 / age(k)) / (1 - fall)  # of the k hours before
+    usual = F.when(k > 0, total / weights)
+    score = (F.col("posts") - F.col("usual")) / F.sqrt(F.col("usual") + 1)
+    return (rows.withColumn("usual", usual).withColumn("score", score)
+            .select("tag_id", "hour", "posts", "usual", "score", F.coalesce(F.col("score") > TRENDING_SCORE, F.lit(False)).alias("trending")))
+
+
 # '$' or '#' and the letters, digits and '_' behind it, none of which stands before it.
 TAG_WORD = r"(?<![\p{L}\p{Nd}_])[$#][\p{L}\p{Nd}_]+"
 

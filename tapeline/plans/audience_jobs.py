@@ -76,3 +76,22 @@ UNION ALL
 SELECT 'user', guid, CAST(json_object(
     'device_token', device_token, 'guid', guid, 'push_setting', push_setting) AS VARCHAR) FROM user_profile
 """
+
+
+def author_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of authors whose followers overlap, to be offered to new users as a whole."""
+    return recommendations.author_communities(*tables(spark, root, "user_profile", "user_favorite", "author"))
+
+
+AUTHOR_COMMUNITIES_SQL = """
+WITH RECURSIVE f AS (SELECT DISTINCT user_guid AS guid, author_id FROM user_favorite WHERE active = 1
+           AND user_guid IN (SELECT guid FROM user_profile) AND author_id IN (SELECT author_id FROM author)),
+n AS (SELECT author_id, count(*) AS followers FROM f GROUP BY author_id),
+s AS (SELECT x.author_id AS a, y.author_id AS b, count(*) AS n_both
+      FROM f x JOIN f y ON x.guid = y.guid AND x.author_id <> y.author_id GROUP BY ALL),
+nearest AS (SELECT a, arg_min(b, (-n_both / (na.followers + nb.followers - n_both), b)) AS b
+            FROM s JOIN n na ON na.author_id = a JOIN n nb ON nb.author_id = b GROUP BY a),
+links AS (SELECT a, b FROM nearest UNION SELECT b, a FROM nearest),
+reached(a, b) AS (SELECT author_id, author_id FROM author UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b)
+SELECT a AS author_id, min(b) AS group_id, count(*) AS members FROM reached GROUP BY a
+"""

@@ -9,6 +9,7 @@ from tapeline.functions.keys import epoch_ms_to_ts, guid_key
 from tapeline.operators import feed as feed_ops
 from tapeline.operators import pages as page_ops
 from tapeline.operators.paging import page_through
+from tapeline.operators.visits import visits
 from tapeline.plans.common import (
     BUSIEST_AUTHOR_SQL, BUSIEST_FOLLOWER_SQL, REPLAY_NOW_MS, SAMPLE_CURSOR_MS, USER_PAGE_CURSOR_MS,
     busiest_author, busiest_follower, tables,
@@ -253,3 +254,21 @@ SELECT CAST(k + 1 AS INTEGER) AS page, CAST(f.pos - s + 1 AS INTEGER) AS rank,
        f.status_id, f.created_at, f.author_id
 FROM starts JOIN f ON f.pos >= s AND f.pos < s + 100
 """
+
+
+def reading_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Readers' visits: when each began and ended, and how many pages and posts it took."""
+    req, post, author, fav = tables(spark, root, "api_request", "post", "author", "user_favorite")
+    reads = req.filter((F.col("path") == FEED_ROUTE) & (F.col("method") == "GET") & F.col("userguid").isNotNull())
+    counts = batch_pages(reads, post, author, fav).groupBy("seq").agg(F.count(F.lit(1)).alias("posts"))
+    return visits(reads.join(counts, "seq", "left").select(
+        guid_key("userguid").alias("guid"), "ts", F.coalesce("posts", F.lit(0)).alias("posts")))
+
+
+READING_SESSIONS_SQL = f"""
+WITH c AS ({FEED_RESULT_COUNTS_SQL}),
+r AS (SELECT lower(rtrim(userguid, ' ')) AS guid, ts, c.count AS posts FROM api_request JOIN c USING (seq) WHERE userguid IS NOT NULL),
+b AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 6 HOURS, false) AS begins FROM r WINDOW w AS (PARTITION BY guid ORDER BY ts)),
+v AS (SELECT *, sum(begins::INT) OVER (PARTITION BY guid ORDER BY ts) AS visit FROM b)
+SELECT guid, min(ts) AS started, max(ts) AS ended, count(*) AS pages, CAST(sum(posts) AS BIGINT) AS posts FROM v GROUP BY guid, visit
+"""

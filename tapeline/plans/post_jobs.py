@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.media import pick_video_variant as video_variant
+from tapeline.operators import links as link_ops
 from tapeline.operators import posts as post_ops
 from tapeline.operators import previews as preview_ops
 from tapeline.sources.tables import read_table, scan_timeline as scan_polls, scan_timeline_rows, table_path
@@ -194,7 +195,12 @@ def media_source_summary(spark: SparkSession, root: str) -> DataFrame:
     previews add and which accounts rely on them.
     """
     c = cleaned_polls(spark, root, include_reposts=False)
-    kept = c.filter(~F.col("time_rejected") & ~F.col("own_rejected") & F.col("drop_rule").isNull())
-    resolved = post_ops.resolve_media(preview_ops.join_link_previews(kept, page_previews(spark, root)))
+    resolved = post_ops.resolve_media(preview_ops.join_link_previews(post_ops.readable_polls(c), page_previews(spark, root)))
     return (resolved.groupBy("handle", "media_source")
             .agg(F.countDistinct("status_id").alias("posts")))
+
+
+def daily_top_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's ten pages that most accounts linked to, with preview image and users reached."""
+    return link_ops.daily_top_links(cleaned_polls(spark, root, include_reposts=False), page_previews(spark, root),
+                                    read_table(spark, root, "user_favorite"))

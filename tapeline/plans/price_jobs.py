@@ -142,3 +142,17 @@ SELECT symbol, CAST(begins_at AS DATE) AS day, CAST(count(*) AS INTEGER) AS bars
        min(close) AS low_close, max(close) AS high_close
 FROM {_BARS} GROUP BY symbol, CAST(begins_at AS DATE)
 """
+
+
+def price_series_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Every symbol's close at every market time, so that series line up and compare."""
+    return price_ops.filled_series(bars(spark, root))
+
+
+PRICE_SERIES_FILLED_SQL = f"""
+WITH b AS {_BARS},
+t AS (SELECT s.symbol, m.begins_at FROM (SELECT symbol, min(begins_at) AS first FROM b GROUP BY symbol) s
+      JOIN (SELECT DISTINCT begins_at FROM b) m ON m.begins_at >= s.first)
+SELECT t.symbol, t.begins_at, b.close, b.begins_at <> t.begins_at AS filled
+FROM t ASOF JOIN b ON b.symbol = t.symbol AND t.begins_at >= b.begins_at
+"""

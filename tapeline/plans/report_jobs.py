@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeline.operators import reports as report_ops
 from tapeline.operators import tags as tag_ops
@@ -124,3 +125,38 @@ SELECT * FROM (
   JOIN tag t ON lower(t.tag) = p.word) m
 WHERE NOT EXISTS (SELECT 1 FROM post_tag s WHERE s.status_id = m.status_id AND s.tag_id = m.tag_id)
 """
+
+
+def trending_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Every hour in which a tag was used, and whether that was far more than usual for it."""
+    return tag_ops.tag_trends(tagged(spark, root))
+
+
+TRENDING_TAGS_SQL = f"""
+WITH h AS (SELECT tag_id, date_trunc('hour', created_at) AS hour, count(DISTINCT status_id) AS posts FROM {_TAGGED} GROUP BY ALL),
+a AS (SELECT *, date_diff('hour', min(hour) OVER (PARTITION BY tag_id), hour) AS k FROM h),
+u AS (SELECT a.tag_id, a.hour, a.posts,
+             (SELECT sum(b.posts * pow(0.5, date_diff('hour', b.hour, a.hour) / 24)) FROM h b
+              WHERE b.tag_id = a.tag_id AND b.hour < a.hour)
+             / nullif(list_sum(list_transform(range(1, a.k + 1), lambda i: pow(0.5, i / 24))), 0) AS usual FROM a)
+SELECT *, (posts - usual) / sqrt(usual + 1) AS score, coalesce((posts - usual) / sqrt(usual + 1) > 3, false) AS trending FROM u
+"""
+
+
+def weekly_readers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Readers of each day and the six days before it, from stored daily summaries.
+
+    Writes the summaries as ``daily_readers``, one row per day.
+    """
+    daily = save_outputs(spark, "readers", out, daily_readers=report_ops.daily_readers(
+        read_table(spark, root, "api_request")))["daily_readers"]
+    weeks = daily.select(F.date_sub("day", 6).alias("first_day"), F.col("day").alias("last_day"))
+    return report_ops.readers_between(daily, weeks).select(F.col("last_day").alias("day"), "readers")
+
+
+EXACT_WEEKLY_READERS_SQL = """
+WITH r AS (SELECT DISTINCT CAST(ts AS DATE) AS day, lower(rtrim(userguid, ' ')) AS g FROM api_request
+           WHERE path = '/api/v1/status' AND userguid IS NOT NULL)
+SELECT d.day, CAST(count(DISTINCT r.g) AS DOUBLE) AS readers
+FROM (SELECT DISTINCT day FROM r) d JOIN r ON r.day BETWEEN d.day - 6 AND d.day GROUP BY d.day
+"""

@@ -9,7 +9,7 @@ from tapeline.operators.previews import extract_page_previews
 from tapeline.plans.user_jobs import DEFAULT_FOLLOWS
 from tapeline.session import scratch_folder
 from tapeline.sources.tables import read_table
-from tapeline.streaming import ingest_stream, user_stream
+from tapeline.streaming import ingest_stream, traffic_stream, user_stream
 
 
 def ranges(df: DataFrame, col: str, parts: int) -> list[tuple[int, int]]:
@@ -46,3 +46,13 @@ def stream_user_changes(spark: SparkSession, root: str) -> DataFrame:
         user_stream.run_user_stream(spark, f"{work}/landing", f"{work}/state", f"{work}/checkpoint",
                                     base, author, DEFAULT_FOLLOWS)
     return user_stream.final_tables(spark, f"{work}/state", base)["user_favorite"]
+
+
+def stream_route_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Count requests per route and window as they arrive, restarted after each range; the final counts."""
+    work = scratch_folder(spark, "stream-traffic")
+    req = read_table(spark, root, "api_request")
+    for k, part in enumerate(ranges(req, "seq", 4)):
+        user_stream.land_requests(req, f"{work}/landing", [part], k)
+        traffic_stream.run_traffic_stream(spark, f"{work}/landing", f"{work}/state", f"{work}/checkpoint")
+    return traffic_stream.traffic_so_far(spark, f"{work}/state")

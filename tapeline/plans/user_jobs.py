@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.keys import guid_key
 from tapeline.operators import request_log
 from tapeline.operators import users as user_ops
-from tapeline.plans.feed_jobs import batch_pages
+from tapeline.operators import visits
+from tapeline.plans.feed_jobs import FEED_ROUTE, batch_pages
 from tapeline.session import scratch_folder, shared_dir
 from tapeline.sources.batches import BatchedTables
 from tapeline.sources.outputs import save_outputs
@@ -158,6 +160,18 @@ def user_change_report(spark: SparkSession, root: str, state: str | None = None)
     return stored.rows("report").filter(F.col("batch") == run).drop("batch")
 
 
+def signup_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Of each day's new users, how many follow an author and then read their feed within a week."""
+    tables = _tables(spark, root)
+    regs = _replay_profiles(tables).registrations
+    applied, _ = _replay_favorites(tables, regs)
+    requests = tables["api_request"]
+    timed = lambda df: df.select("guid", "seq").distinct().join(requests.select("seq", "ts"), "seq")
+    reads = (requests.filter((F.col("path") == FEED_ROUTE) & (F.col("method") == "GET") & F.col("userguid").isNotNull())
+             .select(guid_key("userguid").alias("guid"), "seq", "ts"))
+    return visits.signup_funnel(timed(regs), timed(applied.filter("active = 1")), reads)
+
+
 def author_follower_counts(spark: SparkSession, root: str) -> DataFrame:
     """Users actively following each author; zero when none.
 
