@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline.functions.shipping import ship_by_value
+from tapeline.operators.chains import chain_ends
 from tapeline.session import scratch_folder, shared_dir
 
 ship_by_value(__name__)
@@ -208,20 +209,6 @@ def near_words(words: DataFrame, words_per_cell: int = WORDS_PER_CELL) -> DataFr
             .select("word", "n_near", "best.form", (-F.col("best.rank")).alias("form_n")))
 
 
-def last_forms(forms: DataFrame) -> DataFrame:
-    """``word, root``: where following ``form`` from each ``word`` ends.
-
-    Forms grow in frequency, so there are no circles.  Every step doubles the way covered.
-    """
-    roots = forms.select("word", F.col("form").alias("root")).checkpoint()
-    while True:
-        further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = roots.join(further, "root", "left").checkpoint()
-        roots = moved.select("word", F.coalesce("next", "root").alias("root"))
-        if moved.filter("next is not null").isEmpty():
-            return roots
-
-
 def group_variants(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT, ratio: int = RATIO,
                    words_per_cell: int = WORDS_PER_CELL) -> DataFrame:
     """``word, form, root, n, n_near, form_n`` for every word of ``docs`` with at least ``min_length``
@@ -241,6 +228,8 @@ def group_variants(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int
     found = words.join(near_words(words, words_per_cell), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(formed, F.col("form")).alias("form"),
         F.when(formed, F.col("form_n")).alias("form_n")).checkpoint()
-    roots = last_forms(found.filter("form is not null"))
+    # Forms grow in frequency, so no way leads in a circle.
+    forms = found.filter("form is not null").select(F.col("word").alias("node"), F.col("form").alias("next"))
+    roots = chain_ends(forms).select(F.col("node").alias("word"), F.col("last").alias("root"))
     return found.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
