@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.llm.rows import unused
+
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 MAX_BITS = 15
@@ -81,7 +83,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     parts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     likely = (parts.select("row", words(F.col("text")).alias("w"))
               .select("row", F.explode(F.concat(*[shingles(F.col("w"), k) for k in lengths])).alias("shingle"))
-              .join(small(rare), "shingle").select("row", "item_row").distinct())
+              .join(small(rare), "shingle").select("row", "item_row").distinct().checkpoint())
 
     # Places of the item's shingles; windows that hold enough of them begin in the stretches
     # that each such group of places allows.
@@ -99,11 +101,14 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                 .select("*", simhash("window").alias("print")).checkpoint())
 
     flips = F.array(*[F.lit(x) for x in (0, *(1 << k for k in range(8)))])
-    index = (own.select("item_id", "item", "item_print", F.posexplode(F.array(*_bytes(F.col("item_print")))).alias("byte", "value"))
-             .select("item_id", "item", "item_print", "byte", F.explode(flips).alias("flip"), "value")
+    index = (own.select("item_row", "item_id", "item", "item_print", F.posexplode(F.array(*_bytes(F.col("item_print")))).alias("byte", "value"))
+             .select("item_row", "item_id", "item", "item_print", "byte", F.explode(flips).alias("flip"), "value")
              .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip"))
-    near = (measured.select("*", F.posexplode(F.array(*_bytes(F.col("print")))).alias("byte", "value"))
-            .join(small(index), ["byte", "value"])
+    # A window can only match the items that its document has shingles of.
+    met = likely.join(small(own.select("item_row", "n_words")), "item_row")
+    near = (measured.join(met, ["row", "n_words"])
+            .select("*", F.posexplode(F.array(*_bytes(F.col("print")))).alias("byte", "value"))
+            .join(small(index), ["item_row", "byte", "value"])
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= MAX_BITS)
             .dropDuplicates(["row", "first_word", "n_words", "item_id"]))
 
@@ -119,7 +124,10 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold an item, told apart by id and text together."""
-    row = F.xxhash64("doc_id", "text")
-    found = find_items(docs.select(row.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", row).join(found, "_row", "left_anti").select(docs.columns)
+    """``docs`` without the rows that hold an item, told apart by id and text together.
+
+    Null and empty texts hold none; repeated rows go or stay together.
+    """
+    row, key = F.xxhash64("doc_id", "text"), unused(docs, "text_row")
+    found = find_items(docs.select(row.alias("doc_id"), "text"), items).select(F.col("doc_id").alias(key)).distinct()
+    return docs.withColumn(key, row).join(found, key, "left_anti").select(docs.columns)

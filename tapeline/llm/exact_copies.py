@@ -79,7 +79,10 @@ def group_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     digests.write.parquet(f"{folder}/digests")
     digests = spark.read.schema(digests.schema).parquet(f"{folder}/digests")
 
+    # Saved, so that copies are counted before they are dealt out by digest for the joins.
     groups = digests.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size"))
+    groups.write.parquet(f"{folder}/groups")
+    groups = spark.read.schema(groups.schema).parquet(f"{folder}/groups")
     new = groups.join(index.rows(), "digest", "left_anti")
     index.append(new.select("digest", F.col("last.doc_id").alias("holder")))
 

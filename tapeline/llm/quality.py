@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.llm.rows import unused
 from tapeline.session import shared_dir
 
 SYMBOLS = "#*$%&|<>"
@@ -61,9 +62,9 @@ FLOORS = {"word_length": 0.08, "symbols": 0.05, "repeated_lines": 0.5, "repeated
 CORE, CORE_SCALE = 0.75, 1.49
 # Squared distance beyond which one in a million rows of four normal variables lies.
 MAX_DISTANCE = 33.4
-# Rows an estimate needs.  Sources with fewer share one per language, languages with
-# fewer share one for the rest; a rest with fewer has none and loses no row.
-MIN_ROWS = 100
+# The estimate of a source is drawn towards that of its language, and that of a language towards
+# that of all texts, as if it held this many rows of it.
+DRAWN_ROWS = 100
 # Tables of estimates with more rows are joined by shuffling instead of broadcasting.
 MAX_BROADCAST_ROWS = 20_000
 STEPS = 4
@@ -83,8 +84,8 @@ def transformed() -> dict[str, Column]:
             "repeated_words": per_word("n_repeat_words")}
 
 
-def _with(rows: DataFrame, estimates: DataFrame, n_cells: int) -> DataFrame:
-    return rows.join(F.broadcast(estimates) if n_cells <= MAX_BROADCAST_ROWS else estimates, "cell")
+def _with(rows: DataFrame, estimates: DataFrame, n_cells: int, on: str | list[str] = "cell") -> DataFrame:
+    return rows.join(F.broadcast(estimates) if n_cells <= MAX_BROADCAST_ROWS else estimates, on)
 
 
 def _root(estimates: DataFrame, names: list[str]) -> DataFrame:
@@ -106,8 +107,8 @@ def _distance(names: list[str]) -> Column:
 
 
 def core_estimates(rows: DataFrame, names: list[str], n_cells: int) -> DataFrame:
-    """Centre and covariance factor per ``cell`` of the ``CORE`` share of its rows whose
-    covariance has the smallest determinant.
+    """Centre ``m_i`` and covariance ``c_i_j`` per ``cell`` of the ``CORE`` share of its rows whose
+    covariance has the smallest determinant, and their number ``n``.
 
     Starts from medians and quartile ranges.  Each step keeps the rows nearest to the
     centre and estimates anew from them, which never raises the determinant.
@@ -126,19 +127,32 @@ def core_estimates(rows: DataFrame, names: list[str], n_cells: int) -> DataFrame
         limit = far.groupBy("cell").agg(F.percentile_approx("d", CORE).alias("limit")).checkpoint()
         core = _with(far, limit, n_cells).filter("d <= limit")
         now = core.groupBy("cell").agg(
-            *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
+            F.count(F.lit(1)).alias("n"), *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
             *[(F.covar_pop(names[i], names[j]) * CORE_SCALE + (floor[i] if i == j else 0.0)).alias(f"c_{i}_{j}")
               for i, j in pairs])
-    return _root(now, names).checkpoint()
+    return now.checkpoint()
 
 
-def judge(docs: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+def draw_towards(own: DataFrame, wider: DataFrame, names: list[str], on: list[str]) -> DataFrame:
+    """Estimates as of the rows of ``own`` and ``DRAWN_ROWS`` rows of the ``wider`` group, which share ``on``."""
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    both = own.join(wider.select(*on, *[F.col(c).alias(f"w{c}") for c in wider.columns if c[:2] in ("m_", "c_")]), on)
+    share = F.col("n") / (F.col("n") + DRAWN_ROWS)
+    apart = lambda i: F.col(f"m_{i}") - F.col(f"wm_{i}")
+    mixed = lambda c: share * F.col(c) + (1 - share) * F.col(f"w{c}")
+    return both.select(
+        *[c for c in own.columns if c[:2] not in ("m_", "c_")], *[mixed(f"m_{i}").alias(f"m_{i}") for i in range(len(names))],
+        *[(mixed(f"c_{i}_{j}") + share * (1 - share) * apart(i) * apart(j)).alias(f"c_{i}_{j}") for i, j in pairs])
+
+
+def judge(docs: DataFrame) -> DataFrame:
     """``doc_id, lang, source``, the text statistics, ``base_failed`` and ``kept`` for every
     row of ``docs``; its other columns are ignored.
 
     A text is kept if it passes the fixed limits and its statistics are no outlier among
-    the texts of its language and source that pass them.  Null languages and sources count
-    as values of their own.  An empty table gives no rows.
+    the texts of its language and source that pass them.  The fewer those are, the more their
+    language and then all texts say about them.  Null languages and sources count as values of
+    their own.  An empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
     vector = transformed()
@@ -151,18 +165,18 @@ def judge(docs: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
                               "_source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))}))
     passed = measured.filter("not base_failed").select("_lang", "_source", *names)
 
-    sizes = passed.groupBy("_lang", "_source").count()
-    own = F.col("count") >= min_rows
-    pools = sizes.filter(~own).groupBy("_lang").agg(F.sum("count").alias("pool"))
-    cells = (sizes.join(pools, "_lang", "left").select(
-        "_lang", "_source", F.when(own, F.concat_ws("\n", "_lang", "_source"))
-        .when(F.col("pool") >= min_rows, F.col("_lang")).otherwise("\n").alias("cell"))).checkpoint()
-    n_cells = cells.count()
-    cells = F.broadcast(cells) if n_cells <= MAX_BROADCAST_ROWS else cells
-    rows = passed.join(cells, ["_lang", "_source"]).drop("_lang", "_source")
-    enough = rows.groupBy("cell").count().filter(F.col("count") >= min_rows).select("cell").checkpoint()
-    rows = _with(rows, enough, n_cells).checkpoint()
-    by_source = cells.join(core_estimates(rows, names, n_cells), "cell").drop("cell")
+    # Each text counts for its source, for its language and for all.
+    of = ["_lang", "_source"]
+    rows = (passed.withColumn("cell", F.explode(F.array(
+                F.struct(F.lit(0).alias("level"), F.lit("").alias("_lang"), F.lit("").alias("_source")),
+                F.struct(F.lit(1).alias("level"), F.col("_lang"), F.lit("").alias("_source")),
+                F.struct(F.lit(2).alias("level"), *of))))
+            .select("cell", *names).checkpoint())
+    n_cells = rows.select("cell").distinct().count()
+    found = core_estimates(rows, names, n_cells).select("cell.*", "*").drop("cell")
+    level = lambda k: found.filter(F.col("level") == k).drop("level")
+    by_lang = draw_towards(level(1), level(0).drop("_lang"), names, ["_source"])
+    by_source = _root(draw_towards(level(2), by_lang.drop("_source"), names, ["_lang"]), names).drop("n").checkpoint()
     by_source = F.broadcast(by_source) if n_cells <= MAX_BROADCAST_ROWS else by_source
     outlier = F.coalesce(_distance(names) > MAX_DISTANCE, F.lit(False))
     return measured.join(by_source, ["_lang", "_source"], "left").select(
@@ -174,7 +188,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, all columns unchanged.
 
     Rows are told apart by id and text together, with language and source, which the rules use.
+    Null and empty texts go, as they have too few words.
     """
-    row = F.xxhash64("doc_id", "text", "lang", "source")
-    rejected = judge(docs.withColumn("doc_id", row)).filter("not kept").select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", row).join(rejected, "_row", "left_anti").select(docs.columns)
+    row, key = F.xxhash64("doc_id", "text", "lang", "source"), unused(docs, "text_row")
+    rejected = judge(docs.withColumn("doc_id", row)).filter("not kept").select(F.col("doc_id").alias(key)).distinct()
+    return docs.withColumn(key, row).join(rejected, key, "left_anti").select(docs.columns)

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.llm.rows import unused
 from tapeline.session import shared_dir
 
 # Whatever is assigned to a secret's name: up to the closing quote, or to the next space.
@@ -74,10 +75,19 @@ def _changes(text: Column, kinds: str) -> Column:
 
 
 def dictionary(docs: DataFrame) -> list[str]:
-    """The most common words of ``docs``, by the number of documents that have them."""
+    """The most common words of ``docs``, by the number of documents that have them.
+
+    A small table of how many words are how common tells from which number on they are few enough.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("(?<![a-z0-9])[a-z]{3,20}(?![a-z0-9])"), F.lit(0)))
-    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count().filter(F.col("count") >= WORD_DOCS)
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
+    counts = (docs.select(F.explode(words).alias("word")).groupBy("word").count().filter(F.col("count") >= WORD_DOCS)
+              .withColumn("level", F.floor(50 * F.log("count"))).checkpoint())  # levels 2% apart
+    left, lowest = DICTIONARY_WORDS, None
+    for r in counts.groupBy("level").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("level")).collect():
+        if r.words > left:
+            break
+        left, lowest = left - r.words, r.level
+    return [] if lowest is None else [r.word for r in counts.filter(F.col("level") >= lowest).select("word").collect()]
 
 
 def describe(candidates: DataFrame, words: list[str]) -> DataFrame:
@@ -149,18 +159,19 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
 def redact(docs: DataFrame, mark: str = "[secret]", path: str = "source") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay.
 
-    Rows are told apart by id and text together, so missing and repeated ids do no harm.
+    Rows are told apart by id and text together, so missing and repeated ids do no harm.  Null and
+    empty texts stay as they are.
     """
-    row = F.xxhash64("doc_id", "text")
+    row, key, hits = F.xxhash64("doc_id", "text"), unused(docs, "text_row"), unused(docs, "secrets_found")
     secrets = (find_secrets(docs.select(row.alias("doc_id"), path, "text"), path=path).filter("secret")
-               .groupBy(F.col("doc_id").alias("_row"))
-               .agg(F.sort_array(F.collect_set(F.struct("start", "length", "candidate"))).alias("_secrets")))
+               .groupBy(F.col("doc_id").alias(key))
+               .agg(F.sort_array(F.collect_set(F.struct("start", "length", "candidate"))).alias(hits)))
     # The text between the secrets; long ones are blanked wherever else they stand, too.
-    end = lambda i: F.coalesce(F.get("_secrets", i)["start"] + F.get("_secrets", i)["length"], F.lit(0)).cast("int")
-    between = F.transform("_secrets", lambda secret, i: F.substring("text", end(i - 1) + 1, secret["start"].cast("int") - end(i - 1)))
-    rest = F.substring("text", end(F.size("_secrets") - 1) + 1, F.length("text"))
-    long = F.array_distinct(F.filter(F.col("_secrets.candidate"), lambda secret: F.length(secret) >= LONG))
+    end = lambda i: F.coalesce(F.get(hits, i)["start"] + F.get(hits, i)["length"], F.lit(0)).cast("int")
+    between = F.transform(hits, lambda secret, i: F.substring("text", end(i - 1) + 1, secret["start"].cast("int") - end(i - 1)))
+    rest = F.substring("text", end(F.size(hits) - 1) + 1, F.length("text"))
+    long = F.array_distinct(F.filter(F.col(f"{hits}.candidate"), lambda secret: F.length(secret) >= LONG))
     clean = F.aggregate(F.sort_array(long, asc=False), F.concat(F.array_join(between, mark), F.lit(mark), rest),
                         lambda text, secret: F.replace(text, secret, F.lit(mark)))
-    return (docs.withColumn("_row", row).join(secrets, "_row", "left")
-            .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(docs.columns))
+    return (docs.withColumn(key, row).join(secrets, key, "left")
+            .withColumn("text", F.when(F.col(hits).isNull(), F.col("text")).otherwise(clean)).select(docs.columns))

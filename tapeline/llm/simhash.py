@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tapeline.functions.shipping import ship_by_value
 from tapeline.llm.components import connected_components
+from tapeline.llm.rows import unused
 from tapeline.session import shared_dir
 
 ship_by_value(__name__)
@@ -131,7 +132,8 @@ def simhash_groups(docs: DataFrame, words: int = 4, long_list: int = LONG_LIST)
     linked = connected_components(near_pairs(distinct, long_list))
     named = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     groups = named.withColumn("component", F.coalesce("component", "fingerprint"))
-    least = groups.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    # A checkpoint, so that the join reads plain shuffles, of which Spark can split that of a large group.
+    least = groups.groupBy("component").agg(F.min("first_doc").alias("component_id")).checkpoint()
     names = groups.join(least, "component").select("fingerprint", "component_id")
     return prints.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -140,11 +142,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4) -> DataFrame:
     """One row of each group: the one with the smallest ``doc_id``, one without an id only if
     no other has one.
 
-    Rows are told apart by id and text together; of rows that share both one is kept.
+    Rows are told apart by id and text together; of rows that share both one is kept.  Texts without
+    words (null, empty) are copies of each other.  An empty table stays empty.
     """
-    row = F.xxhash64("doc_id", "text")
+    row, key = F.xxhash64("doc_id", "text"), unused(docs, "text_row")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("row"))
     groups = simhash_groups(docs.select(place.alias("doc_id"), "text"), words)
-    dropped = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id.row").alias("_row")).distinct()
-    return (docs.withColumn("_row", row).join(dropped, "_row", "left_anti")
-            .dropDuplicates(["_row"]).select(docs.columns))
+    dropped = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id.row").alias(key)).distinct()
+    return docs.withColumn(key, row).join(dropped, key, "left_anti").dropDuplicates([key]).select(docs.columns)

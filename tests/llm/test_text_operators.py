@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapeline.llm import (decontamination, jobs, licences, packing, quality, repeated_lines, repeated_windows, secrets,
                           simhash, token_files, tokens, toxicity)
@@ -217,6 +218,16 @@ def test_outliers_of_a_source_are_rejected(spark):
     assert kept == set(range(200))
 
 
+def test_junk_of_a_small_source_is_rejected(spark):
+    rng = random.Random(12)
+    text = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 7))) for _ in range(80))
+    rows = [(i, text(), "en", "large") for i in range(300)] + [(i, text(), "en", "small") for i in range(300, 318)]
+    rows += [(i, text(), "xx", None) for i in range(318, 321)]
+    junk = [(400, text().replace(" ", "### "), "en", "small"), (401, text().replace(" ", "%% "), "en", "small"), (402, text().replace(" ", "### "), "xx", None)]
+    kept = quality.keep_good(spark.createDataFrame(rows + junk, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in kept.collect()} == set(range(321))
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(4)
     items = [made_up(rng, n) for n in (30, 18, 4)] + [None, ""]
@@ -277,6 +288,29 @@ def test_secrets_are_found_and_blanked(spark):
     assert sorted(r.text or "" for r in unnamed) == sorted(t or "" for t in clean.values())
 
 
+def test_labelled_findings_remove_false_positives(spark):
+    """Of labels from some sources the forest learns to tell keys from look-alikes in others."""
+    rng = random.Random(13)
+    chars = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    hexa, mixed = "0123456789abcdef", "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    rows, truth = [], {}
+    for i in range(400):
+        # Made-up keys and look-alikes, of no real account: checksums, versions and names stand where keys do.
+        real = i % 2 == 0
+        value = chars(mixed, rng.randint(20, 40)) if real else rng.choice([chars(hexa, 40), chars("0123456789", 16), "-".join(made_up(rng, 4).split())])
+        rows.append((i, f"{made_up(rng, 6)} {rng.choice(['token', 'key', 'id', 'password'])}={value} {made_up(rng, 6)}", f"source{i % 8}"))
+        truth[i] = value, int(real)
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secrets.find_candidates(table)
+    known = [(*r, truth[r.doc_id][1]) for r in found.collect() if r.doc_id % 8 < 4 and r.candidate == truth[r.doc_id][0]]
+    labelled = spark.createDataFrame(known, T.StructType([*found.schema, T.StructField("secret", T.IntegerType())]))
+    got = {r.doc_id: r.secret for r in secrets.find_secrets(table, labelled).collect() if r.candidate == truth[r.doc_id][0]}
+    unseen = [i for i in got if i % 8 >= 4]
+    hits = sum(got[i] and truth[i][1] for i in unseen)
+    assert len(unseen) > 150
+    assert hits / sum(got[i] for i in unseen) > 0.95 and hits / sum(truth[i][1] for i in unseen) > 0.95
+
+
 def test_secrets_of_any_form_are_blanked(spark):
     rng = random.Random(7)
     key = lambda n: "".join(rng.choice("abcdefghijkABCDEFGHIJK0123456789") for _ in range(n))
