@@ -75,11 +75,11 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
-    """What each document loses when text repeated over 400 bytes or more is removed."""
+    """What each document loses when text repeated over 400 bytes or more is removed, and where (``spans``)."""
     done = repeated_windows.remove_repeats(table(spark, root, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return done.select("doc_id", "n_bytes", removed.alias("n_removed"),
-                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans")
 
 
 def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

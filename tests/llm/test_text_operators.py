@@ -180,6 +180,16 @@ def test_repeated_bytes_are_removed(spark, texts):
     assert repeated_windows.remove_repeats(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_report_of_removed_text_tells_where(spark, tmp_path):
+    rng = random.Random(14)
+    shared, own = made_up(rng, 200), made_up(rng, 30)
+    docs(spark, [own + "\n" + shared, shared, own, None]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.remove_repeated_text(spark, str(tmp_path)).collect()}
+    assert [[tuple(s) for s in got[i].spans] for i in range(4)] == [[(len(own) + 1, len(own) + 1 + len(shared))], [(0, len(shared))], [], []]
+    assert got[1].n_removed == got[0].n_removed == len(shared) and got[0].n_spans == 1
+    assert got[0].kept_sha256 == hashlib.sha256(f"{own}\n".encode()).hexdigest()
+
+
 def test_repeated_lines_keep_the_first(spark):
     rows = docs(spark, ["One two three four.\nown line of this text", "x\nONE two, three four\nlast", None, "", "x\nx"])
     got = {r.doc_id: r for r in repeated_lines.remove_repeated_units(rows).collect()}
