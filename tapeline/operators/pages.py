@@ -5,169 +5,164 @@ cursor, among all posts, one author's posts, or the posts of the authors a
 user follows.  Joining every request to every candidate post explodes, and
 ranking each author's posts in one window puts a hot account in one task.
 
-``pages_for_requests`` instead finds, per request, the smallest stretch of
-time before the cursor that holds ``limit`` candidate posts, by walking a
-hierarchy of time buckets (a week, a day, an hour, a minute, a second).
-Counts per (scope, bucket) are pre-aggregated; each request looks at a
-bounded number of non-empty buckets per level, refines only the one bucket
-where its running count crosses ``limit`` (into at most 7, 24, 60 and 60
-children per scope), and finally fetches posts from the chosen buckets
-alone: at most ``limit`` posts plus those of one second.  The result is
-exact, and every join is an equi-join on ``(scope, bucket)``.
+``pages_for_requests`` cuts the feed's time into chunks of about
+``CHUNK_POSTS`` posts.  Requests meet the posts of their cursor's chunk and of
+the one before, which is all that most pages need, and a page is put together
+where they meet, so its posts are never shuffled.  Requests whose authors wrote
+fewer than ``limit`` posts in the chunk before also get each author's newest
+``limit`` older posts, found by their place in the author's own order.  The
+result is exact, and the work per request doesn't grow with the feed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.functions.shipping import ship_by_value
 from tapeline.operators.feed import PAGE_SIZE, page_order
 from tapeline.operators.skew import salted_join
-from tapeline.session import shared_dir
-
-# Bucket widths in seconds, coarse to fine; each divides the one before it.
-LEVELS = (604800, 86400, 3600, 60, 1)
-
-
-def _seconds(col: str) -> F.Column:
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(1_000_000)).cast("long")
+from tapeline.sources.outputs import save_outputs
 
+ship_by_value(__name__)
 
-def _bucket(col: str, width: int) -> F.Column:
-    return F.floor(_seconds(col) / F.lit(width)).cast("long")
+CHUNK_POSTS = 10_000
+# Rows of (request, scope) that one group of requests holds.
+GROUP_PAIRS = 20_000
 
+_PAGES = "seq bigint, rank int, status_id bigint, at bigint, author_id bigint"
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
 
+def _chunk_starts(posts: DataFrame, size: int, limit: int) -> list[float]:
+    """Times at which chunks of about ``size`` posts begin, without the first.
 
-def _buckets(created_at: str) -> F.Column:
-    """Every level's ``(width, b, pwidth, parent)`` for one time, as an array."""
-    out = []
-    for i, width in enumerate(LEVELS):
-        pwidth = LEVELS[i - 1] if i > 0 else 0
-        b = _bucket(created_at, width)
-        parent = F.floor(b / F.lit(pwidth // width)).cast("long") if i > 0 else F.lit(0).cast("long")
-        out.append(F.struct(F.lit(width).alias("width"), b.alias("b"),
-                            F.lit(pwidth).alias("pwidth"), parent.alias("parent")))
-    return F.array(*out)
-
-
-def _counts(scoped: DataFrame) -> DataFrame:
-    """Posts per (scope, bucket) at every level, in one aggregation.
-
-    Rows carry their width, and the width and bucket of the enclosing bucket
-    one level up (``pwidth``, ``parent``; 0 at the top level).
+    Every chunk but the last holds at least ``limit`` posts, so the whole feed's
+    pages never reach further back than one chunk.
     """
-    return (scoped.select("kind", "scope", F.explode(_buckets("created_at")).alias("x"))
-            .select("kind", "scope", "x.*")
-            .groupBy("kind", "scope", "width", "b", "pwidth", "parent")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
-def _split(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Walk each request's segments newest first against its ``need``.
-
-    Returns the segments taken whole and, per request, the one segment where
-    the running count reaches ``need`` (with what is still needed from it).
+    n = posts.count() // size
+    if n < 2:
+        return []
+    starts = sorted(set(posts.approxQuantile("at", [i / n for i in range(1, n)], 0.1 / n)))
+    # One row per chunk.
+    held = {int(r.chunk): r["count"] for r in _in_chunks(posts, "at", starts).groupBy("chunk").count().collect()}
+    kept, since = [], 0
+    for i, start in enumerate(starts):
+        since += held.get(i, 0)
+        if since >= limit:
+            kept.append(start)
+            since = 0
+    return kept
+
+
+def _in_chunks(df: DataFrame, at: str, starts: list[float]) -> DataFrame:
+    """``df`` with the ``chunk`` that each time falls into."""
+    if not starts:
+        return df.withColumn("chunk", F.lit(0))
+    cut = Bucketizer(splits=[-float("inf"), *starts, float("inf")], inputCol=at, outputCol="_chunk")
+    return cut.transform(df).withColumn("chunk", F.col("_chunk").cast("int")).drop("_chunk")
+
+
+def _older_posts(wanted: DataFrame, posts: DataFrame, limit: int) -> DataFrame:
+    """``(chunk, part, status_id, author_id, at)``: the newest ``limit`` posts that each wanted
+    author wrote earlier than the chunk before ``chunk``.
+
+    ``wanted``: distinct ``(chunk, part, author_id)``.  An author's posts are numbered, oldest
+    first, by adding up the author's posts per chunk, so no task sorts all posts of a busy one.
     """
-    w = (Window.partitionBy("seq").orderBy(F.col("start").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    walked = (segments.withColumn("start", F.col("b") * F.col("width"))
-              .withColumn("cum", F.sum("n").over(w))
-              .withColumn("prev", F.col("cum") - F.col("n")))
-    whole = walked.filter(F.col("cum") < F.col("need")).select("seq", "width", "b")
-    edge = (walked.filter((F.col("prev") < F.col("need")) & (F.col("cum") >= F.col("need")))
-            .select("seq", "width", "b", (F.col("need") - F.col("prev")).alias("need")))
-    return whole, edge
-
-
-def _per_request(detail: DataFrame) -> DataFrame:
-    return detail.groupBy("seq", "width", "b").agg(F.sum("n").alias("n"), F.max("need").alias("need"))
-
-
-def pages_for_requests(pairs: DataFrame, scoped: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
+    theirs = posts.join(wanted.select("author_id").distinct(), "author_id", "left_semi")
+    per_chunk = theirs.groupBy("author_id", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    marks = per_chunk.select("author_id", "chunk", "n", F.lit(None).cast("int").alias("for_chunk")).unionByName(
+        wanted.select("author_id", (F.col("chunk") - 2).alias("chunk"), F.lit(0).cast("long").alias("n"),
+                      F.col("chunk").alias("for_chunk")).distinct())
+    so_far = Window.partitionBy("author_id").orderBy("chunk").rangeBetween(Window.unboundedPreceding, 0)
+    marks = marks.withColumn("upto", F.sum("n").over(so_far))
+
+    oldest_first = Window.partitionBy("author_id", "chunk").orderBy(F.col("at").asc(), F.col("status_id").desc())
+    numbered = (theirs.join(marks.filter(F.col("for_chunk").isNull()).select("author_id", "chunk", (F.col("upto") - F.col("n")).alias("before")),
+                            ["author_id", "chunk"])
+                .withColumn("place", F.col("before") + F.row_number().over(oldest_first) - 1)
+                .select("author_id", "status_id", "at", "place", F.floor(F.col("place") / limit).alias("block")))
+    # The last ``limit`` places up to one lie in two blocks of as many.
+    last_block = F.floor((F.col("upto") - 1) / limit)
+    found = (marks.filter(F.col("for_chunk").isNotNull() & (F.col("upto") > 0))
+             .select("author_id", F.col("for_chunk").alias("chunk"), "upto", F.explode(F.array(last_block, last_block - 1)).alias("block"))
+             .join(numbered, ["author_id", "block"])
+             .filter((F.col("place") < F.col("upto")) & (F.col("place") >= F.col("upto") - limit)))
+    return found.join(wanted, ["author_id", "chunk"]).select("chunk", "part", "status_id", "author_id", "at")
+
+
+def _newest(pairs: pa.Table, posts: pa.Table, limit: int) -> pa.Table:
+    """The pages of a group of requests, from all posts that they can hold."""
+    posts = posts.sort_by([("at", "descending"), ("author_id", "ascending"), ("status_id", "ascending")])
+    n = len(posts)
+    seqs = pairs["seq"].combine_chunks().dictionary_encode(null_encoding="encode")
+    request = seqs.indices.to_numpy().astype(np.int64)
+    # The first post, in page order, that is older than each cursor.
+    begin = np.searchsorted(-posts["at"].to_numpy(), -pairs["cursor"].to_numpy(), side="right")
+    # Places of each author's posts, author by author; the whole feed is one more author.
+    authors, code = np.unique(posts["author_id"].to_numpy(), return_inverse=True)
+    places = np.concatenate([np.sort(code * n + np.arange(n)), len(authors) * n + np.arange(n)])
+    scope, whole = pairs["scope"].to_numpy(), pairs["kind"].to_numpy() == 0
+    author = np.searchsorted(authors, scope)
+    known = whole | (np.append(authors, 0)[author] == scope) & (author < len(authors))
+    author = np.where(whole, len(authors), author)
+    first = np.searchsorted(places, author * n + begin)
+    many = np.where(known, np.minimum(np.searchsorted(places, (author + 1) * n) - first, limit), 0)
+    # Each request's posts in page order, and their ranks.
+    at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+    found = np.sort(np.repeat(request, many) * n + places[at] % max(n, 1))
+    request, place = np.divmod(found, max(n, 1))
+    rank = np.arange(len(found)) - np.searchsorted(request, request)
+    request, place, rank = (x[rank < limit] for x in (request, place, rank))
+    page = posts.take(place)
+    return pa.table({"seq": seqs.dictionary.take(pa.array(request)), "rank": pa.array(rank + 1, pa.int32()),
+                     "status_id": page["status_id"], "at": page["at"], "author_id": page["author_id"]})
+
+
+def pages_for_requests(pairs: DataFrame, feed: DataFrame, limit: int = PAGE_SIZE, chunk_posts: int = CHUNK_POSTS,
+                       group_pairs: int = GROUP_PAIRS) -> DataFrame:
     """Top ``limit`` posts per request.
 
     ``pairs``: ``(seq, kind, scope, cursor)``, one row per request and scope
-    it reads (kind 1: an author id; kind 0: the whole feed).  ``scoped``:
-    ``(kind, scope, status_id, author_id, created_at)``, the posts each scope
-    holds.
+    it reads (kind 1: an author id; kind 0: the whole feed).  ``feed``:
+    ``(status_id, author_id, created_at)``.
     Returns ``(seq, rank, status_id, created_at, author_id)``.
     """
-    # The small inputs of the search (request pairs, bucket counts) and each
-    # round's segments are checkpointed to the shared folder, so every round
-    # and the final fetch start from stored tables instead of repeating the
-    # scans and joins that produced them.
-    shared_dir(pairs.sparkSession)
-    pairs = pairs.select("seq", "kind", "scope", "cursor",
-                         _seconds("cursor").alias("cursor_sec")).checkpoint()
-    counts = _counts(scoped).checkpoint()
-    top = counts.filter(F.col("width") == LEVELS[0]).select("kind", "scope", "b", "n")
-    finer = counts.filter(F.col("width") != LEVELS[0])
-    need = F.lit(limit).cast("long").alias("need")
-
-    # Segments before the cursor's second: at the top level every earlier
-    # non-empty bucket; at each finer level the non-empty buckets inside the
-    # cursor's enclosing bucket one level up and before the cursor's own.
-    # The whole-feed scope is one key shared by every whole-feed request, and
-    # the default authors are shared by most users: hot scopes are salted.
-    top_seg = (salted_join(pairs, top, ["kind", "scope"], spread="seq")
-               .filter(F.col("b") < F.floor(F.col("cursor_sec") / F.lit(LEVELS[0])))
-               .select("seq", "kind", "scope", F.lit(LEVELS[0]).alias("width"), "b", "n", need))
-    per_level = F.explode(F.array(*[
-        F.struct(F.lit(LEVELS[i - 1]).alias("pwidth"),
-                 F.floor(F.col("cursor_sec") / F.lit(LEVELS[i - 1])).cast("long").alias("parent"),
-                 F.floor(F.col("cursor_sec") / F.lit(LEVELS[i])).cast("long").alias("cursor_b"))
-        for i in range(1, len(LEVELS))]))
-    fine_seg = (pairs.select("seq", "kind", "scope", per_level.alias("lv"))
-                .select("seq", "kind", "scope", "lv.*")
-                .join(finer, ["kind", "scope", "pwidth", "parent"])
-                .filter(F.col("b") < F.col("cursor_b"))
-                .select("seq", "kind", "scope", "width", "b", "n", need))
-    detail = top_seg.unionByName(fine_seg).checkpoint()
-
-    whole, edge = _split(_per_request(detail))
-    taken = [detail.join(whole, ["seq", "width", "b"], "left_semi")
-             .select("seq", "kind", "scope", "width", "b")]
-    scopes = pairs.select("seq", "kind", "scope")
-    # Refine every crossing bucket one level per round down to single seconds;
-    # a crossing second is taken whole.
-    for _ in range(len(LEVELS) - 1):
-        taken.append(scopes.join(edge.filter(F.col("width") == 1).select("seq", "width", "b"), "seq")
-                     .select("seq", "kind", "scope", "width", "b"))
-        sub = (scopes.join(edge.filter(F.col("width") > 1)
-                           .select("seq", F.col("width").alias("pwidth"),
-                                   F.col("b").alias("parent"), "need"), "seq")
-               .join(finer, ["kind", "scope", "pwidth", "parent"])
-               .select("seq", "kind", "scope", "width", "b", "n", "need")
-               .checkpoint())
-        whole, edge = _split(_per_request(sub))
-        taken.append(sub.join(whole, ["seq", "width", "b"], "left_semi")
-                     .select("seq", "kind", "scope", "width", "b"))
-    taken.append(scopes.join(edge.select("seq", "width", "b"), "seq")
-                 .select("seq", "kind", "scope", "width", "b"))
-    taken = _union(taken)
-
-    posts = scoped.select("kind", "scope", "status_id", "author_id", "created_at")
-    at_levels = (posts.select("*", F.explode(_buckets("created_at")).alias("x"))
-                 .select("kind", "scope", "status_id", "author_id", "created_at", "x.width", "x.b"))
-    fetched = [taken.join(at_levels, ["kind", "scope", "width", "b"])
-               .select("seq", "status_id", "author_id", "created_at")]
-    # The cursor's own second: its posts count only when strictly earlier.
-    fetched.append(
-        pairs.select("seq", "kind", "scope", "cursor", F.col("cursor_sec").alias("b"))
-        .join(at_levels.filter(F.col("width") == 1).drop("width"), ["kind", "scope", "b"])
-        .filter(F.col("created_at") < F.col("cursor"))
-        .select("seq", "status_id", "author_id", "created_at"))
-    candidates = _union(fetched)
-
-    w = Window.partitionBy("seq").orderBy(*page_order())
-    return (candidates.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= limit)
-            .select("seq", "rank", "status_id", "created_at", "author_id"))
+    spark = pairs.sparkSession
+    posts = save_outputs(spark, "feed-posts", None, posts=feed.filter(F.col("created_at").isNotNull()).select(
+        "status_id", "author_id", F.unix_micros("created_at").alias("at")))["posts"]
+    starts = _chunk_starts(posts, chunk_posts, limit)
+    posts = _in_chunks(posts, "at", starts)
+    pairs = _in_chunks(pairs.filter(F.col("cursor").isNotNull() & F.col("scope").isNotNull())
+                       .select("seq", "kind", "scope", F.unix_micros("cursor").alias("cursor")), "cursor", starts)
+    pairs = save_outputs(spark, "feed-requests", None, pairs=pairs)["pairs"]
+
+    # Requests of one chunk are dealt to as many groups as they fill; each gets the chunk's posts.
+    # One row per chunk, so it can be broadcast.
+    parts = F.broadcast(pairs.groupBy("chunk").agg(F.ceil(F.count(F.lit(1)) / group_pairs).cast("int").alias("parts")))
+    pairs = pairs.join(parts, "chunk").withColumn("part", F.pmod(F.hash("seq"), "parts")).drop("parts")
+    near = (posts.withColumn("chunk", F.explode(F.array(F.col("chunk"), F.col("chunk") + 1)))
+            .join(parts, "chunk").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("chunk", "part", "status_id", "author_id", "at"))
+
+    # Requests that the chunk before doesn't fill need older posts, if there are any.
+    by_author = pairs.filter((F.col("kind") == 1) & (F.col("chunk") > 1))
+    chunk_before = posts.groupBy(F.col("author_id").alias("scope"), (F.col("chunk") + 1).alias("chunk")).agg(
+        F.count(F.lit(1)).alias("n"))
+    filled = (by_author.join(chunk_before, ["scope", "chunk"]).groupBy("seq").agg(F.sum("n").alias("n"))
+              .filter(F.col("n") >= limit))
+    wanted = (by_author.join(filled, "seq", "left_anti")
+              .select("chunk", "part", F.col("scope").alias("author_id")).distinct())
+    posts = near.unionByName(_older_posts(wanted, posts, limit))
+
+    def newest(some_pairs: pa.Table, some_posts: pa.Table) -> pa.Table:
+        return _newest(some_pairs, some_posts, limit)
+
+    return (pairs.groupBy("chunk", "part").cogroup(posts.groupBy("chunk", "part")).applyInArrow(newest, _PAGES)
+            .select("seq", "rank", "status_id", F.timestamp_micros("at").alias("created_at"), "author_id"))
 
 
 def request_scopes(requests: DataFrame, favorites: DataFrame) -> DataFrame:
@@ -196,12 +191,7 @@ def feed_pages_batch(requests: DataFrame, feed: DataFrame, favorites: DataFrame,
 
     ``feed`` holds the candidate posts ``(status_id, author_id, created_at)``.
     """
-    by_author = feed.select(F.lit(1).alias("kind"), F.col("author_id").alias("scope"),
-                            "status_id", "author_id", "created_at")
-    everyone = feed.select(F.lit(0).alias("kind"), F.lit(0).cast("long").alias("scope"),
-                           "status_id", "author_id", "created_at")
-    return pages_for_requests(request_scopes(requests, favorites),
-                              by_author.unionByName(everyone), limit)
+    return pages_for_requests(request_scopes(requests, favorites), feed, limit)
 
 
 def first_pages_for_followers(followers: DataFrame, feed: DataFrame, cursor: F.Column,

@@ -70,3 +70,37 @@ def test_feed_page_for_a_user_and_cursor(spark, mid_root):
     QUALIFY rank <= 100
     """
     assert_same(page.select("rank", "status_id"), mid_root, sql)
+
+
+def _time(second: int):
+    from datetime import datetime, timedelta, timezone
+    return datetime(2026, 9, 1, tzinfo=timezone.utc) + timedelta(seconds=second)
+
+
+def test_pages_of_many_requests_reach_as_far_back_as_needed(spark):
+    import random
+
+    from tapeline.operators.pages import pages_for_requests
+    rng = random.Random(5)
+    # Author 1 writes most posts, authors 2 to 5 few, and author 6 many at once, long ago.
+    posts = [(i, rng.choice([1] * 30 + [2, 3, 4, 5]), rng.randrange(600)) for i in range(600)]
+    posts += [(1000 + i, 6, 20 + i % 3) for i in range(40)]
+    reads = {seq: (rng.choice([[0], [1], [2], [6], [2, 3], [3, 6], [1, 4], [4, 5, 6], [7]]), rng.randrange(-5, 650))
+             for seq in range(300)}
+    feed = spark.createDataFrame([(i, a, _time(t)) for i, a, t in posts], "status_id bigint, author_id bigint, created_at timestamp")
+    pairs = spark.createDataFrame([(seq, int(s > 0), s, _time(t)) for seq, (scopes, t) in reads.items() for s in scopes],
+                                  "seq bigint, kind int, scope bigint, cursor timestamp")
+    want = []
+    for seq, (scopes, cursor) in reads.items():
+        page = sorted((-t, a, i) for i, a, t in posts if t < cursor and (scopes == [0] or a in scopes))[:7]
+        want += [(seq, rank, i, _time(-t), a) for rank, (t, a, i) in enumerate(page, 1)]
+    for chunk_posts, group_pairs in ((20, 15), (150, 1000), (10_000, 1000)):
+        pages = pages_for_requests(pairs, feed, limit=7, chunk_posts=chunk_posts, group_pairs=group_pairs)
+        got = [(r.seq, r.rank, r.status_id, r.created_at.astimezone(_time(0).tzinfo), r.author_id) for r in pages.collect()]
+        assert sorted(got) == sorted(want)
+
+
+def test_pages_of_many_requests_are_not_shuffled(spark, small_root):
+    plan = jobs.feed_pages_batch(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    pages, _, _ = plan.partition("CoGroupsInArrow")
+    assert pages != plan and "Exchange" not in pages and "Window" not in pages
