@@ -54,3 +54,15 @@ def test_media_of_stored_posts_only(spark):
     stored = spark.createDataFrame([(10, "")], "status_id long, media_url string")
     got = loads.insert_new_media(stored, loads.media_rows(parsed), posts).collect()
     assert sorted(tuple(r) for r in got) == [(10, ""), (10, "https://i.example/A.png ")]
+
+
+def test_loads_settle_on_keys_alone(spark, monkeypatch):
+    seen = []
+    settle = loads.first_on_both_keys
+    monkeypatch.setattr(loads, "first_on_both_keys", lambda rows: seen.append(set(rows.columns)) or settle(rows))
+    # The first poll row landed twice.
+    parsed = spark.createDataFrame([(1, 0, 10, 1, at(1), "a", None, "b")] * 2 + [(1, 1, 11, 1, at(2), "c", 2, None)], PARSED)
+    added, _ = loads.new_statuses(spark.createDataFrame([], POST), parsed, spark.createDataFrame([(1,)], "author_id long"))
+    assert sorted((r.status_id, r.text, r.quote_author_id, r.quote_text) for r in added.collect()) == [
+        (10, "a", None, "b"), (11, "c", 2, None)]
+    assert seen == [{"batch_id", "pos", "status_id", "author_id", "created_at"}]
