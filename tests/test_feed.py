@@ -104,3 +104,15 @@ def test_pages_of_many_requests_are_not_shuffled(spark, small_root):
     plan = jobs.feed_pages_batch(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     pages, _, _ = plan.partition("CoGroupsInArrow")
     assert pages != plan and "Exchange" not in pages and "Window" not in pages
+
+
+def _between_pages_and_first_shuffle(df) -> str:
+    """The steps of a plan after the pages are put together, up to the next shuffle."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    later, found, _ = plan.partition("CoGroupsInArrow")
+    assert found
+    return later.rpartition("Exchange")[2]
+
+
+def test_result_counts_shuffle_no_posts(spark, small_root):
+    assert "partial_count" in _between_pages_and_first_shuffle(jobs.feed_result_counts(spark, small_root))
