@@ -116,3 +116,7 @@ def _between_pages_and_first_shuffle(df) -> str:
 
 def test_result_counts_shuffle_no_posts(spark, small_root):
     assert "partial_count" in _between_pages_and_first_shuffle(jobs.feed_result_counts(spark, small_root))
+
+
+def test_reading_sessions_shuffle_no_posts(spark, small_root):
+    assert "partial_count" in _between_pages_and_first_shuffle(jobs.reading_sessions(spark, small_root))
