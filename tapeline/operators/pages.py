@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.shipping import ship_by_value
 from tapeline.operators.feed import PAGE_SIZE, page_order
-from tapeline.operators.skew import salted_join
+from tapeline.operators.skew import hot_keys, salted_join
 from tapeline.sources.outputs import save_outputs
 
 ship_by_value(__name__)
@@ -65,6 +65,17 @@ def _in_chunks(df: DataFrame, at: str, starts: list[float]) -> DataFrame:
     return cut.transform(df).withColumn("chunk", F.col("_chunk").cast("int")).drop("_chunk")
 
 
+def _deal(pairs: DataFrame, parts: DataFrame, group_pairs: int) -> DataFrame:
+    """``pairs`` with the ``part`` of their chunk, of as many as ``parts`` has for it.
+
+    A reader's requests share a part, unless they would fill much of it.
+    """
+    busy = F.broadcast(hot_keys(pairs, ["chunk", "reader"], max(1, group_pairs // 4)))
+    salt = F.coalesce(F.pmod(F.hash("seq"), "_salts"), F.lit(0))
+    return (pairs.join(parts, "chunk").join(busy, ["chunk", "reader"], "left")
+            .withColumn("part", F.pmod(F.hash("reader", salt), "parts")).drop("parts", "_salts"))
+
+
 def _older_posts(wanted: DataFrame, posts: DataFrame, limit: int) -> DataFrame:
     """``(chunk, part, status_id, author_id, at)``: the newest ``limit`` posts that each wanted
     author wrote earlier than the chunk before ``chunk``.
@@ -127,7 +138,9 @@ def pages_for_requests(pairs: DataFrame, feed: DataFrame, limit: int = PAGE_SIZE
     """Top ``limit`` posts per request.
 
     ``pairs``: ``(seq, kind, scope, cursor)``, one row per request and scope
-    it reads (kind 1: an author id; kind 0: the whole feed).  ``feed``:
+    it reads (kind 1: an author id; kind 0: the whole feed).  A further column
+    ``reader``, the same for all rows of a request, brings requests together that
+    read the same authors, whose posts are then sent once.  ``feed``:
     ``(status_id, author_id, created_at)``.
     Returns ``(seq, rank, status_id, created_at, author_id)``.
     """
@@ -137,13 +150,14 @@ def pages_for_requests(pairs: DataFrame, feed: DataFrame, limit: int = PAGE_SIZE
     starts = _chunk_starts(posts, chunk_posts, limit)
     posts = _in_chunks(posts, "at", starts)
     pairs = _in_chunks(pairs.filter(F.col("cursor").isNotNull() & F.col("scope").isNotNull())
-                       .select("seq", "kind", "scope", F.unix_micros("cursor").alias("cursor")), "cursor", starts)
+                       .select("seq", "kind", "scope", F.unix_micros("cursor").alias("cursor"),
+                               "reader" if "reader" in pairs.columns else F.hash("seq").alias("reader")), "cursor", starts)
     pairs = save_outputs(spark, "feed-requests", None, pairs=pairs)["pairs"]
 
     # Requests of one chunk are dealt to as many groups as they fill; each gets the chunk's posts.
     # One row per chunk, so it can be broadcast.
     parts = F.broadcast(pairs.groupBy("chunk").agg(F.ceil(F.count(F.lit(1)) / group_pairs).cast("int").alias("parts")))
-    pairs = pairs.join(parts, "chunk").withColumn("part", F.pmod(F.hash("seq"), "parts")).drop("parts")
+    pairs = _deal(pairs, parts, group_pairs).drop("reader")
     near = (posts.withColumn("chunk", F.explode(F.array(F.col("chunk"), F.col("chunk") + 1)))
             .join(parts, "chunk").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("chunk", "part", "status_id", "author_id", "at"))
@@ -166,7 +180,7 @@ def pages_for_requests(pairs: DataFrame, feed: DataFrame, limit: int = PAGE_SIZE
 
 
 def request_scopes(requests: DataFrame, favorites: DataFrame) -> DataFrame:
-    """``(seq, kind, scope, cursor)``: the scopes each feed request reads.
+    """``(seq, kind, scope, cursor, reader)``: the scopes each feed request reads.
 
     ``requests``: ``(seq, cursor, author_id, guid_key)``.  ``favorites``:
     ``(guid_key, author_id)`` of active follows.  A user request reads the
@@ -176,12 +190,14 @@ def request_scopes(requests: DataFrame, favorites: DataFrame) -> DataFrame:
     by_user = (requests.filter(F.col("guid_key").isNotNull())
                .join(favorites.select("guid_key", F.col("author_id").alias("scope")), "guid_key")
                .filter(F.col("author_id").isNull() | (F.col("author_id") == F.col("scope")))
-               .select("seq", F.lit(1).alias("kind"), "scope", "cursor")
+               .select("seq", F.lit(1).alias("kind"), "scope", "cursor", F.hash("guid_key").alias("reader"))
                .dropDuplicates(["seq", "scope"]))
     by_author = (requests.filter(F.col("guid_key").isNull() & F.col("author_id").isNotNull())
-                 .select("seq", F.lit(1).alias("kind"), F.col("author_id").alias("scope"), "cursor"))
+                 .select("seq", F.lit(1).alias("kind"), F.col("author_id").alias("scope"), "cursor",
+                         F.hash("author_id").alias("reader")))
     whole = (requests.filter(F.col("guid_key").isNull() & F.col("author_id").isNull())
-             .select("seq", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("scope"), "cursor"))
+             .select("seq", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("scope"), "cursor",
+                     F.hash("seq").alias("reader")))
     return by_user.unionByName(by_author).unionByName(whole)
 
 

@@ -100,6 +100,17 @@ def test_pages_of_many_requests_reach_as_far_back_as_needed(spark):
         assert sorted(got) == sorted(want)
 
 
+def test_requests_of_a_reader_share_a_group_unless_they_are_many(spark):
+    from tapeline.operators.pages import _deal
+    pairs = [(seq, 0, seq % 40) for seq in range(200)] + [(seq, 0, 99) for seq in range(200, 400)]
+    dealt = _deal(spark.createDataFrame(pairs, "seq bigint, chunk int, reader int"),
+                  spark.createDataFrame([(0, 10)], "chunk int, parts int"), 40).collect()
+    assert sorted((r.seq, r.chunk, r.reader) for r in dealt) == pairs
+    groups = {reader: {r.part for r in dealt if r.reader == reader} for reader in [*range(40), 99]}
+    assert len(groups.pop(99)) > 3
+    assert all(len(parts) == 1 for parts in groups.values()) and len(set.union(*groups.values())) > 3
+
+
 def test_pages_of_many_requests_are_not_shuffled(spark, small_root):
     plan = jobs.feed_pages_batch(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     pages, _, _ = plan.partition("CoGroupsInArrow")
