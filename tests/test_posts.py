@@ -131,3 +131,11 @@ def test_reports_and_cleaning_agree_with_the_rules(spark, mid_root):
     _compare(jobs.rule_drop_summary(spark, mid_root), [(h, n, len(ids)) for (h, n), ids in per_rule.items()])
     kept = {tuple(r)[:3] for r in jobs.normalize_statuses(spark, mid_root).collect()}
     assert kept == {k for k, rule in rules.items() if rule is None and model.parse_time(rows[k]["created_at"])}
+
+
+def test_a_filter_on_content_rules_repeats_the_text_once(spark, small_root):
+    from tapeline.sources.tables import read_table
+    kept = clean_polls(read_table(spark, small_root, "raw_status")).filter("drop_rule IS NULL").select("pos")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    # Links are expanded and media links rewritten; a post without media takes the text as expanded.
+    assert "LISTEN" in plan and plan.count("aggregate(") <= 3
