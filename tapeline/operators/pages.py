@@ -18,19 +18,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.shipping import ship_by_value
 from tapeline.operators.feed import PAGE_SIZE, page_order
-from tapeline.operators.skew import hot_keys, salted_join
+from tapeline.operators.skew import salted_join
 from tapeline.sources.outputs import save_outputs
 
 ship_by_value(__name__)
 
 CHUNK_POSTS = 10_000
-# Rows of (request, scope) that one group of requests holds.
+# Pairs of a request and an author it reads that one group of requests holds.
 GROUP_PAIRS = 20_000
 
 _PAGES = "seq bigint, rank int, status_id bigint, at bigint, author_id bigint"
@@ -65,15 +66,22 @@ def _in_chunks(df: DataFrame, at: str, starts: list[float]) -> DataFrame:
     return cut.transform(df).withColumn("chunk", F.col("_chunk").cast("int")).drop("_chunk")
 
 
-def _deal(pairs: DataFrame, parts: DataFrame, group_pairs: int) -> DataFrame:
-    """``pairs`` with the ``part`` of their chunk, of as many as ``parts`` has for it.
+def _deal(requests: DataFrame, parts: DataFrame, group_pairs: int, pairs: str = "1") -> DataFrame:
+    """``requests`` with the ``part`` of their chunk, of as many as ``parts`` has for it.
 
-    A reader's requests share a part, unless they would fill much of it.
+    A reader's requests share a part, unless they would fill much of it.  Readers are only counted
+    in parts that hold far more than ``group_pairs``.  ``pairs``: how much a request fills, in SQL.
     """
-    busy = F.broadcast(hot_keys(pairs, ["chunk", "reader"], max(1, group_pairs // 4)))
-    salt = F.coalesce(F.pmod(F.hash("seq"), "_salts"), F.lit(0))
-    return (pairs.join(parts, "chunk").join(busy, ["chunk", "reader"], "left")
-            .withColumn("part", F.pmod(F.hash("reader", salt), "parts")).drop("parts", "_salts"))
+    dealt = requests.join(parts, "chunk").withColumn("part", F.pmod(F.hash("reader", F.lit(0)), "parts"))
+    # Few rows: each stands for at least ``group_pairs`` pairs, or a quarter of that.
+    crowded = F.broadcast(dealt.groupBy("chunk", "part").agg(F.sum(F.expr(pairs)).alias("n"))
+                          .filter(F.col("n") > 2 * group_pairs).drop("n"))
+    share = max(1, group_pairs // 4)
+    busy = F.broadcast(dealt.join(crowded, ["chunk", "part"], "left_semi").groupBy("chunk", "reader")
+                       .agg(F.ceil(F.sum(F.expr(pairs)) / share).cast("int").alias("salts")).filter(F.col("salts") > 1))
+    salt = F.coalesce(F.pmod(F.hash("seq"), "salts"), F.lit(0))
+    return (dealt.join(busy, ["chunk", "reader"], "left")
+            .withColumn("part", F.pmod(F.hash("reader", salt), "parts")).drop("parts", "salts"))
 
 
 def _older_posts(wanted: DataFrame, posts: DataFrame, limit: int) -> DataFrame:
@@ -105,21 +113,42 @@ def _older_posts(wanted: DataFrame, posts: DataFrame, limit: int) -> DataFrame:
     return found.join(wanted, ["author_id", "chunk"]).select("chunk", "part", "status_id", "author_id", "at")
 
 
-def _newest(pairs: pa.Table, posts: pa.Table, limit: int) -> pa.Table:
+def _by_scope(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the author of each author that the requests read."""
+    scopes = requests["scopes"].combine_chunks()
+    return pc.list_parent_indices(scopes).to_numpy(), pc.list_flatten(scopes).to_numpy()
+
+
+def _lacking(requests: pa.Table, written: pa.Table, limit: int) -> pa.Table:
+    """The authors read by requests whose authors together wrote fewer than ``limit`` posts."""
+    row, scope = _by_scope(requests)
+    seqs = requests["seq"].combine_chunks().dictionary_encode(null_encoding="encode")
+    request = seqs.indices.to_numpy()[row]
+    written = written.sort_by("author_id")
+    authors, n = written["author_id"].to_numpy(), np.append(written["n"].to_numpy(), 0)
+    at = np.searchsorted(authors, scope)
+    held = np.where(np.append(authors, 0)[at] == scope, n[at], 0)
+    lacking = np.unique(scope[np.bincount(request, held)[request] < limit])
+    same = np.zeros(len(lacking), np.int64)
+    return requests.select(["chunk", "part"]).take(same).append_column("author_id", pa.array(lacking, pa.int64()))
+
+
+def _newest(requests: pa.Table, posts: pa.Table, limit: int) -> pa.Table:
     """The pages of a group of requests, from all posts that they can hold."""
     posts = posts.sort_by([("at", "descending"), ("author_id", "ascending"), ("status_id", "ascending")])
     n = len(posts)
-    seqs = pairs["seq"].combine_chunks().dictionary_encode(null_encoding="encode")
-    request = seqs.indices.to_numpy().astype(np.int64)
+    row, scope = _by_scope(requests)
+    feeds = np.flatnonzero(requests["scopes"].is_null().to_numpy())
+    seqs = requests["seq"].combine_chunks().dictionary_encode(null_encoding="encode")
+    request = seqs.indices.to_numpy().astype(np.int64)[np.append(row, feeds)]
     # The first post, in page order, that is older than each cursor.
-    begin = np.searchsorted(-posts["at"].to_numpy(), -pairs["cursor"].to_numpy(), side="right")
+    begin = np.searchsorted(-posts["at"].to_numpy(), -requests["cursor"].to_numpy(), side="right")[np.append(row, feeds)]
     # Places of each author's posts, author by author; the whole feed is one more author.
     authors, code = np.unique(posts["author_id"].to_numpy(), return_inverse=True)
     places = np.concatenate([np.sort(code * n + np.arange(n)), len(authors) * n + np.arange(n)])
-    scope, whole = pairs["scope"].to_numpy(), pairs["kind"].to_numpy() == 0
     author = np.searchsorted(authors, scope)
-    known = whole | (np.append(authors, 0)[author] == scope) & (author < len(authors))
-    author = np.where(whole, len(authors), author)
+    known = np.append((np.append(authors, 0)[author] == scope) & (author < len(authors)), np.ones(len(feeds), bool))
+    author = np.append(author, np.full(len(feeds), len(authors)))
     first = np.searchsorted(places, author * n + begin)
     many = np.where(known, np.minimum(np.searchsorted(places, (author + 1) * n) - first, limit), 0)
     # Each request's posts in page order, and their ranks.
@@ -133,72 +162,81 @@ def _newest(pairs: pa.Table, posts: pa.Table, limit: int) -> pa.Table:
                      "status_id": page["status_id"], "at": page["at"], "author_id": page["author_id"]})
 
 
-def pages_for_requests(pairs: DataFrame, feed: DataFrame, limit: int = PAGE_SIZE, chunk_posts: int = CHUNK_POSTS,
+def pages_for_requests(requests: DataFrame, feed: DataFrame, limit: int = PAGE_SIZE, chunk_posts: int = CHUNK_POSTS,
                        group_pairs: int = GROUP_PAIRS) -> DataFrame:
     """Top ``limit`` posts per request.
 
-    ``pairs``: ``(seq, kind, scope, cursor)``, one row per request and scope
-    it reads (kind 1: an author id; kind 0: the whole feed).  A further column
+    ``requests``: ``(seq, scopes, cursor)``, where ``scopes`` lists the authors that a
+    request reads, null for the whole feed; or ``(seq, kind, scope, cursor)``, one row per
+    request and scope (kind 1: an author id; kind 0: the whole feed).  A further column
     ``reader``, the same for all rows of a request, brings requests together that
     read the same authors, whose posts are then sent once.  ``feed``:
     ``(status_id, author_id, created_at)``.
     Returns ``(seq, rank, status_id, created_at, author_id)``.
     """
-    spark = pairs.sparkSession
+    spark = requests.sparkSession
     posts = save_outputs(spark, "feed-posts", None, posts=feed.filter(F.col("created_at").isNotNull()).select(
         "status_id", "author_id", F.unix_micros("created_at").alias("at")))["posts"]
     starts = _chunk_starts(posts, chunk_posts, limit)
     posts = _in_chunks(posts, "at", starts)
-    pairs = _in_chunks(pairs.filter(F.col("cursor").isNotNull() & F.col("scope").isNotNull())
-                       .select("seq", "kind", "scope", F.unix_micros("cursor").alias("cursor"),
-                               "reader" if "reader" in pairs.columns else F.hash("seq").alias("reader")), "cursor", starts)
-    pairs = save_outputs(spark, "feed-requests", None, pairs=pairs)["pairs"]
+    if "scopes" not in requests.columns:
+        requests = requests.filter(F.col("scope").isNotNull()).withColumn("scopes", F.when(F.col("kind") == 1, F.array("scope")))
+    requests = _in_chunks(requests.filter(F.col("cursor").isNotNull())
+                          .select("seq", "scopes", F.unix_micros("cursor").alias("cursor"),
+                                  "reader" if "reader" in requests.columns else F.hash("seq").alias("reader")), "cursor", starts)
+    requests = save_outputs(spark, "feed-requests", None, requests=requests)["requests"]
 
     # Requests of one chunk are dealt to as many groups as they fill; each gets the chunk's posts.
     # One row per chunk, so it can be broadcast.
-    parts = F.broadcast(pairs.groupBy("chunk").agg(F.ceil(F.count(F.lit(1)) / group_pairs).cast("int").alias("parts")))
-    pairs = _deal(pairs, parts, group_pairs).drop("reader")
-    near = (posts.withColumn("chunk", F.explode(F.array(F.col("chunk"), F.col("chunk") + 1)))
-            .join(parts, "chunk").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .select("chunk", "part", "status_id", "author_id", "at"))
+    pairs = "greatest(size(scopes), 1)"
+    parts = F.broadcast(requests.groupBy("chunk").agg(F.ceil(F.sum(F.expr(pairs)) / group_pairs).cast("int").alias("parts")))
+    requests = _deal(requests, parts, group_pairs, pairs).drop("reader")
+    groups = requests.groupBy("chunk", "part")
+
+    def to_all_parts(rows: DataFrame) -> DataFrame:
+        return rows.join(parts, "chunk").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+
+    near = to_all_parts(posts.withColumn("chunk", F.explode(F.array(F.col("chunk"), F.col("chunk") + 1))))
 
     # Requests that the chunk before doesn't fill need older posts, if there are any.
-    by_author = pairs.filter((F.col("kind") == 1) & (F.col("chunk") > 1))
-    chunk_before = posts.groupBy(F.col("author_id").alias("scope"), (F.col("chunk") + 1).alias("chunk")).agg(
-        F.count(F.lit(1)).alias("n"))
-    filled = (by_author.join(chunk_before, ["scope", "chunk"]).groupBy("seq").agg(F.sum("n").alias("n"))
-              .filter(F.col("n") >= limit))
-    wanted = (by_author.join(filled, "seq", "left_anti")
-              .select("chunk", "part", F.col("scope").alias("author_id")).distinct())
-    posts = near.unionByName(_older_posts(wanted, posts, limit))
-
-    def newest(some_pairs: pa.Table, some_posts: pa.Table) -> pa.Table:
-        return _newest(some_pairs, some_posts, limit)
-
-    return (pairs.groupBy("chunk", "part").cogroup(posts.groupBy("chunk", "part")).applyInArrow(newest, _PAGES)
+    chunk_before = to_all_parts(posts.groupBy("author_id", (F.col("chunk") + 1).alias("chunk")).agg(F.count(F.lit(1)).alias("n"))
+                                .filter(F.col("chunk") > 1))
+
+    def lacking(some_requests: pa.Table, written: pa.Table) -> pa.Table:
+        return _lacking(some_requests, written, limit)
+
+    wanted = (groups.cogroup(chunk_before.groupBy("chunk", "part"))
+              .applyInArrow(lacking, "chunk int, part int, author_id bigint").filter(F.col("chunk") > 1))
+    columns = ["chunk", "part", "status_id", "author_id", "at"]
+    posts = near.select(columns).unionByName(_older_posts(wanted, posts, limit))
+
+    def newest(some_requests: pa.Table, some_posts: pa.Table) -> pa.Table:
+        return _newest(some_requests, some_posts, limit)
+
+    return (groups.cogroup(posts.groupBy("chunk", "part")).applyInArrow(newest, _PAGES)
             .select("seq", "rank", "status_id", F.timestamp_micros("at").alias("created_at"), "author_id"))
 
 
 def request_scopes(requests: DataFrame, favorites: DataFrame) -> DataFrame:
-    """``(seq, kind, scope, cursor, reader)``: the scopes each feed request reads.
+    """``(seq, scopes, cursor, reader)``: the authors each feed request reads, null for the whole feed.
 
     ``requests``: ``(seq, cursor, author_id, guid_key)``.  ``favorites``:
     ``(guid_key, author_id)`` of active follows.  A user request reads the
     followed authors (only ``author_id`` when that is also given); an author
     request reads that author; a request with neither reads the whole feed.
     """
-    by_user = (requests.filter(F.col("guid_key").isNotNull())
-               .join(favorites.select("guid_key", F.col("author_id").alias("scope")), "guid_key")
-               .filter(F.col("author_id").isNull() | (F.col("author_id") == F.col("scope")))
-               .select("seq", F.lit(1).alias("kind"), "scope", "cursor", F.hash("guid_key").alias("reader"))
-               .dropDuplicates(["seq", "scope"]))
-    by_author = (requests.filter(F.col("guid_key").isNull() & F.col("author_id").isNotNull())
-                 .select("seq", F.lit(1).alias("kind"), F.col("author_id").alias("scope"), "cursor",
-                         F.hash("author_id").alias("reader")))
-    whole = (requests.filter(F.col("guid_key").isNull() & F.col("author_id").isNull())
-             .select("seq", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("scope"), "cursor",
-                     F.hash("seq").alias("reader")))
-    return by_user.unionByName(by_author).unionByName(whole)
+    follows = favorites.groupBy("guid_key").agg(F.collect_set("author_id").alias("follows"))
+    asked = F.col("author_id")
+    # Dealt by user once, for both the repeats of a request and the user's follows.
+    by_user = (requests.filter(F.col("guid_key").isNotNull()).repartition("guid_key").dropDuplicates(["guid_key", "seq"])
+               .join(follows, "guid_key")
+               .filter(asked.isNull() | F.array_contains("follows", asked))
+               .select("seq", F.when(asked.isNull(), F.col("follows")).otherwise(F.array(asked)).alias("scopes"), "cursor",
+                       F.hash("guid_key").alias("reader")))
+    others = (requests.filter(F.col("guid_key").isNull())
+              .select("seq", F.when(asked.isNotNull(), F.array(asked)).alias("scopes"), "cursor",
+                      F.hash(F.coalesce(asked, F.col("seq"))).alias("reader")))
+    return by_user.unionByName(others)
 
 
 def feed_pages_batch(requests: DataFrame, feed: DataFrame, favorites: DataFrame,

@@ -100,6 +100,16 @@ def test_pages_of_many_requests_reach_as_far_back_as_needed(spark):
         assert sorted(got) == sorted(want)
 
 
+def test_a_request_is_one_row_however_many_authors_it_reads(spark):
+    from tapeline.operators.pages import request_scopes
+    requests = [(1, _time(1), None, "a"), (2, _time(2), 11, "a"), (3, _time(3), 99, "a"), (4, _time(4), None, "nobody"),
+                (5, _time(5), 99, None), (6, _time(6), None, None), (1, _time(1), None, "a")]
+    follows = [("a", author) for author in (10, 11, 12, 12)] + [("b", 13)]
+    rows = request_scopes(spark.createDataFrame(requests, "seq bigint, cursor timestamp, author_id bigint, guid_key string"),
+                          spark.createDataFrame(follows, "guid_key string, author_id bigint")).collect()
+    assert sorted((r.seq, r.scopes and sorted(r.scopes)) for r in rows) == [(1, [10, 11, 12]), (2, [11]), (5, [99]), (6, None)]
+
+
 def test_requests_of_a_reader_share_a_group_unless_they_are_many(spark):
     from tapeline.operators.pages import _deal
     pairs = [(seq, 0, seq % 40) for seq in range(200)] + [(seq, 0, 99) for seq in range(200, 400)]
