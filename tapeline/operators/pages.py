@@ -66,6 +66,15 @@ def _in_chunks(df: DataFrame, at: str, starts: list[float]) -> DataFrame:
     return cut.transform(df).withColumn("chunk", F.col("_chunk").cast("int")).drop("_chunk")
 
 
+def _parts(requests: DataFrame, group_pairs: int, pairs: str = "1") -> DataFrame:
+    """``(chunk, parts)``: about as many groups as the requests of a chunk fill.
+
+    Each group gets all posts of the chunk, so a small rest gets no group of its own.
+    """
+    filled = F.round(F.sum(F.expr(pairs)) / group_pairs).cast("int")
+    return requests.groupBy("chunk").agg(F.greatest(filled, F.lit(1)).alias("parts"))
+
+
 def _deal(requests: DataFrame, parts: DataFrame, group_pairs: int, pairs: str = "1") -> DataFrame:
     """``requests`` with the ``part`` of their chunk, of as many as ``parts`` has for it.
 
@@ -186,10 +195,9 @@ def pages_for_requests(requests: DataFrame, feed: DataFrame, limit: int = PAGE_S
                                   "reader" if "reader" in requests.columns else F.hash("seq").alias("reader")), "cursor", starts)
     requests = save_outputs(spark, "feed-requests", None, requests=requests)["requests"]
 
-    # Requests of one chunk are dealt to as many groups as they fill; each gets the chunk's posts.
     # One row per chunk, so it can be broadcast.
     pairs = "greatest(size(scopes), 1)"
-    parts = F.broadcast(requests.groupBy("chunk").agg(F.ceil(F.sum(F.expr(pairs)) / group_pairs).cast("int").alias("parts")))
+    parts = F.broadcast(_parts(requests, group_pairs, pairs))
     requests = _deal(requests, parts, group_pairs, pairs).drop("reader")
     groups = requests.groupBy("chunk", "part")
 

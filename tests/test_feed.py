@@ -110,6 +110,12 @@ def test_a_request_is_one_row_however_many_authors_it_reads(spark):
     assert sorted((r.seq, r.scopes and sorted(r.scopes)) for r in rows) == [(1, [10, 11, 12]), (2, [11]), (5, [99]), (6, None)]
 
 
+def test_a_small_rest_of_requests_gets_no_group_of_its_own(spark):
+    from tapeline.operators.pages import _parts
+    requests = spark.createDataFrame([(0,)] * 3 + [(1,)] * 22 + [(2,)] * 38, "chunk int")
+    assert sorted(tuple(r) for r in _parts(requests, 10).collect()) == [(0, 1), (1, 2), (2, 4)]
+
+
 def test_requests_of_a_reader_share_a_group_unless_they_are_many(spark):
     from tapeline.operators.pages import _deal
     pairs = [(seq, 0, seq % 40) for seq in range(200)] + [(seq, 0, 99) for seq in range(200, 400)]
