@@ -180,6 +180,27 @@ def test_repeated_bytes_are_removed(spark, texts):
     assert repeated_windows.remove_repeats(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_passages_with_other_surroundings_each_time(spark):
+    rng = random.Random(15)
+    shared, size = made_up(rng, 150), repeated_windows.WINDOW
+    texts = [made_up(rng, 40) + shared[rng.randrange(300):-rng.randrange(1, 300)] + made_up(rng, 40) for _ in range(12)]
+    seen = Counter(t[s:s + size] for t in texts for s in range(len(t) - size + 1))
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeated_windows.remove_repeats(docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        cut = {s + k for s in range(len(text) - size + 1) if seen[text[s:s + size]] > 1 for k in range(size)}
+        assert got[i] == "".join(c for k, c in enumerate(text) if k not in cut)
+    assert any(got[i] != t for i, t in enumerate(texts))
+
+
+def test_neighbouring_windows_travel_together():
+    text, step = made_up(random.Random(16), 150).encode(), repeated_windows.STEP
+    first, last, anchor = 10, 150, 163
+    rows = list(repeated_windows.steps(text, {"first": first, "last": last, "anchor": anchor, "text": 2, "n": 1}))
+    ahead = [row[3] - k for row in rows for k in range(len(row[4]) - step + 2)]
+    assert ahead == [anchor - s for s in range(first, last + 1)]
+    assert len(rows) == 8 and sum(len(row[4]) + 32 for row in rows) < 5 * len(ahead)
+
+
 def test_report_of_removed_text_tells_where(spark, tmp_path):
     rng = random.Random(14)
     shared, own = made_up(rng, 200), made_up(rng, 30)
