insert_new_media: take post times apart with one replacement

Symptom: Loading media spends most of its CPU on reading the times of polled posts.
Evidence: On 0.06 GB the load takes 112 CPU seconds in its tasks. Each time text was matched against the same regular expression seven times, once to test it and six times for its parts, then put together with format_string.
Fix: parse_post_time tests the text once, puts its parts in order with one regexp_replace and leaves month names to Spark's own parser. The texts it accepts and the times it gives are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1761 -> 1183 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.78 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 495 -> 495 MB; at 6 GB of input CPU 7174 -> 3875 s, shuffle 13.46 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.67 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1910 -> 1318 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.78 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 495 -> 495 MB.

@@ -21,14 +21,8 @@ def parse_post_time(text: Column) -> Column:
     """The UTC instant of a post time such as ``Tue Jan 02 09:30:05 +0000 2024``.
 
     NULL for any other shape, another offset, an impossible date or NULL.
-    Spark's parser refuses weekday names in patterns, so the parts are taken
-    apart with a regular expression and reassembled as ISO text.
+    Spark's parser refuses weekday names in patterns, so one replacement leaves out
+    weekday and offset and puts the year first.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, POST_TIME_PATTERN, i)
-
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(part(1)))
-    iso = F.format_string("%s-%02d-%02d %02d:%02d:%02d", part(6), month.cast("int"),
-                          *(part(i).cast("int") for i in range(2, 6)))
-    parsed = F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(text.rlike(POST_TIME_PATTERN), parsed)
+    parts = F.regexp_replace(text, POST_TIME_PATTERN, "$6 $1 $2 $3:$4:$5")
+    return F.when(text.rlike(POST_TIME_PATTERN), F.try_to_timestamp(parts, F.lit("yyyy MMM d H:m:s")))

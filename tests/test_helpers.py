@@ -55,6 +55,20 @@ def test_post_times(spark):
                .select(F.unix_seconds(parse_post_time(F.col("t")))).first()[0]) == 1704187805
 
 
+def test_post_times_of_every_month(spark):
+    cases = [datetime(2024, month, 29, 0, month, 59) for month in range(1, 13)]
+    df = spark.createDataFrame([(f"{t:%a %b %d %H:%M:%S +0000 %Y}",) for t in cases]
+                               + [("Wed Feb 29 00:00:00 +0000 2023",), ("Mon Jan 01 23:59:60 +0000 2024",), ("2024 Jan 2 09:30:05",)],
+                               "t string")
+    assert [r[0] for r in df.select(parse_post_time(F.col("t"))).collect()] == [*cases, None, None, None]
+
+
+def test_post_times_match_their_pattern_twice_at_most(spark):
+    parsed = spark.range(1).select(F.col("id").cast("string").alias("t")).select(parse_post_time(F.col("t")).alias("at"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("(?i:mon|") <= 2
+
+
 def test_percent_decode_matches_unquote(spark):
     cases = ["a+b%20c%zz", "https://x.example/caf%C3%A9", "100%", "%41%42%4", "%e2%82%ac",
              "%ff%fe", "plain", "m%C3%BCnchen%2Fx", "café%20bar"]
