import_json_feeds: read and parse each feed once

Symptom: The import reads every JSON file twice, once for the rows and once for the damaged lines, and parses each line anew both times.
Evidence: On 0.05 GB it reads 3,014,556 rows and takes 70 CPU seconds in its tasks. The filter that looks for damaged lines parses each of them, and the columns of the rows are then parsed again.
Fix: read_json_feed parses a line once into its columns and, if it is damaged, its text. Given an ExitStack, it keeps this on the executors' disks until both tables are written, then frees it.
Effect: at 1 GB of input CPU 1233 -> 960 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 7.80 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5497 -> 4164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 72.72 -> 46.83 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1169 -> 907 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 7.80 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,20 +13,27 @@ from tapeline import schemas
 from tapeline.functions.bodies import whole_json
 
 
-def read_json_feed(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+def read_json_feed(spark: SparkSession, path: str, name: str, kept: ExitStack | None = None) -> tuple[DataFrame, DataFrame]:
     """``(rows, damaged)`` of a feed with the declared schema of table ``name``.
 
     Missing fields are null.  ``damaged`` has the lines, unchanged as ``record``, that are
     no complete JSON object or hold a value of another type.
+
+    With ``kept``, the feed is read and parsed once for both: what was parsed stays on the
+    executors' disks until ``kept`` closes.
     """
     schema = T.StructType([*schemas.TABLES[name].fields, T.StructField("_damaged", T.StringType())])
-    parsed = spark.read.text(path).select("value", F.from_json(
-        "value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_damaged"}).alias("r"))
     # The reader itself doesn't mind text behind an object.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     whole = F.col("r").isNotNull() & F.col("r._damaged").isNull() & whole_json(F.col("value")).isNotNull()
-    return (parsed.filter(whole).select("r.*").drop("_damaged"),
-            parsed.filter(~whole).select(F.col("value").alias("record")))
+    parsed = (spark.read.text(path).select("value", F.from_json(
+        "value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_damaged"}).alias("r"))
+        .select(*(f"r.{c}" for c in schemas.TABLES[name].names), F.when(~whole, F.col("value")).alias("_record")))
+    if kept:
+        parsed = parsed.persist(StorageLevel.DISK_ONLY)
+        kept.callback(parsed.unpersist)
+    return (parsed.filter("_record IS NULL").drop("_record"),
+            parsed.filter("_record IS NOT NULL").select(F.col("_record").alias("record")))
 
 
 def timeline_rows(polls: DataFrame) -> DataFrame:
