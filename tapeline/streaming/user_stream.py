user_change_report: look up touched users and follows once a batch

Symptom: The report shuffles several times what it reads.
Evidence: On 0.02 GB it shuffles 114 MB. The stored profiles of a batch's users were put together anew for each step that needs them, the stored follows and the rejected requests twice. Follows were first grouped for all authors of these users, then cut to those in the requests.
Fix: A batch keeps the profiles, follows and rejects it has found in checkpoints, and cuts stored follows to the requested pairs of user and author before grouping them. The streamed user state runs the same code.
Effect: at 1 GB of input CPU 1169 -> 1056 s, shuffle 1.21 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 186 -> 152 MB; at 6 GB of input CPU 3402 -> 2593 s, shuffle 7.71 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.68 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 512 -> 302 MB; with hot keys, at 1 GB of input CPU 1473 -> 815 s, shuffle 1.18 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 216 -> 152 MB.

@@ -75,11 +75,10 @@ def apply_requests(state: BatchedTables, base: dict[str, DataFrame], author: Dat
     changes, invalid = user_ops.parse_user_requests(req)
     items, invalid_lists = user_ops.parse_favorite_requests(req)
     changes, items = changes.checkpoint(), items.checkpoint()
-    # Stored rows are read only for the users this batch touches.
+    # Stored rows are read only for the users and follows this batch touches, and once: several steps use them.
     users = (changes.select(F.col("guid").alias("k"))
              .unionByName(items.select(F.col("guid").alias("k"))).filter(F.col("k").isNotNull()))
-    profiles = state.table("user_profile", base["user_profile"], before=batch_id, only=users).drop("k")
-    favorites = state.table("user_favorite", base["user_favorite"], before=batch_id, only=users)
+    profiles = state.table("user_profile", base["user_profile"], before=batch_id, only=users).drop("k").checkpoint()
     next_profiles, actions, refused = user_ops.upsert_user_profiles(profiles, changes)
     actions = actions.checkpoint()
     regs = user_ops.registrations(actions)
@@ -90,11 +89,11 @@ def apply_requests(state: BatchedTables, base: dict[str, DataFrame], author: Dat
     fav_changes = (applied.select("guid", "author_id", "active", "seq", "item")
                    .unionByName(seeds.select("guid", "author_id", "active", "seq",
                                              F.lit(-1).alias("item")))).checkpoint()
-    touched = fav_changes.select(F.col("guid").alias("k"), "author_id").distinct()
-    current = favorites.join(touched, ["k", "author_id"], "left_semi").drop("k")
+    touched = fav_changes.select(F.col("guid").alias("k"), "author_id")
+    current = state.table("user_favorite", base["user_favorite"], before=batch_id, only=touched).drop("k").checkpoint()
     return {"user_profile": profile_part,
             "user_favorite": keyed_favorites(user_ops.merge_favorites(current, fav_changes)),
-            "rejects": reduce(DataFrame.unionByName, [invalid, refused, invalid_lists, not_applied]),
+            "rejects": reduce(DataFrame.unionByName, [invalid, refused, invalid_lists, not_applied]).checkpoint(),
             "actions": actions, "follows": user_ops.follow_changes(current, fav_changes)}
 
 

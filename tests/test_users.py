@@ -166,6 +166,30 @@ def test_change_report_by_hand(spark, tmp_path):
     assert {(r.seq, r.reason) for r in rejects} == {(4, "unknown_user"), (5, "malformed"), (7, "unknown_author"), (9, "push_setting_null")}
 
 
+def test_a_batch_looks_stored_users_up_once(spark, tmp_path):
+    from tapeline.schemas import TABLES
+    from tapeline.sources.batches import BatchedTables
+    from tapeline.sources.tables import read_table
+    from tapeline.streaming import user_stream
+    # Requests and stored rows made up for the test; some stored keys are null and one profile comes twice.
+    follow = '{"user_profile": {"guid": "old"}, "favorite_list": [{"author_id": 7, "active": 0}, {"author_id": 8, "active": 1}]}'
+    rows = {
+        "api_request": [(1, None, "POST", "/api/v1/favorite", None, None, None, follow, "ip", None),
+                        (2, None, "POST", "/api/v1/user", None, None, None, None, "ip", None)],
+        "author": [(a, "@a", "a", None, "", "") for a in (7, 8)],
+        "user_profile": [("old", 1, None, None, None)] * 2 + [(None, 1, None, None, None)],
+        "user_favorite": [("Old ", 7, 1), ("old", 9, 1), ("old", None, 1), (None, 7, 1)]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, TABLES[name]).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    tables = {name: read_table(spark, f"{tmp_path}/in", name) for name in rows}
+    state = BatchedTables(spark, f"{tmp_path}/state", user_stream.STATE_SCHEMAS, user_stream.STATE_KEYS)
+    done = user_stream.apply_requests(state, user_stream.keyed(tables), tables["author"], [], tables["api_request"], 0)
+    assert {name: df.inputFiles() for name, df in done.items()} == {name: [] for name in done}
+    assert {tuple(r) for r in done["user_favorite"].collect()} == {("Old ", 7, 0, "old"), ("old", 8, 1, "old")}
+    assert {tuple(r) for r in done["follows"].collect()} == {(1, "unfollow"), (1, "follow")}
+    assert [tuple(r) for r in done["rejects"].collect()] == [(2, "malformed")]
+
+
 def test_bodies_are_one_json_value(spark):
     from tapeline.operators.users import parse_user_requests
     # Bodies made up for the test.
