insert_new_media: read the keys of polled posts once

Symptom: A load of posts and their media reads the same polls many times and parses their times each time.
Evidence: On 0.06 GB it reads 6,638,916 rows and takes 76 CPU seconds in its tasks. The keys of the polled posts are needed to find known authors, stored ids and stored pairs of author and time, and each step took them from the polls anew.
Fix: new_statuses keeps the keys, without texts, in a checkpoint that all these steps read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1761 -> 1183 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.78 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 495 -> 495 MB; at 6 GB of input CPU 7174 -> 3875 s, shuffle 13.46 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.67 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1910 -> 1318 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.78 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 495 -> 495 MB.

@@ -36,7 +36,8 @@ def new_statuses(stored: DataFrame, parsed: DataFrame,
     sightings of a post that was added are neither added nor reported.
     """
     keys = ["batch_id", "pos", "status_id", "author_id", "created_at"]
-    rows = parsed.select(*keys)
+    shared_dir(parsed.sparkSession)
+    rows = parsed.select(*keys).checkpoint()  # several steps use the keys; they are small
     texts = parsed.select(
         *keys, F.substring("text", 1, POST_MAX_LEN["text"]).alias("text"), "quote_author_id",
         F.substring("quote_text", 1, POST_MAX_LEN["quote_text"]).alias("quote_text"))

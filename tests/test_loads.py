@@ -66,3 +66,17 @@ def test_loads_settle_on_keys_alone(spark, monkeypatch):
     assert sorted((r.status_id, r.text, r.quote_author_id, r.quote_text) for r in added.collect()) == [
         (10, "a", None, "b"), (11, "c", 2, None)]
     assert seen == [{"batch_id", "pos", "status_id", "author_id", "created_at"}]
+
+
+def test_keys_are_read_once(spark, monkeypatch, tmp_path):
+    seen = []
+    settle = loads.first_on_both_keys
+    monkeypatch.setattr(loads, "first_on_both_keys", lambda rows: seen.append(rows.inputFiles()) or settle(rows))
+    # Made-up rows: one landed twice, others lack an id, an author or a time.
+    rows = [(1, 0, 10, 1, at(1), "a", None, None)] * 2 + [
+        (1, 1, None, 1, at(2), "b", None, None), (1, 2, 11, None, at(3), "c", None, None), (1, 3, 12, 1, None, "d", None, None)]
+    spark.createDataFrame(rows, PARSED).write.parquet(f"{tmp_path}/parsed")
+    parsed = spark.read.schema(PARSED).parquet(f"{tmp_path}/parsed")
+    added, _ = loads.new_statuses(spark.createDataFrame([], POST), parsed, spark.createDataFrame([(1,)], "author_id long"))
+    assert seen == [[]]
+    assert [(r.status_id, r.text) for r in added.collect()] == [(10, "a")]
